@@ -95,3 +95,28 @@ def reset_tables(spark: SparkSession, base_dir: str, cutoff: dt.datetime = RESET
             .unionByName(r.select(F.lit("run_metrics").alias("table_name"),
                                   F.concat(F.col("run_id"), F.lit(":"), F.col("batch_id")).alias("row_key"),
                                   F.col("emitted_at").alias("stamp"))))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+BATCH_REPORT_SQL = """
+WITH l AS (
+  SELECT month, lang,
+         CASE WHEN list_has_any(string_split(lower(text), ' '), ['good', 'great', 'awesome'])
+              THEN 'positive'
+              WHEN list_has_any(string_split(lower(text), ' '), ['bad', 'awful', 'terrible'])
+              THEN 'negative' ELSE 'neutral' END AS sentiment
+  FROM post_store)
+SELECT 'month' AS grouping, month AS key, count(*) AS post_count FROM l GROUP BY month
+UNION ALL SELECT 'lang', lang, count(*) FROM l GROUP BY lang
+UNION ALL SELECT 'sentiment', sentiment, count(*) FROM l GROUP BY sentiment
+UNION ALL SELECT 'total', NULL, count(*) FROM l HAVING count(*) > 0"""
+
+RESET_TABLES_SQL = """
+SELECT 'post_store' AS table_name, id AS row_key, processed_at AS stamp FROM post_store
+WHERE processed_at IS NULL OR processed_at <= TIMESTAMPTZ '2004-10-03 00:00:00+00'
+UNION ALL
+SELECT 'post_summaries', summary_kind || ':' || summary_key, last_updated FROM post_summaries
+WHERE last_updated IS NULL OR last_updated <= TIMESTAMPTZ '2004-10-03 00:00:00+00'
+UNION ALL
+SELECT 'run_metrics', run_id || ':' || batch_id, emitted_at FROM run_metrics
+WHERE emitted_at IS NULL OR emitted_at <= TIMESTAMPTZ '2004-10-03 00:00:00+00'"""

@@ -185,3 +185,113 @@ def detect_language(spark, base_dir):
     predicted, accuracy = language.detect_language(_posts(spark, base_dir))
     print(f"language detection held-out accuracy: {accuracy}")
     return predicted
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), used by the
+# tests to check the jobs above on small tables.
+LABEL_SQL = """CASE WHEN list_has_any(string_split(lower(text), ' '), ['good', 'great', 'awesome'])
+     THEN 'positive'
+     WHEN list_has_any(string_split(lower(text), ' '), ['bad', 'awful', 'terrible'])
+     THEN 'negative' ELSE 'neutral' END"""
+TAGS_SQL = r"coalesce(regexp_extract_all(lower(text), '(?:^|\s)#([\p{L}\p{N}_]+)', 1), [])"
+
+COUNT_BY_MONTH_SQL = "SELECT month, count(*) AS post_count FROM post_store GROUP BY month"
+COUNT_BY_LANGUAGE_SQL = "SELECT lang, count(*) AS post_count FROM post_store GROUP BY lang"
+COUNT_BY_SENTIMENT_SQL = (
+    "SELECT sentiment, count(*) AS post_count FROM post_store GROUP BY sentiment")
+COUNT_BY_USER_SQL = "SELECT username, count(*) AS tweet_count FROM post_store GROUP BY username"
+LANGUAGE_BY_MONTH_SQL = (
+    "SELECT month, lang, count(*) AS post_count FROM post_store GROUP BY month, lang")
+TOP_USERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, username) AS INTEGER) AS rank,
+         username, count(*) AS tweet_count, '@' || username AS label
+  FROM post_store WHERE username IS NOT NULL GROUP BY username)
+WHERE rank <= 10"""
+LANGUAGE_PREVIEW_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, lang ASC NULLS LAST) AS INTEGER)
+           AS rank, lang, count(*) AS post_count
+  FROM post_store GROUP BY lang)
+WHERE rank <= 5"""
+ENGAGEMENT_BY_SENTIMENT_SQL = f"""
+SELECT {LABEL_SQL} AS sentiment, count(*) AS posts,
+       CAST(sum(retweet_count) AS BIGINT) AS retweets, CAST(sum(like_count) AS BIGINT) AS likes,
+       avg(retweet_count) AS avg_retweets, avg(like_count) AS avg_likes
+FROM post_store GROUP BY 1"""
+MOST_RETWEETED_POSTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY retweet_count DESC, id) AS INTEGER) AS rank,
+       id, username, text, retweet_count
+FROM post_store WHERE retweet_count IS NOT NULL
+ORDER BY retweet_count DESC, id LIMIT 10"""
+TOP_USERS_SENTIMENT_SQL = f"""
+WITH top AS ({TOP_USERS_SQL})
+SELECT top.rank, top.username, {LABEL_SQL} AS sentiment, count(*) AS post_count
+FROM post_store p JOIN top ON p.username = top.username
+GROUP BY 1, 2, 3"""
+LABEL_SENTIMENT_SQL = f"""
+SELECT id, {LABEL_SQL} AS sentiment,
+       CASE {LABEL_SQL} WHEN 'positive' THEN 1.0 WHEN 'negative' THEN -1.0 ELSE 0.0 END::DOUBLE
+         AS sentiment_score
+FROM post_store"""
+MONTHLY_SENTIMENT_SQL = f"""
+SELECT month, {LABEL_SQL} AS sentiment, count(*) AS post_count FROM post_store GROUP BY 1, 2"""
+SENTIMENT_BY_LANGUAGE_SQL = f"""
+SELECT lang, sentiment, post_count, post_count / sum(post_count) OVER (PARTITION BY lang) AS share
+FROM (SELECT lang, {LABEL_SQL} AS sentiment, count(*) AS post_count
+      FROM post_store GROUP BY 1, 2)"""
+DISTINCT_USERS_BY_MONTH_SQL = """
+SELECT month, count(DISTINCT user_id) AS users, count(*) AS posts FROM post_store GROUP BY month"""
+EXTRACT_HASHTAGS_SQL = f"SELECT id, {TAGS_SQL} AS hashtags FROM post_store"
+COUNT_BY_HASHTAG_SQL = f"""
+SELECT hashtag, count(*) AS count
+FROM (SELECT unnest({TAGS_SQL}) AS hashtag FROM post_store) GROUP BY hashtag"""
+TOP_HASHTAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, hashtag) AS INTEGER) AS rank, hashtag, count,
+       '#' || hashtag AS label
+FROM ({COUNT_BY_HASHTAG_SQL}) ORDER BY count DESC, hashtag LIMIT 10"""
+HASHTAG_SENTIMENT_SQL = f"""
+SELECT hashtag, sentiment, count(*) AS mentions
+FROM (SELECT unnest({TAGS_SQL}) AS hashtag, {LABEL_SQL} AS sentiment FROM post_store)
+GROUP BY 1, 2"""
+HASHTAGS_BY_MONTH_SQL = f"""
+SELECT * FROM (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, hashtag)
+                     AS INTEGER) AS rank, hashtag, count(*) AS mentions
+  FROM (SELECT month, unnest({TAGS_SQL}) AS hashtag FROM post_store) GROUP BY month, hashtag)
+WHERE rank <= 10"""
+SEARCH_POSTS_SQL = """
+SELECT id, user_id, text, month FROM post_store
+WHERE coalesce(contains(lower(text), lower('LaunchWeek')), false)
+   OR coalesce(contains(lower(user_id), lower('LaunchWeek')), false)
+   OR coalesce(contains(lower(month), lower('LaunchWeek')), false)"""
+RECENT_POSTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id) AS INTEGER) AS rank,
+       id, text, created_at, user_id, month
+FROM post_store ORDER BY created_at DESC NULLS FIRST, id LIMIT 20"""
+SEARCH_RECENT_POSTS_SQL = f"""
+SELECT rank, id, user_id, text, month FROM ({RECENT_POSTS_SQL})
+WHERE coalesce(contains(lower(text), 'good'), false)
+   OR coalesce(contains(lower(user_id), 'good'), false)
+   OR coalesce(contains(lower(month), 'good'), false)"""
+HOURLY_VOLUME_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS post_count
+FROM post_store WHERE created_at IS NOT NULL GROUP BY 1"""
+HOURLY_SENTIMENT_VOLUME_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, {LABEL_SQL} AS sentiment, count(*) AS post_count
+FROM post_store WHERE created_at IS NOT NULL GROUP BY 1, 2"""
+LAST_HOURS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY hour) AS INTEGER) AS rank, hour, post_count,
+       strftime(hour, '%b %-d, %-I %p') AS label, strftime(hour, '%b %-d') AS axis_label
+FROM ({HOURLY_VOLUME_SQL} ORDER BY hour DESC LIMIT 24)"""
+POST_LISTING_SQL = """
+SELECT id, user_id, text, month, strftime(created_at, '%-m/%-d/%Y, %-I:%M:%S %p') AS created_label
+FROM post_store"""
+REFRESH_SUMMARIES_SQL = """
+SELECT 'month' AS summary_kind, month AS summary_key, count(*) AS post_count,
+       TIMESTAMPTZ '2024-08-01 00:00:00+00' AS last_updated FROM post_store GROUP BY month
+UNION ALL
+SELECT 'lang', lang, count(*), TIMESTAMPTZ '2024-08-01 00:00:00+00' FROM post_store GROUP BY lang
+UNION ALL
+SELECT 'sentiment', sentiment, count(*), TIMESTAMPTZ '2024-08-01 00:00:00+00'
+FROM post_store GROUP BY sentiment"""

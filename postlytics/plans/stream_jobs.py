@@ -6,9 +6,12 @@ Each reads its table as a file stream, runs the streaming job to the end of what
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from postlytics.plans.common import STORE_NOW, table
+from postlytics.plans.message_reports import (
+    DECODED_MESSAGES_SQL, QUARANTINE_MESSAGES_SQL, STREAM_DROP_REDELIVERIES_SQL,
+    UPSERT_POSTS_SQL)
+from postlytics.plans.post_reports import TAGS_SQL
+from postlytics.plans.run_reports import RUN_LOG_SQL
 from postlytics.schemas import POST_CHANGES, RUN_METRICS
 from postlytics.session import apply_recommended_conf, new_run_dir
 from postlytics.sources.messages import read_message_stream
@@ -91,3 +94,40 @@ def live_recent_feed(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):
     _, log = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
                                           base, root, n, trigger)
     return log.read_latest("feed")
+
+
+# Reference SQL (DuckDB dialect): the final state each streaming job reaches. The store
+# job's final table equals the batch upsert of all accepted messages.
+STORE_POST_STREAM_SQL = UPSERT_POSTS_SQL
+QUARANTINE_STREAM_SQL = QUARANTINE_MESSAGES_SQL
+DROP_REDELIVERIES_SQL = STREAM_DROP_REDELIVERIES_SQL
+ENRICHED_MESSAGES_SQL = f"""
+SELECT msg_offset, id, text, created_at, month, user_id, username, lang, retweet_count,
+       CASE WHEN list_has_any(string_split(lower(text), ' '), ['good', 'great', 'awesome'])
+            THEN 'positive'
+            WHEN list_has_any(string_split(lower(text), ' '), ['bad', 'awful', 'terrible'])
+            THEN 'negative' ELSE 'neutral' END AS sentiment,
+       CASE WHEN list_has_any(string_split(lower(text), ' '), ['good', 'great', 'awesome'])
+            THEN 1.0
+            WHEN list_has_any(string_split(lower(text), ' '), ['bad', 'awful', 'terrible'])
+            THEN -1.0 ELSE 0.0 END::DOUBLE AS sentiment_score
+FROM ({DECODED_MESSAGES_SQL}) WHERE NOT corrupt"""
+STREAM_SUMMARY_COUNTS_SQL = f"""
+WITH t AS ({UPSERT_POSTS_SQL})
+SELECT 'month' AS summary_kind, month AS summary_key, count(*) AS post_count,
+       TIMESTAMPTZ '2024-08-01 00:00:00+00' AS last_updated FROM t GROUP BY month
+UNION ALL SELECT 'lang', lang, count(*), TIMESTAMPTZ '2024-08-01 00:00:00+00' FROM t GROUP BY lang
+UNION ALL SELECT 'sentiment', sentiment, count(*), TIMESTAMPTZ '2024-08-01 00:00:00+00'
+FROM t GROUP BY sentiment"""
+STREAM_HOURLY_VOLUME_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS post_count
+FROM ({UPSERT_POSTS_SQL}) WHERE created_at IS NOT NULL GROUP BY 1"""
+STREAM_HASHTAG_COUNTS_SQL = f"""
+SELECT hashtag, count(*) AS count
+FROM (SELECT unnest({TAGS_SQL}) AS hashtag FROM ({UPSERT_POSTS_SQL})) GROUP BY hashtag"""
+STREAM_USER_ACTIVITY_SQL = f"""
+SELECT username, count(*) AS tweet_count FROM ({UPSERT_POSTS_SQL}) GROUP BY username"""
+RUN_LOG_TABLE_SQL = f"""
+SELECT id, run_id, batch_id, execution_type, processing_time, records_processed,
+       records_per_second, accuracy, cpu_percent, memory_used_mb, recorded_at
+FROM ({RUN_LOG_SQL})"""
