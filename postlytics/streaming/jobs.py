@@ -17,7 +17,7 @@ from postlytics.functions.text import sentiment_label, sentiment_score
 from postlytics.operators import changes as ch
 from postlytics.operators import messages as msg
 from postlytics.operators import posts as po
-from postlytics.operators.runs import run_log_rows, LOG_ORDER
+from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import refresh_summaries
 from postlytics.operators.upsert import upsert_posts
@@ -182,7 +182,7 @@ def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None
             rows = rows.join(logged.select("run_id", "batch_id"), ["run_id", "batch_id"],
                              "left_anti")
             next_id = (logged.agg(F.max("id")).first()[0] or 0) + 1
-        numbered = assign_sequence(rows, LOG_ORDER, "id", start=next_id)
+        numbered = assign_sequence(rows, LOG_ORDER, "id", start=next_id).select(*LOG_COLUMNS)
         log.write(batch_id, {"run_log": numbered})
 
     return run_stream(metrics, handle, _checkpoint(root), trigger, wait), log
