@@ -28,12 +28,15 @@ def decode_post_json(value: Column | str) -> Column:
 
     Fields are read by name and unknown fields are ignored. A counter that is not a JSON
     integer or a ``verified`` that is not a JSON boolean is null while the rest is kept.
-    ``hashtags`` is null unless it is an array of strings.
+    ``hashtags`` stays raw JSON text; :func:`string_array` turns it into an array.
     """
-    parsed = F.from_json(_col(value), RAW_MESSAGE_JSON)
-    raw_tags = parsed["hashtags"]
-    tags = F.when(raw_tags.rlike(_STRING_ARRAY), F.from_json(raw_tags, "array<string>"))
-    return parsed.withField("hashtags", tags)
+    return F.from_json(_col(value), RAW_MESSAGE_JSON)
+
+
+def string_array(raw: Column | str) -> Column:
+    """The array parsed from raw JSON text when it is an array of strings, else null."""
+    r = _col(raw)
+    return F.when(r.rlike(_STRING_ARRAY), F.from_json(r, "array<string>"))
 
 
 def encode_post_json(*cols: str) -> Column:

@@ -21,12 +21,14 @@ LANGUAGES = ("en", "es", "fr", "de", "pt", "it", "ja")
 
 def _with_chars(posts: DataFrame) -> DataFrame:
     text = F.lower(F.col("text"))
-    # Pad with spaces so word starts and ends form their own n-grams.
-    return posts.withColumn("_chars", F.split(F.concat(F.lit(" "), text, F.lit(" ")), ""))
+    # Pad with spaces so word starts and ends form their own n-grams; whole words are
+    # features too.
+    return (posts.withColumn("_chars", F.split(F.concat(F.lit(" "), text, F.lit(" ")), ""))
+            .withColumn("_words", F.split(text, r"\s+")))
 
 
 def _pipeline(num_features: int) -> Pipeline:
-    concat = SQLTransformer(statement="SELECT *, concat(_chars, _g2, _g3) AS _grams FROM __THIS__")
+    concat = SQLTransformer(statement="SELECT *, concat(_chars, _g2, _g3, _words) AS _grams FROM __THIS__")
     return Pipeline(stages=[
         StringIndexer(inputCol="lang", outputCol="_label", handleInvalid="error"),
         NGram(n=2, inputCol="_chars", outputCol="_g2"),
@@ -62,17 +64,21 @@ def predict_language(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return to_code.transform(scored).select("id", "predicted_lang")
 
 
-def holdout_accuracy(model: PipelineModel, held: DataFrame) -> float | None:
+def holdout_accuracy(predicted: DataFrame, held: DataFrame) -> float | None:
     """Share of held-out posts whose predicted code equals the stored one."""
-    pred = predict_language(model, held.select("id", "text"))
-    scored = held.select("id", "lang").join(pred, "id")
+    scored = held.select("id", "lang").join(predicted, "id")
     row = scored.agg(F.avg((F.col("lang") == F.col("predicted_lang")).cast("double"))).first()
     return None if row is None else row[0]
 
 
 def detect_language(posts: DataFrame, languages: Sequence[str] = LANGUAGES
                     ) -> tuple[DataFrame, float | None]:
-    """Predicted language of every post with text, and the held-out accuracy."""
+    """Predicted language of every post with text, and the held-out accuracy.
+
+    Predictions are computed once and persisted; the accuracy joins them with the held-out
+    rows' stored codes.
+    """
     train, held = holdout_split(labelled_posts(posts, languages))
     model = fit_language_model(train)
-    return predict_language(model, posts), holdout_accuracy(model, held)
+    predicted = predict_language(model, posts).persist()
+    return predicted, holdout_accuracy(predicted, held)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions.json import decode_post_json, is_json_object
+from postlytics.functions.json import decode_post_json, is_json_object, string_array
 from postlytics.functions.times import month_of, parse_post_time
 
 DECODED_FIELDS = ["id", "text", "created_at", "month", "user_id", "username",
@@ -23,8 +23,11 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)
     ``corrupt`` is true when the value is null or not exactly one JSON object; then every
     field is null. '{}' decodes to all nulls without being corrupt.
     """
-    ok = is_json_object("value")
-    post = decode_post_json("value")
+    # Parse once into a column, then project fields from it: Spark keeps the two
+    # projections apart rather than repeating the parse for every field.
+    parsed = messages.select(*[F.col(c) for c in keep], is_json_object("value").alias("_ok"),
+                             decode_post_json("value").alias("_post"))
+    ok, post = F.col("_ok"), F.col("_post")
     fields = {
         "id": post["id"], "text": post["text"], "created_at": post["created_at"],
         "month": post["month"], "user_id": post["user"]["id"],
@@ -34,9 +37,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)
         "verified": post["user"]["verified"], "lang": post["lang"],
         "retweet_count": post["retweet_count"], "reply_count": post["reply_count"],
         "like_count": post["like_count"], "quote_count": post["quote_count"],
-        "hashtags": post["hashtags"],
+        "hashtags": string_array(post["hashtags"]),
     }
-    return messages.select(
+    return parsed.select(
         *[F.col(c) for c in keep], (~ok).alias("corrupt"),
         *[F.when(ok, expr).alias(name) for name, expr in fields.items()])
 

@@ -13,6 +13,11 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "post_store")
 
 
+def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The post table for jobs that run text rules on every row."""
+    return table(spark, base_dir, "post_store", spread=True)
+
+
 def count_by_month(spark, base_dir):
     """Stored posts per month, for the monthly chart."""
     return po.count_by_month(_posts(spark, base_dir))
@@ -50,7 +55,7 @@ def language_by_month(spark, base_dir):
 
 def engagement_by_sentiment(spark, base_dir):
     """Retweet and like totals and means per computed label."""
-    return po.engagement_by_sentiment(_posts(spark, base_dir))
+    return po.engagement_by_sentiment(_texts(spark, base_dir))
 
 
 def most_retweeted_posts(spark, base_dir, k: int = 10):
@@ -60,22 +65,22 @@ def most_retweeted_posts(spark, base_dir, k: int = 10):
 
 def top_users_sentiment(spark, base_dir, k: int = 10):
     """Label mix of the ``k`` most active authors."""
-    return po.top_users_sentiment(_posts(spark, base_dir), k)
+    return po.top_users_sentiment(_texts(spark, base_dir), k)
 
 
 def label_sentiment(spark, base_dir):
     """Every stored post labelled by the six-word rule, with its score."""
-    return po.label_sentiment(_posts(spark, base_dir))
+    return po.label_sentiment(_texts(spark, base_dir))
 
 
 def monthly_sentiment(spark, base_dir):
     """Posts per month and computed label."""
-    return po.monthly_sentiment(_posts(spark, base_dir))
+    return po.monthly_sentiment(_texts(spark, base_dir))
 
 
 def sentiment_by_language(spark, base_dir):
     """Label counts and shares per language."""
-    return po.sentiment_by_language(_posts(spark, base_dir))
+    return po.sentiment_by_language(_texts(spark, base_dir))
 
 
 def distinct_users_by_month(spark, base_dir):
@@ -95,32 +100,32 @@ def approx_retweet_quantiles_by_language(spark, base_dir):
 
 def extract_hashtags(spark, base_dir):
     """Hashtags of every stored post, in order, repeats kept."""
-    return po.post_hashtags(_posts(spark, base_dir))
+    return po.post_hashtags(_texts(spark, base_dir))
 
 
 def count_by_hashtag(spark, base_dir):
     """Hashtag mentions over all stored posts."""
-    return po.count_by_hashtag(_posts(spark, base_dir))
+    return po.count_by_hashtag(_texts(spark, base_dir))
 
 
 def top_hashtags(spark, base_dir, k: int = 10):
     """The ``k`` most mentioned hashtags with a '#' label."""
-    return po.top_hashtags(_posts(spark, base_dir), k)
+    return po.top_hashtags(_texts(spark, base_dir), k)
 
 
 def approx_top_hashtags(spark, base_dir):
     """Heavy-hitter hashtags."""
-    return po.approx_top_hashtags(_posts(spark, base_dir))
+    return po.approx_top_hashtags(_texts(spark, base_dir))
 
 
 def hashtag_sentiment(spark, base_dir):
     """Mentions of each tag per computed label."""
-    return po.hashtag_sentiment(_posts(spark, base_dir))
+    return po.hashtag_sentiment(_texts(spark, base_dir))
 
 
 def hashtags_by_month(spark, base_dir, k: int = 10):
     """The ``k`` most mentioned tags of each month."""
-    return po.hashtags_by_month(_posts(spark, base_dir), k)
+    return po.hashtags_by_month(_texts(spark, base_dir), k)
 
 
 def hourly_volume(spark, base_dir):
@@ -130,7 +135,7 @@ def hourly_volume(spark, base_dir):
 
 def hourly_sentiment_volume(spark, base_dir):
     """Posts per creation hour and computed label."""
-    return po.hourly_sentiment_volume(_posts(spark, base_dir))
+    return po.hourly_sentiment_volume(_texts(spark, base_dir))
 
 
 def last_hours(spark, base_dir, n: int = 24):
@@ -140,7 +145,7 @@ def last_hours(spark, base_dir, n: int = 24):
 
 def search_posts(spark, base_dir, term: str = "LaunchWeek"):
     """Posts whose text, user id or month contains ``term``, ignoring case."""
-    return views.search_posts(_posts(spark, base_dir), term)
+    return views.search_posts(_texts(spark, base_dir), term)
 
 
 def search_recent_posts(spark, base_dir, term: str = "good"):
@@ -182,7 +187,7 @@ def encode_messages(spark, base_dir, out_dir: str | None = None):
 
 def detect_language(spark, base_dir):
     """Predicted language of every post with text; prints the held-out accuracy."""
-    predicted, accuracy = language.detect_language(_posts(spark, base_dir))
+    predicted, accuracy = language.detect_language(_texts(spark, base_dir))
     print(f"language detection held-out accuracy: {accuracy}")
     return predicted
 

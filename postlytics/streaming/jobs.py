@@ -22,6 +22,7 @@ from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import refresh_summaries
 from postlytics.operators.upsert import upsert_posts
 from postlytics.schemas import POST_COLUMNS
+from postlytics.sources.tables import spread
 from postlytics.streaming.commit import BatchLog, run_stream
 
 
@@ -33,7 +34,11 @@ def _checkpoint(root: str) -> str:
 
 def enrich_messages(messages: DataFrame) -> DataFrame:
     """Decoded, labelled post rows for every message that is a JSON object."""
-    decoded = msg.decode_messages(messages, keep=("msg_offset",))
+    return label_decoded(msg.decode_messages(messages, keep=("msg_offset",)))
+
+
+def label_decoded(decoded: DataFrame) -> DataFrame:
+    """Labelled post rows of the decoded messages that are not corrupt."""
     label = sentiment_label("text")
     return (decoded.filter(~F.col("corrupt"))
             .select("msg_offset", "id", "text", "created_at", "month", "user_id", "username",
@@ -59,12 +64,13 @@ def enrich_post_stream(messages: DataFrame, root: str, trigger: dict | None = No
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        batch = batch.persist()
-        enriched = enrich_messages(batch)
-        quarantine = msg.quarantine_messages(batch).filter(F.col("reason") == "corrupt")
+        decoded = msg.decode_messages(spread(batch), keep=("msg_offset", "value")).persist()
+        enriched = label_decoded(decoded)
+        quarantine = (decoded.filter(F.col("corrupt"))
+                      .select("msg_offset", F.lit("corrupt").alias("reason"), "value"))
         log.write(batch_id, {"enriched": enriched, "enriched_messages": enriched_json(enriched),
                              "quarantine": quarantine})
-        batch.unpersist()
+        decoded.unpersist()
 
     return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
 
@@ -76,7 +82,7 @@ def quarantine_stream(messages: DataFrame, root: str, trigger: dict | None = Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not log.is_committed(batch_id):
-            log.write(batch_id, {"quarantine": msg.quarantine_messages(batch)})
+            log.write(batch_id, {"quarantine": msg.quarantine_messages(spread(batch))})
 
     return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
 
@@ -140,7 +146,7 @@ def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        batch = batch.persist()
+        batch = spread(batch).persist()
         current = log.read_latest("posts")
         if current is None:
             current = initial_posts.select(*POST_COLUMNS)
