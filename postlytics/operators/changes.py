@@ -10,7 +10,7 @@ partially aggregated, so a hot id is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Payload carried by change events and kept by the folded table.
@@ -62,16 +62,16 @@ def merge_change_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
         F.max("inserted_seq").alias("inserted_seq"))
 
 
-def apply_change_summary(base: DataFrame, summary: DataFrame,
-                         payload: list[str] = PAYLOAD) -> DataFrame:
-    """Rows present after the summarized events, with ``inserted_seq`` (the latest INSERT
-    event of a present id, null when it was never inserted by an event)."""
-    b = base.select("id", *payload).withColumn("_in_base", F.lit(True))
-    j = b.join(summary, "id", "full_outer")
+# Change summaries up to this many bytes (text plus a fixed allowance per id) are broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_ALLOWANCE = 256
+
+
+def _present_rows(joined: DataFrame, in_base: Column, payload: list[str]) -> DataFrame:
     decided = F.col("decided.op")
     present = (F.when(decided == "DELETE", F.lit(False))
                .when(decided == "INSERT", F.lit(True))
-               .otherwise(F.col("_in_base").isNotNull()))
+               .otherwise(in_base))
     # With a deciding INSERT the latest event is that INSERT or a later UPDATE; without one,
     # the latest UPDATE applies to a base row.
     from_event = (decided == "INSERT") | (
@@ -80,7 +80,37 @@ def apply_change_summary(base: DataFrame, summary: DataFrame,
     for c in payload:
         out.append(F.when(from_event, F.col(f"latest.{c}")).otherwise(F.col(c)).alias(c))
     inserted = F.when(decided == "INSERT", F.col("inserted_seq"))
-    return (j.filter(present).select(*out, inserted.alias("inserted_seq")))
+    return joined.filter(present).select(*out, inserted.alias("inserted_seq"))
+
+
+def apply_change_summary(base: DataFrame, summary: DataFrame,
+                         payload: list[str] = PAYLOAD,
+                         broadcast_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
+    """Rows present after the summarized events, with ``inserted_seq`` (the latest INSERT
+    event of a present id, null when it was never inserted by an event).
+
+    A summary measuring at most ``broadcast_bytes`` is broadcast, so the base table streams
+    through hash joins without a shuffle; a larger one is joined with a shuffled full
+    outer join.
+    """
+    b = base.select("id", *payload)
+    if broadcast_bytes is not None:
+        row = summary.agg(F.count(F.lit(1)), F.sum(F.octet_length("latest.text"))).first()
+        size = int(row[0] or 0) * _ROW_ALLOWANCE + int(row[1] or 0)
+        if size <= broadcast_bytes:
+            untouched = b.join(F.broadcast(summary.select("id")), "id", "left_anti") \
+                .withColumn("inserted_seq", F.lit(None).cast("bigint"))
+            touched = b.join(F.broadcast(summary), "id", "inner")
+            touched_rows = _present_rows(touched, F.lit(True), payload)
+            fresh = summary.join(F.broadcast(b.join(F.broadcast(summary.select("id")), "id",
+                                                    "left_semi").select("id")),
+                                 "id", "left_anti")
+            fresh = fresh.select("id", "decided", "latest", "inserted_seq",
+                                 *[F.lit(None).alias(c) for c in payload])
+            fresh_rows = _present_rows(fresh, F.lit(False), payload)
+            return untouched.unionByName(touched_rows).unionByName(fresh_rows)
+    j = b.withColumn("_in_base", F.lit(True)).join(summary, "id", "full_outer")
+    return _present_rows(j, F.col("_in_base").isNotNull(), payload)
 
 
 def apply_changes(base: DataFrame, changes: DataFrame,

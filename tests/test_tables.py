@@ -110,3 +110,17 @@ def test_recent_feed_equals_replay(spark, sf001_dir):
     feed = ch.recent_feed(ch.apply_change_summary(base, ch.summarize_changes(events)), 20)
     got = [r["id"] for r in feed.orderBy("rank").collect()]
     assert got == (by_insert + nulls + dated)[:20]
+
+
+def test_broadcast_and_shuffle_paths_agree(spark, odd_dir):
+    from postlytics.operators import messages as msg
+    stored = table(spark, odd_dir, "post_store")
+    updates = msg.flatten_messages(msg.accepted_messages(table(spark, odd_dir, "post_messages")),
+                                   NOW)
+    a = upsert_posts(stored, updates, NOW)
+    b = upsert_posts(stored, updates, NOW, broadcast_bytes=None)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    summary = ch.summarize_changes(table(spark, odd_dir, "post_changes"))
+    c = ch.apply_change_summary(stored, summary)
+    d = ch.apply_change_summary(stored, summary, broadcast_bytes=None)
+    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
