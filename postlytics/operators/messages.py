@@ -97,9 +97,12 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
 
 
 def edited_posts(accepted: DataFrame) -> DataFrame:
-    """Post ids whose text took at least two distinct values across accepted messages."""
+    """Post ids whose text took at least two distinct values across accepted messages.
+
+    Texts are compared by SHA-256, which keeps long texts out of the distinct-count state.
+    """
     return (accepted.groupBy("id")
-            .agg(F.count_distinct(F.col("text")).alias("versions"),
+            .agg(F.count_distinct(F.sha2(F.col("text"), 256)).alias("versions"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.min("msg_offset").alias("first_offset"),
                  F.max("msg_offset").alias("last_offset"))

@@ -215,3 +215,23 @@ def last_hours(posts: DataFrame, n: int = 24) -> DataFrame:
     return latest.select(F.row_number().over(w).cast("int").alias("rank"), "hour", "post_count",
                          hour_label("hour").alias("label"),
                          hour_axis_label("hour").alias("axis_label"))
+
+
+def engagement_by_user(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` authors whose stored posts gathered the most retweets plus likes."""
+    totals = (posts.filter(F.col("username").isNotNull())
+              .groupBy("username")
+              .agg(F.count(F.lit(1)).alias("posts"),
+                   F.coalesce(F.sum("retweet_count"), F.lit(0)).alias("retweets"),
+                   F.coalesce(F.sum("like_count"), F.lit(0)).alias("likes"))
+              .withColumn("engagement", F.col("retweets") + F.col("likes")))
+    top = ranked(totals, [F.desc("engagement"), F.asc("username")], k)
+    return top.select(F.col("rank").cast("int"), "username", "posts", "retweets", "likes",
+                      "engagement")
+
+
+def hourly_volume_by_language(posts: DataFrame) -> DataFrame:
+    """Posts per UTC creation hour and stored language (null language its own group)."""
+    return _count(posts.filter(F.col("created_at").isNotNull())
+                  .select(F.date_trunc("hour", "created_at").alias("hour"), "lang"),
+                  "hour", "lang")

@@ -185,6 +185,16 @@ def encode_messages(spark, base_dir, out_dir: str | None = None):
         .withColumnRenamed("key", "id")
 
 
+def engagement_by_user(spark, base_dir, k: int = 10):
+    """The ``k`` authors with the most retweets plus likes on their stored posts."""
+    return po.engagement_by_user(_posts(spark, base_dir), k)
+
+
+def hourly_volume_by_language(spark, base_dir):
+    """Posts per creation hour and language, to see when each language community posts."""
+    return po.hourly_volume_by_language(_posts(spark, base_dir))
+
+
 def detect_language(spark, base_dir):
     """Predicted language of every post with text; prints the held-out accuracy."""
     predicted, accuracy = language.detect_language(_texts(spark, base_dir))
@@ -300,3 +310,17 @@ SELECT 'lang', lang, count(*), TIMESTAMPTZ '2024-08-01 00:00:00+00' FROM post_st
 UNION ALL
 SELECT 'sentiment', sentiment, count(*), TIMESTAMPTZ '2024-08-01 00:00:00+00'
 FROM post_store GROUP BY sentiment"""
+ENGAGEMENT_BY_USER_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(sum(retweet_count), 0)
+                                          + coalesce(sum(like_count), 0) DESC, username)
+              AS INTEGER) AS rank,
+         username, count(*) AS posts, CAST(coalesce(sum(retweet_count), 0) AS BIGINT) AS retweets,
+         CAST(coalesce(sum(like_count), 0) AS BIGINT) AS likes,
+         CAST(coalesce(sum(retweet_count), 0) + coalesce(sum(like_count), 0) AS BIGINT)
+           AS engagement
+  FROM post_store WHERE username IS NOT NULL GROUP BY username)
+WHERE rank <= 10"""
+HOURLY_VOLUME_BY_LANGUAGE_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, lang, count(*) AS post_count
+FROM post_store WHERE created_at IS NOT NULL GROUP BY 1, 2"""
