@@ -52,31 +52,31 @@ def stream_drop_redeliveries(spark, base_dir, trigger=DRAIN, root=None):
 def _store(spark, base_dir, views=(), trigger=DRAIN, root=None, now=STORE_NOW):
     root = root or new_run_dir(spark, "store")
     initial = table(spark, base_dir, "post_store")
-    _, log = jobs.store_post_stream(_stream(spark, base_dir, "post_messages"), initial, root,
-                                    now, views=views, trigger=trigger)
-    return log
+    _, store = jobs.store_post_stream(_stream(spark, base_dir, "post_messages"), initial, root,
+                                      now, views=views, trigger=trigger)
+    return store
 
 
 def store_post_stream(spark, base_dir, trigger=DRAIN, root=None):
     """The stored table after upserting the whole message stream."""
-    return _store(spark, base_dir, (), trigger, root).read_latest("posts")
+    return _store(spark, base_dir, (), trigger, root).posts()
 
 
 def stream_summary_counts(spark, base_dir, trigger=DRAIN, root=None):
     """Month, language and label counts kept with the stored table."""
-    return _store(spark, base_dir, (), trigger, root).read_latest("summaries")
+    return _store(spark, base_dir, (), trigger, root).log.read_latest("summaries")
 
 
 def stream_hourly_volume(spark, base_dir, trigger=DRAIN, root=None):
-    return _store(spark, base_dir, ("hourly",), trigger, root).read_latest("hourly")
+    return _store(spark, base_dir, ("hourly",), trigger, root).log.read_latest("hourly")
 
 
 def stream_hashtag_counts(spark, base_dir, trigger=DRAIN, root=None):
-    return _store(spark, base_dir, ("hashtags",), trigger, root).read_latest("hashtags")
+    return _store(spark, base_dir, ("hashtags",), trigger, root).log.read_latest("hashtags")
 
 
 def stream_user_activity(spark, base_dir, trigger=DRAIN, root=None):
-    return _store(spark, base_dir, ("users",), trigger, root).read_latest("users")
+    return _store(spark, base_dir, ("users",), trigger, root).log.read_latest("users")
 
 
 def store_run_metrics(spark, base_dir, trigger=DRAIN, root=None):

@@ -24,6 +24,7 @@ from postlytics.operators.upsert import upsert_posts
 from postlytics.schemas import POST_COLUMNS
 from postlytics.sources.tables import spread
 from postlytics.streaming.commit import BatchLog, run_stream
+from postlytics.streaming.store import PartitionedPosts
 
 
 def _checkpoint(root: str) -> str:
@@ -122,48 +123,32 @@ def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | Non
 
 # -- keyed post table -------------------------------------------------------------------
 
-DERIVED_VIEWS = {
-    "hourly": po.hourly_volume,
-    "hashtags": po.count_by_hashtag,
-    "users": po.count_by_user,
-}
-
-
 def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
-                      now: dt.datetime, views: tuple[str, ...] = (),
+                      now: dt.datetime, views: tuple[str, ...] = (), buckets: int | None = None,
                       trigger: dict | None = None, wait: bool = True):
     """Upsert every accepted message into the keyed post table.
 
     Per micro-batch: accepted messages are flattened, reduced per id in offset order and
-    merged into the latest committed table; the new table, its three summaries, the chosen
-    derived ``views`` ('hourly', 'hashtags', 'users') and the quarantined messages are
-    written together and then committed. ``initial_posts`` is the table before the first
-    micro-batch.
+    merged into the partitions of the table they touch (see :mod:`postlytics.streaming.store`);
+    the rewritten partitions, the three summaries, the chosen derived ``views`` ('hourly',
+    'hashtags', 'users') and the quarantined messages are written together and then
+    committed. ``initial_posts`` is the table before the first micro-batch. Returns the
+    query and the :class:`PartitionedPosts` to read the results from.
     """
     spark = messages.sparkSession
     log = BatchLog(spark, root)
+    store = PartitionedPosts(log, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
         batch = spread(batch).persist()
-        current = log.read_latest("posts")
-        if current is None:
-            current = initial_posts.select(*POST_COLUMNS)
         updates = msg.flatten_messages(msg.accepted_messages(batch), now)
-        posts = upsert_posts(current, updates, now, order_col="msg_offset")
-        # The table is written first and the summaries are derived from what was written,
-        # so the upsert runs once; the commit row comes last.
-        tag = log.begin(batch_id)
-        posts = log.write_table(tag, "posts", posts)
-        log.write_table(tag, "summaries", refresh_summaries(posts, now))
-        log.write_table(tag, "quarantine", msg.quarantine_messages(batch))
-        for name in views:
-            log.write_table(tag, name, DERIVED_VIEWS[name](posts))
-        log.commit(batch_id, tag)
+        store.advance(batch_id, updates, initial_posts, now, "msg_offset", views,
+                      extra={"quarantine": msg.quarantine_messages(batch)})
         batch.unpersist()
 
-    return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
+    return run_stream(messages, handle, _checkpoint(root), trigger, wait), store
 
 
 # -- run log ----------------------------------------------------------------------------

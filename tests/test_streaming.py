@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from postlytics.operators import changes as ch
 from postlytics.operators import messages as msg
 from postlytics.operators.runs import run_log
+from postlytics.operators.posts import count_by_hashtag
+from postlytics.operators.summaries import summary_counts
 from postlytics.operators.upsert import upsert_posts
 from postlytics.plans.common import table
 from postlytics.sources.messages import read_message_stream
@@ -55,15 +57,18 @@ def test_store_stream_parity_and_restart(spark, odd_dir, scratch):
         stream = read_message_stream(spark, landing + "/*", messages.schema,
                                      max_files_per_trigger=1)
         return jobs.store_post_stream(stream, stored, root, NOW, views=("hashtags",),
-                                      trigger=DRAIN)[1]
+                                      buckets=4, trigger=DRAIN)[1]
     run()
     _land(spark, parts[2], landing, "f2")
-    log = run()
+    store = run()
     expected = upsert_posts(stored, msg.flatten_messages(msg.accepted_messages(messages), NOW),
                             NOW)
-    assert _same(log.read_latest("posts"), expected)
+    assert _same(store.posts(), expected)
     assert spark.read.parquet(root + "/_commits").count() >= 3
-    quarantined = log.read_all("quarantine")
+    assert _same(store.log.read_latest("summaries").drop("last_updated"),
+                 summary_counts(expected))
+    assert _same(store.log.read_latest("hashtags"), count_by_hashtag(expected))
+    quarantined = store.log.read_all("quarantine")
     assert _same(quarantined, msg.quarantine_messages(messages))
 
 
