@@ -94,31 +94,36 @@ def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | Non
                              wait: bool = True):
     """Pass each message value once over the whole stream, keeping its lowest offset.
 
-    Values are keyed by their SHA-256. Within a micro-batch the lowest offset per key wins
-    (a partial aggregate); keys already kept by earlier micro-batches are removed with an
-    anti join against the committed key folders. Null values are all kept.
+    Values are keyed by their SHA-256. One streaming query unions the raw rows with a
+    ``dropDuplicates`` on the hash alone, whose state (32 bytes per distinct value, in the
+    state store) emits a key only in the micro-batch that first holds it. Per micro-batch
+    the handler keeps, for those new keys, the lowest-offset raw row of the batch; each
+    micro-batch touches only its own keys. Null values are all kept.
     """
     spark = messages.sparkSession
     log = BatchLog(spark, root)
+    rows = (messages.select("msg_offset", "msg_key", "value")
+            .withColumn("k", F.sha2(F.col("value"), 256)))
+    new_keys = (rows.filter(F.col("k").isNotNull()).select("k").dropDuplicates(["k"])
+                .withColumn("_new", F.lit(True)))
+    tagged = rows.withColumn("_new", F.lit(False)).unionByName(new_keys,
+                                                               allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        rows = batch.select("msg_offset", "msg_key", "value")
-        nulls = rows.filter(F.col("value").isNull())
-        keyed = (rows.filter(F.col("value").isNotNull())
-                 .withColumn("k", F.sha2(F.col("value"), 256))
-                 .groupBy("k").agg(F.min_by(F.struct("msg_offset", "msg_key", "value"),
-                                            F.col("msg_offset")).alias("m")))
-        seen = log.read_all("seen")
-        if seen is not None:
-            keyed = keyed.join(seen, "k", "left_anti")
-        keyed = keyed.persist()
-        kept = keyed.select("m.*").unionByName(nulls)
-        log.write(batch_id, {"kept": kept, "seen": keyed.select("k")})
-        keyed.unpersist()
+        batch = batch.persist()
+        raw = batch.filter(~F.col("_new"))
+        fresh = batch.filter(F.col("_new")).select("k")
+        first = (raw.join(fresh, "k", "left_semi").groupBy("k")
+                 .agg(F.min_by(F.struct("msg_offset", "msg_key", "value"),
+                               F.col("msg_offset")).alias("m"))
+                 .select("m.*"))
+        nulls = raw.filter(F.col("value").isNull()).select("msg_offset", "msg_key", "value")
+        log.write(batch_id, {"kept": first.unionByName(nulls)})
+        batch.unpersist()
 
-    return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
+    return run_stream(tagged, handle, _checkpoint(root), trigger, wait), log
 
 
 # -- keyed post table -------------------------------------------------------------------
