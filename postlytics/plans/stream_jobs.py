@@ -34,6 +34,31 @@ def enrich_post_stream(spark, base_dir, trigger=DRAIN, root=None):
     return log.read_all("enriched")
 
 
+def stream_batch_counts(spark, base_dir, trigger=DRAIN, root=None):
+    """Counts of each micro-batch of the message stream on its own, tagged by batch id."""
+    root = root or new_run_dir(spark, "batch-counts")
+    _, log = jobs.batch_counts_stream(_stream(spark, base_dir, "post_messages"), root, trigger,
+                                      show=False)
+    return log.read_all("batch_counts")
+
+
+def stream_run_metrics(spark, base_dir, trigger=DRAIN, root=None):
+    """Run-metrics messages the enrichment stream emits, one per micro-batch."""
+    root = root or new_run_dir(spark, "enrich-metrics")
+    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), root, trigger,
+                            metrics_dir=f"{root}/run_metrics")
+    return spark.read.parquet(f"{root}/run_metrics")
+
+
+def stream_change_summaries(spark, base_dir, trigger=DRAIN, root=None):
+    """Month, language and label counts kept current by the change-event stream."""
+    root = root or new_run_dir(spark, "change-summaries")
+    base = table(spark, base_dir, "post_store")
+    _, log = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
+                                          base, root, 20, trigger)
+    return log.read_latest("summaries")
+
+
 def quarantine_messages(spark, base_dir, trigger=DRAIN, root=None):
     """Messages that cannot be stored, with the reason."""
     root = root or new_run_dir(spark, "quarantine")

@@ -104,3 +104,19 @@ CSV_RECORD = T.StructType([
     T.StructField("likes", T.StringType()),
     T.StructField("timestamp", T.StringType()),
 ])
+
+# Enriched post message as the enrichment stream publishes it.
+ENRICHED_MESSAGE_JSON = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("user", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("username", T.StringType()),
+    ])),
+    T.StructField("lang", T.StringType()),
+    T.StructField("retweet_count", T.LongType()),
+    T.StructField("sentiment", T.StringType()),
+    T.StructField("sentiment_score", T.DoubleType()),
+])

@@ -24,6 +24,21 @@ def read_message_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
+def read_enriched_stream(spark: SparkSession, path: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Enriched post messages (JSON lines with ``key`` and ``value``) decoded into columns."""
+    from postlytics.schemas import ENRICHED_MESSAGE_JSON
+    raw = read_message_stream(spark, path, T.StructType([
+        T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType())]), fmt="json",
+        max_files_per_trigger=max_files_per_trigger)
+    post = F.from_json(F.col("value"), ENRICHED_MESSAGE_JSON)
+    return raw.select("msg_offset", post.alias("_p")).select(
+        "msg_offset", "_p.id", "_p.text", "_p.created_at", "_p.month",
+        F.col("_p.user.id").alias("user_id"), F.col("_p.user.username").alias("username"),
+        "_p.lang", "_p.retweet_count", "_p.sentiment", "_p.sentiment_score")
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None) -> DataFrame:

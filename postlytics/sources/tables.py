@@ -30,3 +30,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def ensure_tables(spark: SparkSession, location: str) -> dict[str, str]:
+    """Create the post, summary and run-log tables under ``location`` when absent (an
+    existing table is left as it is). Returns the table paths by name."""
+    from postlytics.schemas import POST_STORE, RUN_METRICS, SUMMARY
+    paths = {}
+    for name, schema in (("post_store", POST_STORE), ("post_summaries", SUMMARY),
+                         ("run_metrics", RUN_METRICS)):
+        paths[name] = table_path(location, name)
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(paths[name])
+    return paths

@@ -84,12 +84,40 @@ class BatchLog:
         return df.join(F.broadcast(commits.select("tag")), "tag", "left_semi").drop("tag")
 
 
+def with_run_metrics(handler, metrics_dir: str, run_id: str | None = None):
+    """Wrap a micro-batch handler so each micro-batch appends one run-metrics message
+    ('streaming', batch id, input rows, wall seconds of the whole handler, rate) to
+    ``metrics_dir``, after the handler's data is written. The batch is persisted so the
+    row count does not read the source twice."""
+    import time
+    from postlytics.schemas import RUN_METRICS
+    run = run_id or f"run-{uuid.uuid4().hex[:12]}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        batch = batch.persist()
+        rows = batch.count()
+        handler(batch, batch_id)
+        elapsed = time.monotonic() - started
+        spark = batch.sparkSession
+        stamp = spark.sql("SELECT current_timestamp()").first()[0]
+        (spark.createDataFrame([(run, str(batch_id), "streaming", float(elapsed), int(rows),
+                                 None, None, None, None, None, stamp)], RUN_METRICS)
+         .coalesce(1).write.mode("append").parquet(metrics_dir))
+        batch.unpersist()
+
+    return handle
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
-               wait: bool = True):
+               wait: bool = True, metrics_dir: str | None = None):
     """Start ``stream.writeStream.foreachBatch(handler)`` with a checkpoint; by default
     trigger every 10 seconds. With ``wait`` the call returns when the query ends (use an
-    ``availableNow`` trigger to drain what is there and stop)."""
+    ``availableNow`` trigger to drain what is there and stop). With ``metrics_dir`` every
+    micro-batch also appends a run-metrics message there (see :func:`with_run_metrics`)."""
     trigger = trigger or {"processingTime": "10 seconds"}
+    if metrics_dir:
+        handler = with_run_metrics(handler, metrics_dir)
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     if wait:

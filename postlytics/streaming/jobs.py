@@ -19,7 +19,7 @@ from postlytics.operators import messages as msg
 from postlytics.operators import posts as po
 from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
-from postlytics.operators.summaries import refresh_summaries
+from postlytics.operators.summaries import summary_counts
 from postlytics.operators.upsert import upsert_posts
 from postlytics.schemas import POST_COLUMNS
 from postlytics.sources.tables import spread
@@ -57,8 +57,10 @@ def enriched_json(enriched: DataFrame) -> DataFrame:
 
 
 def enrich_post_stream(messages: DataFrame, root: str, trigger: dict | None = None,
-                       wait: bool = True):
-    """Decode, label and publish enriched messages; corrupt messages go to quarantine."""
+                       wait: bool = True, metrics_dir: str | None = None):
+    """Decode, label and publish enriched messages; corrupt messages go to quarantine.
+
+    With ``metrics_dir`` each micro-batch also appends a run-metrics message there."""
     spark = messages.sparkSession
     log = BatchLog(spark, root)
 
@@ -73,7 +75,7 @@ def enrich_post_stream(messages: DataFrame, root: str, trigger: dict | None = No
                              "quarantine": quarantine})
         decoded.unpersist()
 
-    return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
+    return run_stream(messages, handle, _checkpoint(root), trigger, wait, metrics_dir), log
 
 
 def quarantine_stream(messages: DataFrame, root: str, trigger: dict | None = None,
@@ -88,6 +90,32 @@ def quarantine_stream(messages: DataFrame, root: str, trigger: dict | None = Non
     return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
 
 
+# -- counts of each micro-batch alone ----------------------------------------------------
+
+def batch_counts_stream(messages: DataFrame, root: str, trigger: dict | None = None,
+                        wait: bool = True, show: bool = True):
+    """Counts by month, language, label and in total of each micro-batch's decodable
+    messages on their own (not cumulative), tagged with the batch id; printed per batch."""
+    from postlytics.plans.batch_jobs import report_counts
+    log = BatchLog(messages.sparkSession, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.is_committed(batch_id):
+            return
+        enriched = enrich_messages(spread(batch))
+        tag = log.begin(batch_id)
+        counts = log.write_table(tag, "batch_counts",
+                                 report_counts(enriched).withColumn("batch_id",
+                                                                    F.lit(int(batch_id))))
+        if show:
+            for grouping, n in (("month", 20), ("lang", 5), ("sentiment", 20)):
+                (counts.filter(F.col("grouping") == grouping)
+                 .orderBy(F.desc("post_count"), "key").show(n, truncate=False))
+        log.commit(batch_id, tag)
+
+    return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
+
+
 # -- exact redelivery filter ------------------------------------------------------------
 
 def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | None = None,
@@ -130,7 +158,8 @@ def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | Non
 
 def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
                       now: dt.datetime, views: tuple[str, ...] = (), buckets: int | None = None,
-                      trigger: dict | None = None, wait: bool = True):
+                      trigger: dict | None = None, wait: bool = True,
+                      metrics_dir: str | None = None):
     """Upsert every accepted message into the keyed post table.
 
     Per micro-batch: accepted messages are flattened, reduced per id in offset order and
@@ -153,7 +182,7 @@ def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
                       extra={"quarantine": msg.quarantine_messages(batch)})
         batch.unpersist()
 
-    return run_stream(messages, handle, _checkpoint(root), trigger, wait), store
+    return run_stream(messages, handle, _checkpoint(root), trigger, wait, metrics_dir), store
 
 
 # -- run log ----------------------------------------------------------------------------
@@ -188,7 +217,8 @@ def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None
 
 def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: int = 20,
                             trigger: dict | None = None, wait: bool = True):
-    """Keep the ``n`` most recently inserted posts current while change events stream in.
+    """Keep the ``n`` most recently inserted posts and the month, language and label counts
+    current while change events stream in.
 
     The per-id change summary is merged per micro-batch (it only grows with changed ids);
     the list is a top-``n`` over the base table with the summary applied, so deletes are
@@ -206,7 +236,10 @@ def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: i
             summary = ch.merge_change_summaries(previous, summary)
         tag = log.begin(batch_id)
         summary = log.write_table(tag, "change_state", summary)
-        log.write_table(tag, "feed", ch.recent_feed(ch.apply_change_summary(base, summary), n))
+        current = ch.apply_change_summary(base, summary)
+        log.write_table(tag, "feed", ch.recent_feed(current, n))
+        # The dashboard's count views follow the same changes.
+        log.write_table(tag, "summaries", summary_counts(current))
         log.commit(batch_id, tag)
 
     return run_stream(changes, handle, _checkpoint(root), trigger, wait), log

@@ -115,3 +115,37 @@ def test_uncommitted_attempt_is_invisible(spark, scratch):
     log.write_table(tag, "t", spark.createDataFrame([(2,)], "x int"))  # no commit: a crash
     assert [r["x"] for r in log.read_all("t").collect()] == [1]
     assert log.is_committed(0) and not log.is_committed(1)
+
+
+def test_batch_counts_and_metrics_per_micro_batch(spark, odd_dir, scratch):
+    from postlytics.plans.batch_jobs import report_counts
+    messages = table(spark, odd_dir, "post_messages")
+    _split(messages, "msg_offset", os.path.join(scratch, "parts"), 3)
+    source = os.path.join(scratch, "parts") + "/*"
+
+    def stream():
+        return read_message_stream(spark, source, messages.schema, max_files_per_trigger=1)
+    _, log = jobs.batch_counts_stream(stream(), os.path.join(scratch, "counts"), DRAIN,
+                                      show=False)
+    per_batch = log.read_all("batch_counts")
+    assert per_batch.select("batch_id").distinct().count() == 3
+    summed = per_batch.groupBy("grouping", "key").agg(F.sum("post_count").alias("post_count"))
+    assert _same(summed, report_counts(jobs.enrich_messages(messages)))
+    metrics = os.path.join(scratch, "metrics")
+    jobs.enrich_post_stream(stream(), os.path.join(scratch, "enrich"), DRAIN,
+                            metrics_dir=metrics)
+    rows = spark.read.parquet(metrics).collect()
+    assert sorted(r["batch_id"] for r in rows) == ["0", "1", "2"]
+    assert sum(r["records_processed"] for r in rows) == messages.count()
+    assert all(r["execution_type"] == "streaming" and r["processing_time"] > 0 for r in rows)
+
+
+def test_ensure_tables_is_idempotent(spark, scratch):
+    from postlytics.sources.tables import ensure_tables
+    paths = ensure_tables(spark, scratch)
+    spark.read.parquet(paths["post_store"]).limit(0).write.mode("overwrite").parquet(
+        os.path.join(scratch, "copy"))
+    again = ensure_tables(spark, scratch)
+    assert paths == again
+    assert spark.read.parquet(paths["run_metrics"]).count() == 0
+    assert "processed_at" in spark.read.parquet(paths["post_store"]).columns
