@@ -80,8 +80,9 @@ class BatchLog:
         if commits is None:
             return None
         df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
-        # One small row per committed micro-batch.
-        return df.join(F.broadcast(commits.select("tag")), "tag", "left_semi").drop("tag")
+        # One small row per committed micro-batch; the join strategy is left to the planner
+        # (the list grows with the stream's lifetime).
+        return df.join(commits.select("tag"), "tag", "left_semi").drop("tag")
 
 
 def with_run_metrics(handler, metrics_dir: str, run_id: str | None = None):

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlytics.functions.text import extract_hashtags
-from postlytics.operators.upsert import merge_reduced, reduce_updates
+from postlytics.operators.upsert import (BROADCAST_BYTES, merge_reduced, reduce_updates,
+                                         reduced_size_bytes)
 from postlytics.schemas import POST_COLUMNS, POST_STORE
 from postlytics.streaming.commit import BatchLog
 
@@ -100,9 +101,11 @@ class PartitionedPosts:
         tag = self.log.latest_tag()
         return None if tag is None else self.spark.read.parquet(self.log.path("manifest", tag))
 
+    # The manifest has one row per partition (months x buckets, with buckets sized to about
+    # ROWS_PER_PARTITION rows each), so broadcasting it and collecting its holders is
+    # bounded by the table's partition count.
     @staticmethod
     def _holders(manifest: DataFrame) -> list[str]:
-        # One value per attempt still holding a partition: bounded by the partition count.
         return [r[0] for r in manifest.select("holder").distinct().collect()]
 
     def rows(self, manifest: DataFrame | None = None, parts: DataFrame | None = None
@@ -147,12 +150,16 @@ class PartitionedPosts:
         else:
             self.buckets = manifest.select("_buckets").first()[0]
             # Partitions of touched ids: stored ids by their stored month, new ids by the
-            # month of their first update.
-            ids = F.broadcast(reduced.select("id"))
-            stored = self.rows(manifest).join(ids, "id", "left_semi").select("id", *PARTS)
-            stored = stored.checkpoint(eager=True)
+            # month of their first update. The ids are broadcast only when the reduced
+            # updates measure under the bound; otherwise the lookup is a shuffled join.
+            small = reduced_size_bytes(reduced) <= BROADCAST_BYTES
+            ids = reduced.select("id")
+            stored = (self.rows(manifest).join(F.broadcast(ids) if small else ids, "id",
+                                               "left_semi")
+                      .select("id", *PARTS).checkpoint(eager=True))
+            found = stored.select("id")
             fresh = with_partition(
-                reduced.join(F.broadcast(stored.select("id")), "id", "left_anti")
+                reduced.join(F.broadcast(found) if small else found, "id", "left_anti")
                 .select("id", F.col("first.month").alias("month")), self.buckets)
             touched = (stored.select(*PARTS).unionByName(fresh.select(*PARTS)).distinct()
                        .checkpoint(eager=True))
