@@ -36,7 +36,7 @@ def _pipeline(num_features: int) -> Pipeline:
         concat,
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=num_features),
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                   smoothing=0.1, modelType="multinomial"),
+                   weightCol="_weight", smoothing=0.05, modelType="multinomial"),
     ])
 
 
@@ -52,7 +52,13 @@ def holdout_split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_language_model(train: DataFrame, num_features: int = 1 << 18) -> PipelineModel:
-    return _pipeline(num_features).fit(_with_chars(train.select("id", "text", "lang")))
+    """Fit on ``train`` with each language weighted by the inverse of its row count, so the
+    largest language does not dominate the class priors."""
+    rows = train.select("id", "text", "lang")
+    # One row per language code: bounded by the label set.
+    weights = rows.groupBy("lang").agg((F.lit(1.0) / F.count(F.lit(1))).alias("_weight"))
+    weighted = rows.join(F.broadcast(weights), "lang")
+    return _pipeline(num_features).fit(_with_chars(weighted))
 
 
 def predict_language(model: PipelineModel, posts: DataFrame) -> DataFrame:
@@ -60,7 +66,8 @@ def predict_language(model: PipelineModel, posts: DataFrame) -> DataFrame:
     rows = posts.filter(F.col("text").isNotNull() & (F.length("text") > 0)).select("id", "text")
     indexer = model.stages[0]
     to_code = IndexToString(inputCol="_pred", outputCol="predicted_lang", labels=indexer.labels)
-    scored = model.transform(_with_chars(rows).withColumn("lang", F.lit(indexer.labels[0])))
+    scored = model.transform(_with_chars(rows).withColumn("lang", F.lit(indexer.labels[0]))
+                             .withColumn("_weight", F.lit(1.0)))
     return to_code.transform(scored).select("id", "predicted_lang")
 
 
