@@ -131,3 +131,22 @@ def recent_feed(table_with_inserts: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "text",
                       "created_at", "user_id", "username", "lang", "retweet_count",
                       "sentiment")
+
+
+def recent_feed_from_changes(base: DataFrame, summary: DataFrame, n: int = 20,
+                             payload: list[str] = PAYLOAD) -> DataFrame:
+    """:func:`recent_feed` of the base table with the summarized changes applied, reading
+    the base only when needed.
+
+    Ids whose latest deciding event is an INSERT are present and rank above every other
+    row, so when at least ``n`` of them exist the list comes from the change summary alone;
+    otherwise the list is refilled from the base table.
+    """
+    inserted = (summary.filter(F.col("decided.op") == "INSERT")
+                .select("id", *[F.col(f"latest.{c}").alias(c) for c in payload],
+                        F.col("inserted_seq")))
+    top = recent_feed(inserted, n).persist()
+    if top.count() >= n:
+        return top
+    top.unpersist()
+    return recent_feed(apply_change_summary(base, summary, payload), n)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import sentiment_label
-from postlytics.operators.posts import language_preview
 from postlytics.plans.common import RESET_CUTOFF, table
 from postlytics.schemas import RUN_METRICS
 from postlytics.session import new_run_dir

@@ -55,7 +55,7 @@ def stream_change_summaries(spark, base_dir, trigger=DRAIN, root=None):
     root = root or new_run_dir(spark, "change-summaries")
     base = table(spark, base_dir, "post_store")
     _, log = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
-                                          base, root, 20, trigger)
+                                          base, root, 20, trigger, with_summaries=True)
     return log.read_latest("summaries")
 
 

@@ -10,18 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import sentiment_label, sentiment_score
 from postlytics.operators import changes as ch
 from postlytics.operators import messages as msg
-from postlytics.operators import posts as po
 from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import summary_counts
-from postlytics.operators.upsert import upsert_posts
-from postlytics.schemas import POST_COLUMNS
 from postlytics.sources.tables import spread
 from postlytics.streaming.commit import BatchLog, run_stream
 from postlytics.streaming.store import PartitionedPosts
@@ -216,9 +213,10 @@ def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None
 # -- live list of recent posts ----------------------------------------------------------
 
 def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: int = 20,
-                            trigger: dict | None = None, wait: bool = True):
-    """Keep the ``n`` most recently inserted posts and the month, language and label counts
-    current while change events stream in.
+                            trigger: dict | None = None, wait: bool = True,
+                            with_summaries: bool = False):
+    """Keep the ``n`` most recently inserted posts (and, ``with_summaries``, the month,
+    language and label counts) current while change events stream in.
 
     The per-id change summary is merged per micro-batch (it only grows with changed ids);
     the list is a top-``n`` over the base table with the summary applied, so deletes are
@@ -236,10 +234,11 @@ def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: i
             summary = ch.merge_change_summaries(previous, summary)
         tag = log.begin(batch_id)
         summary = log.write_table(tag, "change_state", summary)
-        current = ch.apply_change_summary(base, summary)
-        log.write_table(tag, "feed", ch.recent_feed(current, n))
-        # The dashboard's count views follow the same changes.
-        log.write_table(tag, "summaries", summary_counts(current))
+        log.write_table(tag, "feed", ch.recent_feed_from_changes(base, summary, n))
+        if with_summaries:
+            # The dashboard's count views follow the same changes (a scan of the table).
+            log.write_table(tag, "summaries",
+                            summary_counts(ch.apply_change_summary(base, summary)))
         log.commit(batch_id, tag)
 
     return run_stream(changes, handle, _checkpoint(root), trigger, wait), log

@@ -124,3 +124,20 @@ def test_broadcast_and_shuffle_paths_agree(spark, odd_dir):
     c = ch.apply_change_summary(stored, summary)
     d = ch.apply_change_summary(stored, summary, broadcast_bytes=None)
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
+
+
+def test_feed_from_changes_equals_full_feed(spark, odd_dir, sf001_dir):
+    for d in (odd_dir, sf001_dir):
+        base = table(spark, d, "post_store")
+        summary = ch.summarize_changes(table(spark, d, "post_changes"))
+        full = ch.recent_feed(ch.apply_change_summary(base, summary), 20)
+        for n in (20, 5):
+            quick = ch.recent_feed_from_changes(base, summary, n)
+            full_n = ch.recent_feed(ch.apply_change_summary(base, summary), n)
+            assert quick.exceptAll(full_n).count() == 0 and full_n.exceptAll(quick).count() == 0
+        assert full.count() == 20
+    # Few inserted ids: the list is refilled from the base table.
+    few = summary.orderBy("id").limit(3)
+    quick = ch.recent_feed_from_changes(base, few, 20)
+    full = ch.recent_feed(ch.apply_change_summary(base, few), 20)
+    assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
