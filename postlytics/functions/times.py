@@ -7,8 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Post times are written year-month-day hour:minute:second; single pattern letters accept
-# padded and unpadded fields, and impossible dates (Feb 30) fail.
+# padded and unpadded fields, and impossible dates (Feb 30) fail. The shape check keeps
+# fields to four-digit years and one- or two-digit month, day and time fields.
 POST_TIME_FORMAT = "yyyy-M-d H:m:s"
+POST_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,7 +19,8 @@ def _col(c: Column | str) -> Column:
 
 def parse_post_time(text: Column | str) -> Column:
     """Timestamp parsed from the whole string, or null when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit(POST_TIME_FORMAT))
+    t = _col(text)
+    return F.when(t.rlike(POST_TIME_SHAPE), F.try_to_timestamp(t, F.lit(POST_TIME_FORMAT)))
 
 
 def month_of(ts: Column | str) -> Column:

@@ -50,3 +50,20 @@ def test_sequence_matches_row_number(spark, odd_dir):
     ranked = sorted(r["id"] for r in posts.select("id").collect())
     assert [r["id"] for r in got.orderBy("n").collect()] == ranked
     assert [r["n"] for r in got.orderBy("n").collect()] == list(range(1, len(ranked) + 1))
+
+
+def test_sort_is_globally_ordered(spark, sf001_dir):
+    from pyspark.sql import functions as F
+    posts = table(spark, sf001_dir, "post_store")
+    ranked = views.sort_posts(posts, "user_id", True)
+    assert ranked.count() == posts.count()
+    a, b = ranked.alias("a"), ranked.alias("b")
+    pairs = a.join(b, F.col("b.rank") == F.col("a.rank") + 1)
+    ua, ub = F.collate(F.col("a.user_id"), "UNICODE"), F.collate(F.col("b.user_id"), "UNICODE")
+    in_order = (F.col("b.user_id").isNull() & (F.col("a.user_id").isNotNull()
+                                               | (F.col("a.id") < F.col("b.id")))) | (
+        F.col("a.user_id").isNotNull() & F.col("b.user_id").isNotNull()
+        & ((ua < ub) | ((ua == ub) & (F.col("a.id") < F.col("b.id")))))
+    assert pairs.filter(~in_order).count() == 0
+    assert [r[0] for r in ranked.select("rank").orderBy("rank").collect()] == \
+        list(range(1, posts.count() + 1))
