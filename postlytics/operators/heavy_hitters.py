@@ -1,0 +1,69 @@
+"""Heavy hitters in bounded memory: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters over the items it reads: the counts of an Arrow batch
+are added, and whenever more than ``k`` counters exist, the (k+1)-th largest value is
+subtracted from all of them and non-positive ones dropped. Task summaries (at most ``k`` rows
+each) are added up per item with a Spark aggregate and reduced the same way once more. Every
+estimate is at most the true count and at least the true count minus M/(k+1), where M is the
+number of items (Agarwal et al., "Mergeable summaries", PODS 2012).
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _summarize(item_col: str, k: int):
+    def run(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            vc = pdf[item_col].value_counts()
+            total += int(vc.sum())
+            counts = _reduce(counts.add(vc, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64")})
+        # One extra row carries the number of items the task read.
+        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [total]})], ignore_index=True)
+    return run
+
+
+def misra_gries(items: DataFrame, item_col: str, k: int) -> tuple[DataFrame, int]:
+    """Estimated counts (``item``, ``n``) of the items that survive the merged summary, and
+    the total number of items M."""
+    summaries = items.select(item_col).mapInPandas(_summarize(item_col, k),
+                                                   "item string, n bigint").persist()
+    total = summaries.filter(F.col("item").isNull()).agg(F.sum("n")).first()[0] or 0
+    merged = (summaries.filter(F.col("item").isNotNull()).groupBy("item")
+              .agg(F.sum("n").alias("n")))
+    # The final reduction: subtract the (k+1)-th largest merged count (at most k+1 rows).
+    top = merged.orderBy(F.desc("n")).limit(k + 1).collect()
+    cut = top[k]["n"] if len(top) > k else 0
+    return merged.filter(F.col("n") > cut).select("item", (F.col("n") - cut).alias("n")), total
+
+
+def heavy_hitters(items: DataFrame, item_col: str, min_share: float,
+                  max_error_share: float) -> DataFrame:
+    """Items with at least ``min_share`` of all items, none below ``max_error_share``, with
+    estimates within ``max_error_share`` of the truth.
+
+    ``k`` is chosen so the estimate error M/(k+1) is at most a quarter of the gap between
+    the two shares; items are reported when their estimate reaches the midpoint.
+    """
+    gap = min_share - max_error_share
+    k = max(1, math.ceil(4 / gap))
+    estimates, total = misra_gries(items, item_col, k)
+    cut = (max_error_share + (min_share - gap / 4)) / 2 * total
+    return estimates.filter(F.col("n") >= F.lit(cut)).select(
+        F.col("item").alias(item_col), F.col("n").alias("approx_count"))

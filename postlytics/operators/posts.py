@@ -181,16 +181,10 @@ def hashtags_by_month(posts: DataFrame, k: int = 10) -> DataFrame:
 def approx_top_hashtags(posts: DataFrame, min_share: float = 0.001,
                         max_error_share: float = 0.0005) -> DataFrame:
     """Heavy-hitter tags: every tag with at least ``min_share`` of all mentions, none below
-    ``max_error_share``. Counts come from a partial hash aggregate (memory per task is
-    bounded by the tags it sees and spills past that), so the reported counts are exact and
-    the cut sits midway between the two thresholds."""
-    counts = count_by_hashtag(posts).persist()
-    # One scalar: the total number of mentions, summed from the per-tag counts.
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    cut = (min_share + max_error_share) / 2 * total
-    result = (counts.filter(F.col("count") >= F.lit(cut))
-              .select("hashtag", F.col("count").alias("approx_count")))
-    return result
+    ``max_error_share``, from merged Misra-Gries summaries whose memory per task is bounded
+    by the number of counters (see :mod:`postlytics.operators.heavy_hitters`)."""
+    from postlytics.operators.heavy_hitters import heavy_hitters
+    return heavy_hitters(hashtag_mentions(posts), "hashtag", min_share, max_error_share)
 
 
 # -- time -------------------------------------------------------------------------------
