@@ -152,10 +152,15 @@ class PartitionedPosts:
             # Partitions of touched ids: stored ids by their stored month, new ids by the
             # month of their first update. The ids are broadcast only when the reduced
             # updates measure under the bound; otherwise the lookup is a shuffled join.
+            # Only partitions of the ids' buckets can hold them (at most ``buckets`` values),
+            # and only the id column of those partitions is read.
             small = reduced_size_bytes(reduced) <= BROADCAST_BYTES
             ids = reduced.select("id")
-            stored = (self.rows(manifest).join(F.broadcast(ids) if small else ids, "id",
-                                               "left_semi")
+            in_buckets = with_partition(ids.withColumn("month", F.lit(None).cast("string")),
+                                        self.buckets).select("_pb").distinct()
+            candidates = manifest.join(F.broadcast(in_buckets), "_pb", "left_semi")
+            stored = (self.rows(candidates).join(F.broadcast(ids) if small else ids, "id",
+                                                 "left_semi")
                       .select("id", *PARTS).checkpoint(eager=True))
             found = stored.select("id")
             fresh = with_partition(
