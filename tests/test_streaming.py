@@ -149,3 +149,27 @@ def test_ensure_tables_is_idempotent(spark, scratch):
     assert paths == again
     assert spark.read.parquet(paths["run_metrics"]).count() == 0
     assert "processed_at" in spark.read.parquet(paths["post_store"]).columns
+
+
+def test_enrich_restart_neither_loses_nor_repeats(spark, odd_dir, scratch):
+    messages = table(spark, odd_dir, "post_messages")
+    parts = _split(messages, "msg_offset", os.path.join(scratch, "parts"), 3)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    root = os.path.join(scratch, "enrich")
+
+    def run():
+        stream = read_message_stream(spark, landing + "/*", messages.schema,
+                                     max_files_per_trigger=1)
+        return jobs.enrich_post_stream(stream, root, DRAIN)[1]
+    for i in (0, 1):
+        _land(spark, parts[i], landing, f"f{i}")
+    run()
+    _land(spark, parts[2], landing, "f2")
+    run()
+    log = run()  # nothing new: no micro-batch, nothing repeated
+    assert _same(log.read_all("enriched"), jobs.enrich_messages(messages))
+    corrupt = msg.quarantine_messages(messages).filter(F.col("reason") == "corrupt")
+    assert _same(log.read_all("quarantine"), corrupt)
+    published = spark.read.parquet(log.path("enriched_messages"))
+    assert published.count() == log.read_all("enriched").count()
