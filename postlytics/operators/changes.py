@@ -121,22 +121,29 @@ def apply_changes(base: DataFrame, changes: DataFrame,
         .drop("inserted_seq")
 
 
-def recent_feed(table_with_inserts: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most recently inserted rows: ids inserted by an event first, latest INSERT
-    first; then the rest by created_at, newest and null first, then id."""
-    order = [F.desc_nulls_last("inserted_seq"), F.desc_nulls_first("created_at"), F.asc("id")]
-    top = table_with_inserts.orderBy(*order).limit(n)
+FEED_COLUMNS = ["id", "text", "created_at", "user_id", "username", "lang", "retweet_count",
+                "sentiment"]
+
+
+def recent_feed_keyed(table_with_inserts: DataFrame, n: int = 20) -> DataFrame:
+    """:func:`recent_feed` with the ``inserted_seq`` ranking key kept."""
     from pyspark.sql import Window
+    order = [F.desc_nulls_last("inserted_seq"), F.desc_nulls_first("created_at"), F.asc("id")]
+    top = table_with_inserts.select(*FEED_COLUMNS, "inserted_seq").orderBy(*order).limit(n)
     w = Window.partitionBy().orderBy(*order)  # over at most n rows
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "text",
-                      "created_at", "user_id", "username", "lang", "retweet_count",
-                      "sentiment")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), *FEED_COLUMNS,
+                      "inserted_seq")
 
 
-def recent_feed_from_changes(base: DataFrame, summary: DataFrame, n: int = 20,
-                             payload: list[str] = PAYLOAD) -> DataFrame:
-    """:func:`recent_feed` of the base table with the summarized changes applied, reading
-    the base only when needed.
+def recent_feed(table_with_inserts: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most recently inserted rows: ids inserted by an event first, latest INSERT
+    first; then the rest by created_at, newest and null first, then id."""
+    return recent_feed_keyed(table_with_inserts, n).drop("inserted_seq")
+
+def recent_feed_keyed_from_changes(base: DataFrame, summary: DataFrame, n: int = 20,
+                                   payload: list[str] = PAYLOAD) -> DataFrame:
+    """:func:`recent_feed_keyed` of the base table with the summarized changes applied,
+    reading the base only when needed.
 
     Ids whose latest deciding event is an INSERT are present and rank above every other
     row, so when at least ``n`` of them exist the list comes from the change summary alone;
@@ -145,8 +152,14 @@ def recent_feed_from_changes(base: DataFrame, summary: DataFrame, n: int = 20,
     inserted = (summary.filter(F.col("decided.op") == "INSERT")
                 .select("id", *[F.col(f"latest.{c}").alias(c) for c in payload],
                         F.col("inserted_seq")))
-    top = recent_feed(inserted, n).persist()
+    top = recent_feed_keyed(inserted, n).persist()
     if top.count() >= n:
         return top
     top.unpersist()
-    return recent_feed(apply_change_summary(base, summary, payload), n)
+    return recent_feed_keyed(apply_change_summary(base, summary, payload), n)
+
+
+def recent_feed_from_changes(base: DataFrame, summary: DataFrame, n: int = 20,
+                             payload: list[str] = PAYLOAD) -> DataFrame:
+    """:func:`recent_feed` of the base table with the summarized changes applied."""
+    return recent_feed_keyed_from_changes(base, summary, n, payload).drop("inserted_seq")

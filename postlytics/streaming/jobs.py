@@ -21,6 +21,7 @@ from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import summary_counts
 from postlytics.sources.tables import spread
 from postlytics.streaming.commit import BatchLog, run_stream
+from postlytics.streaming.feed import BucketedChangeState
 from postlytics.streaming.store import PartitionedPosts
 
 
@@ -214,31 +215,28 @@ def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None
 
 def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: int = 20,
                             trigger: dict | None = None, wait: bool = True,
-                            with_summaries: bool = False):
+                            with_summaries: bool = False, buckets: int | None = None):
     """Keep the ``n`` most recently inserted posts (and, ``with_summaries``, the month,
     language and label counts) current while change events stream in.
 
-    The per-id change summary is merged per micro-batch (it only grows with changed ids);
-    the list is a top-``n`` over the base table with the summary applied, so deletes are
-    refilled from the table.
+    The per-id change summary is kept by id bucket and only the buckets a micro-batch
+    touches are merged and rewritten; the list is advanced from the previous list and
+    recomputed from the state and the base table only when that cannot be exact (see
+    :mod:`postlytics.streaming.feed`).
     """
     spark = changes.sparkSession
     log = BatchLog(spark, root)
+    state = BucketedChangeState(log, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        summary = ch.summarize_changes(batch)
-        previous = log.read_latest("change_state")
-        if previous is not None:
-            summary = ch.merge_change_summaries(previous, summary)
-        tag = log.begin(batch_id)
-        summary = log.write_table(tag, "change_state", summary)
-        log.write_table(tag, "feed", ch.recent_feed_from_changes(base, summary, n))
+        extra = None
         if with_summaries:
-            # The dashboard's count views follow the same changes (a scan of the table).
-            log.write_table(tag, "summaries",
-                            summary_counts(ch.apply_change_summary(base, summary)))
-        log.commit(batch_id, tag)
+            def extra(manifest):
+                current = ch.apply_change_summary(base, state.rows(manifest).drop("_pb"))
+                return {"summaries": summary_counts(current)}
+        state.advance(batch_id, batch, base, n, extra)
 
     return run_stream(changes, handle, _checkpoint(root), trigger, wait), log
+

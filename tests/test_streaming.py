@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+
+import pytest
 import os
 
 from pyspark.sql import functions as F
@@ -173,3 +175,16 @@ def test_enrich_restart_neither_loses_nor_repeats(spark, odd_dir, scratch):
     assert _same(log.read_all("quarantine"), corrupt)
     published = spark.read.parquet(log.path("enriched_messages"))
     assert published.count() == log.read_all("enriched").count()
+
+
+@pytest.mark.parametrize("n", [3, 20, 400])
+def test_live_feed_incremental_matches_recompute(spark, sf001_dir, scratch, n):
+    base = table(spark, sf001_dir, "post_store")
+    changes = table(spark, sf001_dir, "post_changes")
+    _split(changes, "change_seq", os.path.join(scratch, "parts"), 5)
+    stream = read_message_stream(spark, os.path.join(scratch, "parts") + "/*", changes.schema,
+                                 max_files_per_trigger=1)
+    _, log = jobs.live_recent_feed_stream(stream, base, os.path.join(scratch, "feed"), n, DRAIN,
+                                          buckets=3)
+    expected = ch.recent_feed(ch.apply_change_summary(base, ch.summarize_changes(changes)), n)
+    assert _same(log.read_latest("feed"), expected)
