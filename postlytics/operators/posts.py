@@ -229,3 +229,12 @@ def hourly_volume_by_language(posts: DataFrame) -> DataFrame:
     return _count(posts.filter(F.col("created_at").isNotNull())
                   .select(F.date_trunc("hour", "created_at").alias("hour"), "lang"),
                   "hour", "lang")
+
+
+def user_hashtags(posts: DataFrame, k: int = 5) -> DataFrame:
+    """Each author's ``k`` most used tags (mentions, ties by tag), to see which authors drive
+    a hot tag. The per-author limit is applied before the shuffle."""
+    counts = _count(hashtag_mentions(posts.filter(F.col("username").isNotNull()), "username"),
+                    "username", "hashtag", name="mentions")
+    top = top_per_group(counts, ["username"], [F.desc("mentions"), F.asc("hashtag")], k)
+    return top.select("username", F.col("rank").cast("int"), "hashtag", "mentions")

@@ -195,6 +195,11 @@ def hourly_volume_by_language(spark, base_dir):
     return po.hourly_volume_by_language(_posts(spark, base_dir))
 
 
+def user_hashtags(spark, base_dir, k: int = 5):
+    """Each author's ``k`` most used hashtags."""
+    return po.user_hashtags(_texts(spark, base_dir), k)
+
+
 def detect_language(spark, base_dir):
     """Predicted language of every post with text; prints the held-out accuracy."""
     predicted, accuracy = language.detect_language(_texts(spark, base_dir))
@@ -324,3 +329,11 @@ WHERE rank <= 10"""
 HOURLY_VOLUME_BY_LANGUAGE_SQL = """
 SELECT date_trunc('hour', created_at) AS hour, lang, count(*) AS post_count
 FROM post_store WHERE created_at IS NOT NULL GROUP BY 1, 2"""
+USER_HASHTAGS_SQL = f"""
+SELECT * FROM (
+  SELECT username, CAST(row_number() OVER (PARTITION BY username ORDER BY count(*) DESC, hashtag)
+                        AS INTEGER) AS rank, hashtag, count(*) AS mentions
+  FROM (SELECT username, unnest({TAGS_SQL}) AS hashtag FROM post_store
+        WHERE username IS NOT NULL)
+  GROUP BY username, hashtag)
+WHERE rank <= 5"""
