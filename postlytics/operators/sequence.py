@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import ensure_checkpoint_dir
+
 
 def assign_sequence(df: DataFrame, order: Sequence[Column | str], name: str,
                     start: int = 0, partitions: int | None = None) -> DataFrame:
@@ -19,13 +21,15 @@ def assign_sequence(df: DataFrame, order: Sequence[Column | str], name: str,
 
     ``order`` must be a total order (ties would make the numbering arbitrary).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *order_cols)
+    # Without an explicit count, adaptive execution may merge adjacent (small) ranges.
+    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
+              else df.repartitionByRange(*order_cols))
+    ranged = (ranged
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
+    ensure_checkpoint_dir(ranged.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     # One row per partition: tiny, bounded by the partition count.
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),

@@ -49,3 +49,8 @@ def state_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below :func:`state_root`."""
     return f"{state_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below :func:`state_root`; returns the folder."""
+    return state_root(spark)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators import changes as ch
+from postlytics.session import ensure_checkpoint_dir
 from postlytics.streaming.commit import BatchLog
 
 ROWS_PER_BUCKET = 2_000_000
@@ -52,6 +53,7 @@ class BucketedChangeState:
         """Merge one micro-batch of change events, write the touched buckets, the manifest
         and the list (plus ``extra(manifest)`` tables), then commit."""
         log, tag = self.log, self.log.begin(batch_id)
+        ensure_checkpoint_dir(self.spark)
         manifest = self.manifest()
         if manifest is None and not self.buckets:
             rows = base.count()

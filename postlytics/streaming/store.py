@@ -27,6 +27,7 @@ from postlytics.functions.text import extract_hashtags
 from postlytics.operators.upsert import (BROADCAST_BYTES, merge_reduced, reduce_updates,
                                          reduced_size_bytes)
 from postlytics.schemas import POST_COLUMNS, POST_STORE
+from postlytics.session import ensure_checkpoint_dir
 from postlytics.streaming.commit import BatchLog
 
 PARTS = ["_pm", "_pb"]
@@ -142,6 +143,7 @@ class PartitionedPosts:
         """Apply one micro-batch of flat updates, write the touched partitions, their
         partial counts, the manifest and the whole-table views, then commit."""
         log, tag = self.log, self.log.begin(batch_id)
+        ensure_checkpoint_dir(self.spark)
         manifest = self.manifest()
         reduced = reduce_updates(updates, order_col).checkpoint(eager=True)
         if manifest is None:
