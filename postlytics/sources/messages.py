@@ -24,13 +24,15 @@ def read_message_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
-def read_enriched_stream(spark: SparkSession, path: str,
+def read_enriched_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Enriched post messages (JSON lines with ``key`` and ``value``) decoded into columns."""
+    """Enriched post messages (rows of ``msg_offset``, ``key`` and JSON ``value``) decoded
+    into columns. ``path`` should receive only complete files, such as the committed
+    attempt folders of the enrichment stream."""
     from postlytics.schemas import ENRICHED_MESSAGE_JSON
     raw = read_message_stream(spark, path, T.StructType([
         T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType())]), fmt="json",
+        T.StructField("value", T.StringType())]), fmt=fmt,
         max_files_per_trigger=max_files_per_trigger)
     post = F.from_json(F.col("value"), ENRICHED_MESSAGE_JSON)
     return raw.select("msg_offset", post.alias("_p")).select(

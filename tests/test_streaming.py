@@ -188,3 +188,19 @@ def test_live_feed_incremental_matches_recompute(spark, sf001_dir, scratch, n):
                                           buckets=3)
     expected = ch.recent_feed(ch.apply_change_summary(base, ch.summarize_changes(changes)), n)
     assert _same(log.read_latest("feed"), expected)
+
+
+def test_enriched_messages_read_back(spark, odd_dir, scratch):
+    from postlytics.sources.messages import read_enriched_stream
+    messages = table(spark, odd_dir, "post_messages")
+    _, log = jobs.enrich_post_stream(
+        read_message_stream(spark, os.path.join(odd_dir, "{post_messages.parquet}"),
+                            messages.schema), os.path.join(scratch, "enrich"), DRAIN)
+    stream = read_enriched_stream(spark, log.path("enriched_messages") + "/*")
+    q = (stream.writeStream.format("memory").queryName("enriched_back")
+         .option("checkpointLocation", os.path.join(scratch, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    back = spark.table("enriched_back")
+    expected = jobs.enrich_messages(messages).select(*back.columns)
+    assert _same(back, expected)
