@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import ensure_checkpoint_dir
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
@@ -42,8 +44,11 @@ def _summarize(item_col: str, k: int):
 def misra_gries(items: DataFrame, item_col: str, k: int) -> tuple[DataFrame, int]:
     """Estimated counts (``item``, ``n``) of the items that survive the merged summary, and
     the total number of items M."""
+    # Task summaries are small (at most k + 1 rows per task); written once so the two uses
+    # below do not run the summaries twice.
+    ensure_checkpoint_dir(items.sparkSession)
     summaries = items.select(item_col).mapInPandas(_summarize(item_col, k),
-                                                   "item string, n bigint").persist()
+                                                   "item string, n bigint").checkpoint(eager=True)
     total = summaries.filter(F.col("item").isNull()).agg(F.sum("n")).first()[0] or 0
     merged = (summaries.filter(F.col("item").isNotNull()).groupBy("item")
               .agg(F.sum("n").alias("n")))

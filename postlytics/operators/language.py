@@ -16,6 +16,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import ensure_checkpoint_dir
+
 LANGUAGES = ("en", "es", "fr", "de", "pt", "it", "ja")
 
 
@@ -82,10 +84,11 @@ def detect_language(posts: DataFrame, languages: Sequence[str] = LANGUAGES
                     ) -> tuple[DataFrame, float | None]:
     """Predicted language of every post with text, and the held-out accuracy.
 
-    Predictions are computed once and persisted; the accuracy joins them with the held-out
-    rows' stored codes.
+    Predictions are computed once and written to the checkpoint folder; the accuracy joins
+    them with the held-out rows' stored codes.
     """
     train, held = holdout_split(labelled_posts(posts, languages))
     model = fit_language_model(train)
-    predicted = predict_language(model, posts).persist()
+    ensure_checkpoint_dir(posts.sparkSession)
+    predicted = predict_language(model, posts).checkpoint(eager=True)
     return predicted, holdout_accuracy(predicted, held)
