@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import (inner_products, languages, licenses, mixture, near_duplicates, quality,
-                            token_counts, url_filter)
+from postlytics.llm import (decontamination, inner_products, language_model, languages, licenses,
+                            mixture, near_duplicates, quality, token_counts, url_filter)
 from postlytics.operators.sequence import assign_sequence
 from postlytics.sources.tables import read_table
 
@@ -101,3 +101,18 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     found = inner_products.top_products(vectors, F.col("vec_id") % 20 == 0, k=20, id="vec_id")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"),
                         F.col("score").cast("long").alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places where documents hold an item of the ``benchmark`` table (see ``decontamination``)."""
+    return decontamination.find_benchmark(read_table(spark, base_dir, "documents"),
+                                          read_table(spark, base_dir, "benchmark"))
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under a word-count and a maximum-entropy model.
+
+    A tenth of the documents, by the checksum of their id, is held out from training.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_texts(read_table(spark, base_dir, "documents"), held_out)

@@ -239,6 +239,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id",
         (alone | F.struct("id", "version").eqNullSafe(F.col("head"))).alias("kept"))
 
 
+def without_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id",
+                       similarity: float = 0.8) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates, with all its columns; rows that repeat an
+    id and its text count as one."""
+    kept = (near_duplicates(docs, text, id, similarity).filter("kept")
+            .select(F.col(id).alias("_id"), F.col("version").alias("_version")).distinct())
+    versions = docs.withColumn("_text_version", F.xxhash64(text))
+    return (versions.join(kept, F.col(id).eqNullSafe(F.col("_id"))
+                          & (F.col("_text_version") == F.col("_version")), "left_semi")
+            .dropDuplicates([id, "_text_version"]).select(docs.columns))
+
+
 def _classes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Root of every node that is linked to another one of at least ``similarity``."""
     in_buckets = nodes.select("node", "n_runs", F.explode("buckets").alias("bucket"))
