@@ -24,7 +24,7 @@ from postlytics.llm.stored import stored
 
 # Vectors in a block of candidates, queries in a block, and candidate blocks that one block of queries
 # meets in one task.
-BLOCK, QUERIES, BLOCKS_PER_TASK = 2048, 4096, 32
+BLOCK, QUERIES, BLOCKS_PER_TASK = 2048, 4096, 4
 # Rounding of rotated products, relative to the product of lengths.
 ROUNDING = 1e-9
 
