@@ -102,7 +102,7 @@ def embed(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         for place in range(PLACES):
             taken = (chance[walk, :, place] * (2 * sizes[:, None])).astype(np.int64)
             samples[:, walk] = mix(samples[:, walk] * _STEP + written[rows[:, None], taken])
-    return samples.reshape(count, -1)
+    return samples.reshape(count, WALKS * SAMPLES)
 
 
 def edit_distance(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray,
