@@ -7,10 +7,10 @@ from postlytics.functions.times import (
     hour_axis_label, hour_label, listing_time_label, month_of, parse_post_time)
 from postlytics.functions.numbers import fixed_decimals, shortest_decimal
 from postlytics.functions.json import (
-    decode_post_json, encode_post_json, is_json_object, string_array)
+    decode_post_json, is_json_object, string_array)
 
 __all__ = [
     "NEGATIVE_WORDS", "POSITIVE_WORDS", "extract_hashtags", "sentiment_label", "sentiment_score",
     "hour_axis_label", "hour_label", "listing_time_label", "month_of", "parse_post_time",
-    "fixed_decimals", "shortest_decimal", "decode_post_json", "encode_post_json", "is_json_object", "string_array",
+    "fixed_decimals", "shortest_decimal", "decode_post_json", "is_json_object", "string_array",
 ]

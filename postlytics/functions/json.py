@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from postlytics.schemas import RAW_MESSAGE_JSON
 
-# A JSON array whose elements are all strings.
-_STRING_ARRAY = (r'^\s*\[\s*(?:"(?:[^"\\]++|\\.)*+"\s*(?:,\s*"(?:[^"\\]++|\\.)*+"\s*)*+)?\]\s*$')
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,8 +16,9 @@ def is_json_object(value: Column | str) -> Column:
     """True when the text is exactly one well-formed JSON object; false for null, empty,
     malformed or truncated text, arrays and scalars."""
     v = _col(value)
-    return F.coalesce(
-        F.json_object_keys(v).isNotNull() & v.rlike(r"\}[ \t\r\n]*$"), F.lit(False))
+    # As the only element of an array, nothing may follow the object.
+    alone = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(v).isNotNull() & alone, F.lit(False))
 
 
 def decode_post_json(value: Column | str) -> Column:
@@ -28,17 +26,15 @@ def decode_post_json(value: Column | str) -> Column:
 
     Fields are read by name and unknown fields are ignored. A counter that is not a JSON
     integer or a ``verified`` that is not a JSON boolean is null while the rest is kept.
-    ``hashtags`` stays raw JSON text; :func:`string_array` turns it into an array.
+    ``hashtags`` keeps its JSON type; :func:`string_array` turns it into an array.
     """
     return F.from_json(_col(value), RAW_MESSAGE_JSON)
 
 
 def string_array(raw: Column | str) -> Column:
-    """The array parsed from raw JSON text when it is an array of strings, else null."""
+    """The array of a variant value when it is an array of strings, else null."""
     r = _col(raw)
-    return F.when(r.rlike(_STRING_ARRAY), F.from_json(r, "array<string>"))
-
-
-def encode_post_json(*cols: str) -> Column:
-    """One JSON object text from the named columns; null fields are omitted."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+    # An empty array has elements of no type, as has one of nulls.
+    is_array = F.schema_of_variant(r).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    strings = F.when(is_array, F.try_variant_get(r, "$", "array<string>"))
+    return F.when(F.forall(strings, lambda x: x.isNotNull()), strings)

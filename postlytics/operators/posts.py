@@ -9,6 +9,8 @@ which Spark turns into a group limit applied before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,10 +183,13 @@ def hashtags_by_month(posts: DataFrame, k: int = 10) -> DataFrame:
 def approx_top_hashtags(posts: DataFrame, min_share: float = 0.001,
                         max_error_share: float = 0.0005) -> DataFrame:
     """Heavy-hitter tags: every tag with at least ``min_share`` of all mentions, none below
-    ``max_error_share``, from merged Misra-Gries summaries whose memory per task is bounded
-    by the number of counters (see :mod:`postlytics.operators.heavy_hitters`)."""
-    from postlytics.operators.heavy_hitters import heavy_hitters
-    return heavy_hitters(hashtag_mentions(posts), "hashtag", min_share, max_error_share)
+    ``max_error_share``, from a frequent-items sketch of bounded size."""
+    # No more than 1 / max_error_share tags can have that share.
+    top = F.expr(f"approx_top_k(hashtag, {math.ceil(1 / max_error_share)}, 100000)")
+    found = (hashtag_mentions(posts).agg(top.alias("top"), F.count("*").alias("total"))
+             .select(F.explode("top").alias("x"), "total"))
+    return (found.filter(F.col("x.count") >= F.col("total") * (min_share + max_error_share) / 2)
+            .select(F.col("x.item").alias("hashtag"), F.col("x.count").alias("approx_count")))
 
 
 # -- time -------------------------------------------------------------------------------

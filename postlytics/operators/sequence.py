@@ -40,6 +40,7 @@ def assign_sequence(df: DataFrame, order: Sequence[Column | str], name: str,
         running += row["_n"]
     if not offsets:
         return ranged.drop("_part", "_mono").withColumn(name, F.lit(None).cast("bigint"))
-    shift = F.element_at(
-        F.create_map(*[F.lit(x) for pair in offsets for x in pair]), F.col("_part"))
-    return ranged.withColumn(name, (F.col("_mono") + shift).cast("bigint")).drop("_part", "_mono")
+    shifts = df.sparkSession.createDataFrame(offsets, "_part int, _shift bigint")
+    return (ranged.join(F.broadcast(shifts), "_part")
+            .withColumn(name, (F.col("_mono") + F.col("_shift")).cast("bigint"))
+            .drop("_part", "_mono", "_shift"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from postlytics.functions.text import sentiment_label
 from postlytics.plans.common import RESET_CUTOFF, table
 from postlytics.schemas import RUN_METRICS
-from postlytics.session import new_run_dir
+from postlytics.session import new_run_dir, state_root
+from postlytics.streaming.commit import BatchLog
 
 
 def report_counts(posts: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def batch_report(spark: SparkSession, base_dir: str, run_log_dir: str | None = N
     """Relabel every stored post, count by month, language, label and in total, print the
     tables and append one 'batch' run row to the run log. An empty table logs no run."""
     out = out_dir or new_run_dir(spark, "batch-report")
-    log_dir = run_log_dir or f"{out}/run_log"
+    log_dir = run_log_dir or f"{state_root(spark)}/run_metrics"
     started = time.monotonic()
     posts = table(spark, base_dir, "post_store")
     report_counts(posts).write.parquet(f"{out}/counts")
@@ -48,7 +49,7 @@ def batch_report(spark: SparkSession, base_dir: str, run_log_dir: str | None = N
     by = {g: counts.filter(F.col("grouping") == g).select(F.col("key").alias(g), "post_count")
           for g in ("month", "lang", "sentiment")}
     print("Posts per month:")
-    by["month"].orderBy("month").show(20, truncate=False)
+    by["month"].orderBy("month").show(by["month"].count(), truncate=False)
     print("Posts per language (five largest):")
     by["lang"].orderBy(F.desc("post_count"), F.asc_nulls_last("lang")).show(5, truncate=False)
     print("Posts per sentiment:")
@@ -67,8 +68,8 @@ def reset_tables(spark: SparkSession, base_dir: str, cutoff: dt.datetime = RESET
                  out_dir: str | None = None) -> DataFrame:
     """Delete every post, summary and run-log row stamped after ``cutoff``.
 
-    The three trimmed tables are written as one new version (a marker file is written last,
-    so readers see all three or none); returns one row per remaining row.
+    The three trimmed tables are one new version, committed together and read back from the commit;
+    returns one row per remaining row.
     """
     out = out_dir or new_run_dir(spark, "reset")
     cut = F.lit(cutoff).cast("timestamp")
@@ -79,13 +80,9 @@ def reset_tables(spark: SparkSession, base_dir: str, cutoff: dt.datetime = RESET
     posts = keep(table(spark, base_dir, "post_store"), "processed_at")
     summaries = keep(table(spark, base_dir, "post_summaries"), "last_updated")
     runs = keep(table(spark, base_dir, "run_metrics"), "emitted_at")
-    posts.write.parquet(f"{out}/post_store")
-    summaries.write.parquet(f"{out}/post_summaries")
-    runs.write.parquet(f"{out}/run_metrics")
-    spark.createDataFrame([(str(cutoff),)], "cutoff string").write.parquet(f"{out}/_committed")
-    p = spark.read.parquet(f"{out}/post_store")
-    s = spark.read.parquet(f"{out}/post_summaries")
-    r = spark.read.parquet(f"{out}/run_metrics")
+    log = BatchLog(spark, out)
+    log.write(0, {"post_store": posts, "post_summaries": summaries, "run_metrics": runs})
+    p, s, r = (log.read_latest(name) for name in ("post_store", "post_summaries", "run_metrics"))
     return (p.select(F.lit("post_store").alias("table_name"), F.col("id").alias("row_key"),
                      F.col("processed_at").alias("stamp"))
             .unionByName(s.select(F.lit("post_summaries").alias("table_name"),

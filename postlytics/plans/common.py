@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.session import apply_recommended_conf
-from postlytics.sources.tables import read_table, spread as spread_rows
+from postlytics.sources.tables import read_table
 
 UTC = dt.timezone.utc
 # Processing clock of the store, upsert and summary jobs.
@@ -18,9 +18,7 @@ CSV_TIME_FALLBACK = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=UTC)
 RESET_CUTOFF = dt.datetime(2004, 10, 3, 0, 0, 0, tzinfo=UTC)
 
 
-def table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table; with ``spread`` a narrow scan is spread over the cluster's cores before
-    heavy per-row work (see :func:`postlytics.sources.tables.spread`)."""
+def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Scan a table under the settings the jobs assume."""
     apply_recommended_conf(spark)
-    df = read_table(spark, base_dir, name)
-    return spread_rows(df) if spread else df
+    return read_table(spark, base_dir, name)

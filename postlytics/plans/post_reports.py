@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import language, posts as po, views
 from postlytics.operators.summaries import refresh_summaries
+from postlytics.session import new_run_dir
+from postlytics.streaming.commit import BatchLog
 from postlytics.plans.common import STORE_NOW, table
 
 
@@ -15,7 +17,7 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The post table for jobs that run text rules on every row."""
-    return table(spark, base_dir, "post_store", spread=True)
+    return table(spark, base_dir, "post_store")
 
 
 def count_by_month(spark, base_dir):
@@ -168,16 +170,18 @@ def post_listing(spark, base_dir):
     return views.post_listing(_posts(spark, base_dir))
 
 
-def refresh_summaries_job(spark, base_dir, now=STORE_NOW):
-    """Fresh month, language and stored-label counts stamped ``now``."""
-    return refresh_summaries(_posts(spark, base_dir), now)
+def refresh_summaries_job(spark, base_dir, now=STORE_NOW, out_dir: str | None = None):
+    """Replace the month, language and stored-label counts, stamped ``now``, in one commit; returns
+    them read back."""
+    log = BatchLog(spark, out_dir or new_run_dir(spark, "summaries"))
+    log.write(0, {"post_summaries": refresh_summaries(_posts(spark, base_dir), now)})
+    return log.read_latest("post_summaries")
 
 
 def encode_messages(spark, base_dir, out_dir: str | None = None):
     """Every stored post as one JSON message keyed by id, written to a message folder (a
     fresh folder below the checkpoint root unless ``out_dir`` is given) and read back."""
     from postlytics.operators.ingest import encode_posts
-    from postlytics.session import new_run_dir
     from postlytics.sources.messages import write_json_messages
     out = out_dir or new_run_dir(spark, "post-messages")
     write_json_messages(encode_posts(_posts(spark, base_dir)), "id", "value", out)

@@ -109,7 +109,7 @@ def store_run_metrics(spark, base_dir, trigger=DRAIN, root=None):
     root = root or new_run_dir(spark, "run-log")
     _, log = jobs.store_run_metrics_stream(_stream(spark, base_dir, "run_metrics", RUN_METRICS),
                                            root, trigger)
-    return log.read_all("run_log")
+    return jobs.read_run_log(log)
 
 
 def live_recent_feed(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-# The raw post message as producers publish it. ``hashtags`` is read as raw JSON text so the
+# The raw post message as producers publish it. ``hashtags`` is read as a variant so the
 # decoder can reject arrays holding anything but strings.
 RAW_MESSAGE_JSON = T.StructType([
     T.StructField("id", T.StringType()),
@@ -21,7 +21,7 @@ RAW_MESSAGE_JSON = T.StructType([
     T.StructField("reply_count", T.LongType()),
     T.StructField("like_count", T.LongType()),
     T.StructField("quote_count", T.LongType()),
-    T.StructField("hashtags", T.StringType()),
+    T.StructField("hashtags", T.VariantType()),
 ])
 
 # Columns of a delivered message row (a topic record or a landed file row).

@@ -19,19 +19,6 @@ def stream_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by a single task; heavy per-row work on
-    it (JSON parsing, text rules) would then run on one core. Inputs that already split
-    widely are returned unchanged, so this adds no shuffle at scale.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def ensure_tables(spark: SparkSession, location: str) -> dict[str, str]:
     """Create the post, summary and run-log tables under ``location`` when absent (an
     existing table is left as it is). Returns the table paths by name."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,11 @@ class BatchLog:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
-        except Exception:  # nothing committed yet: the folder does not exist
+        except AnalysisException as error:
+            # Nothing committed yet. Any other failure must stop the job: taken for an empty log,
+            # it would restart the tables from their first state.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def is_committed(self, version: int) -> bool:

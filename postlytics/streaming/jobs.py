@@ -19,7 +19,6 @@ from postlytics.operators import messages as msg
 from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import summary_counts
-from postlytics.sources.tables import spread
 from postlytics.streaming.commit import BatchLog, run_stream
 from postlytics.streaming.feed import BucketedChangeState
 from postlytics.streaming.store import PartitionedPosts
@@ -65,7 +64,7 @@ def enrich_post_stream(messages: DataFrame, root: str, trigger: dict | None = No
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        decoded = msg.decode_messages(spread(batch), keep=("msg_offset", "value")).persist()
+        decoded = msg.decode_messages(batch, keep=("msg_offset", "value")).persist()
         enriched = label_decoded(decoded)
         quarantine = (decoded.filter(F.col("corrupt"))
                       .select("msg_offset", F.lit("corrupt").alias("reason"), "value"))
@@ -83,7 +82,7 @@ def quarantine_stream(messages: DataFrame, root: str, trigger: dict | None = Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not log.is_committed(batch_id):
-            log.write(batch_id, {"quarantine": msg.quarantine_messages(spread(batch))})
+            log.write(batch_id, {"quarantine": msg.quarantine_messages(batch)})
 
     return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
 
@@ -100,15 +99,15 @@ def batch_counts_stream(messages: DataFrame, root: str, trigger: dict | None = N
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        enriched = enrich_messages(spread(batch))
+        enriched = enrich_messages(batch)
         tag = log.begin(batch_id)
         counts = log.write_table(tag, "batch_counts",
                                  report_counts(enriched).withColumn("batch_id",
                                                                     F.lit(int(batch_id))))
         if show:
-            for grouping, n in (("month", 20), ("lang", 5), ("sentiment", 20)):
-                (counts.filter(F.col("grouping") == grouping)
-                 .orderBy(F.desc("post_count"), "key").show(n, truncate=False))
+            for grouping, n in (("month", None), ("lang", 5), ("sentiment", None)):
+                shown = counts.filter(F.col("grouping") == grouping)
+                shown.orderBy(F.desc("post_count"), "key").show(n or shown.count(), truncate=False)
         log.commit(batch_id, tag)
 
     return run_stream(messages, handle, _checkpoint(root), trigger, wait), log
@@ -174,7 +173,7 @@ def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        batch = spread(batch).persist()
+        batch = batch.persist()
         updates = msg.flatten_messages(msg.accepted_messages(batch), now)
         store.advance(batch_id, updates, initial_posts, now, "msg_offset", views,
                       extra={"quarantine": msg.quarantine_messages(batch)})
@@ -187,7 +186,7 @@ def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
 
 def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None = None,
                              wait: bool = True):
-    """Append each metrics message to the run log once, with serial ids continuing the log.
+    """Append each metrics message to the run log once; :func:`read_run_log` numbers them.
 
     Redeliveries (same run_id and batch_id) are dropped within the micro-batch and against
     the committed log. This job keeps its own checkpoint apart from the post stream.
@@ -200,17 +199,20 @@ def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None
             return
         rows = run_log_rows(batch.dropDuplicates(["run_id", "batch_id"]))
         logged = log.read_all("run_log")
-        next_id = 1
         if logged is not None:
             rows = rows.join(logged.select("run_id", "batch_id"), ["run_id", "batch_id"],
                              "left_anti")
-            next_id = (logged.agg(F.max("id")).first()[0] or 0) + 1
-        numbered = assign_sequence(rows, LOG_ORDER, "id", start=next_id).select(*LOG_COLUMNS)
-        log.write(batch_id, {"run_log": numbered})
+        log.write(batch_id, {"run_log": rows})
 
     return run_stream(metrics, handle, _checkpoint(root), trigger, wait), log
 
 
+def read_run_log(log: BatchLog) -> DataFrame:
+    """The stored run log with serial ids in the order the runs were emitted, in whatever order their
+    messages arrived."""
+    return assign_sequence(log.read_all("run_log"), LOG_ORDER, "id", start=1).select(*LOG_COLUMNS)
+
+
 # -- live list of recent posts ----------------------------------------------------------
 
 def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: int = 20,

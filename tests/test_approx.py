@@ -64,20 +64,3 @@ def test_heavy_hitters(spark, sf001_dir):
     for tag, c in got.items():
         assert exact[tag] >= 0.0005 * total
         assert abs(c - exact[tag]) <= 0.0005 * total
-
-
-def test_misra_gries_bound_under_pressure(spark):
-    from postlytics.operators.heavy_hitters import misra_gries
-    # Made-up skewed items: item i appears roughly 2000 / (i + 1) times.
-    rows = [(f"t{i}",) for i in range(300) for _ in range(max(1, 2000 // (i + 1)))]
-    items = spark.createDataFrame(rows, "tag string").repartition(6)
-    exact = collections.Counter(r[0] for r in rows)
-    total = sum(exact.values())
-    k = 20
-    est, m = misra_gries(items, "tag", k)
-    got = {r["item"]: r["n"] for r in est.collect()}
-    assert m == total and len(got) <= k
-    bound = total / (k + 1)
-    for tag, true in exact.items():
-        assert got.get(tag, 0) <= true
-        assert got.get(tag, 0) >= true - bound

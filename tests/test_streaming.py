@@ -95,7 +95,7 @@ def test_run_log_stream_skips_redeliveries(spark, odd_dir, scratch):
     metrics.coalesce(1).write.parquet(os.path.join(landing, "b"))  # every message again
     stream = read_message_stream(spark, landing + "/*", metrics.schema, max_files_per_trigger=1)
     _, log = jobs.store_run_metrics_stream(stream, os.path.join(scratch, "log"), DRAIN)
-    assert _same(log.read_all("run_log"), run_log(metrics))
+    assert _same(jobs.read_run_log(log), run_log(metrics))
 
 
 def test_live_feed_stream_equals_batch(spark, odd_dir, scratch):
