@@ -123,7 +123,10 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: dict | None
     micro-batch also appends a run-metrics message there (see :func:`with_run_metrics`)."""
     trigger = trigger or {"processingTime": "10 seconds"}
     if metrics_dir:
-        handler = with_run_metrics(handler, metrics_dir)
+        # The run is known by its checkpoint, so a replayed micro-batch repeats its message and the run
+        # log drops it like any redelivery.
+        run_id = f"run-{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]}"
+        handler = with_run_metrics(handler, metrics_dir, run_id)
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     if wait:

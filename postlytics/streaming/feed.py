@@ -99,11 +99,11 @@ class BucketedChangeState:
             if len(keys) == n and all(k is not None for k in keys):
                 ids = delta.select("id")
                 touched = self.rows(manifest, delta.select("_pb").distinct())
-                fresh = (touched.join(F.broadcast(ids), "id", "left_semi")
+                fresh = (touched.join(ids, "id", "left_semi")
                          .filter(F.col("decided.op") == "INSERT")
                          .select(*[F.col(f"latest.{c}").alias(c) if c != "id" else F.col("id")
                                    for c in ch.FEED_COLUMNS], "inserted_seq"))
-                kept = prev.join(F.broadcast(ids), "id", "left_anti")
+                kept = prev.join(ids, "id", "left_anti")
                 cand = ch.recent_feed_keyed(kept.unionByName(fresh), n).persist()
                 got = [r["inserted_seq"] for r in cand.select("inserted_seq").collect()]
                 if len(got) == n and all(k is not None for k in got) and min(got) >= min(keys):
