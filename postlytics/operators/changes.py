@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import ensure_checkpoint_dir
+
 # Payload carried by change events and kept by the folded table.
 PAYLOAD = ["text", "created_at", "month", "user_id", "username", "lang", "retweet_count",
            "like_count", "sentiment", "sentiment_score"]
@@ -98,17 +100,12 @@ def apply_change_summary(base: DataFrame, summary: DataFrame,
         row = summary.agg(F.count(F.lit(1)), F.sum(F.octet_length("latest.text"))).first()
         size = int(row[0] or 0) * _ROW_ALLOWANCE + int(row[1] or 0)
         if size <= broadcast_bytes:
-            untouched = b.join(F.broadcast(summary.select("id")), "id", "left_anti") \
-                .withColumn("inserted_seq", F.lit(None).cast("bigint"))
-            touched = b.join(F.broadcast(summary), "id", "inner")
-            touched_rows = _present_rows(touched, F.lit(True), payload)
-            fresh = summary.join(F.broadcast(b.join(F.broadcast(summary.select("id")), "id",
-                                                    "left_semi").select("id")),
-                                 "id", "left_anti")
-            fresh = fresh.select("id", "decided", "latest", "inserted_seq",
-                                 *[F.lit(None).alias(c) for c in payload])
-            fresh_rows = _present_rows(fresh, F.lit(False), payload)
-            return untouched.unionByName(touched_rows).unionByName(fresh_rows)
+            # One pass over the table for its own rows, and one over its ids to tell the new ones.
+            rows = _present_rows(b.join(F.broadcast(summary), "id", "left"), F.lit(True), payload)
+            known = b.select("id").join(F.broadcast(summary.select("id")), "id", "left_semi")
+            fresh = summary.join(known, "id", "left_anti").select(
+                "*", *[F.lit(None).alias(c) for c in payload])
+            return rows.unionByName(_present_rows(fresh, F.lit(False), payload))
     j = b.withColumn("_in_base", F.lit(True)).join(summary, "id", "full_outer")
     return _present_rows(j, F.col("_in_base").isNotNull(), payload)
 
@@ -117,8 +114,9 @@ def apply_changes(base: DataFrame, changes: DataFrame,
                   payload: list[str] = PAYLOAD) -> DataFrame:
     """The table the change events lead to, applied in ``change_seq`` order: INSERT adds or
     replaces, UPDATE replaces a present id's payload (ignored when absent), DELETE removes."""
-    return apply_change_summary(base, summarize_changes(changes, payload), payload) \
-        .drop("inserted_seq")
+    ensure_checkpoint_dir(changes.sparkSession)
+    summary = summarize_changes(changes, payload).checkpoint()
+    return apply_change_summary(base, summary, payload).drop("inserted_seq")
 
 
 FEED_COLUMNS = ["id", "text", "created_at", "user_id", "username", "lang", "retweet_count",

@@ -14,7 +14,7 @@ from postlytics.plans.post_reports import TAGS_SQL
 from postlytics.plans.run_reports import RUN_LOG_SQL
 from postlytics.schemas import POST_CHANGES, RUN_METRICS
 from postlytics.session import apply_recommended_conf, new_run_dir
-from postlytics.sources.messages import read_message_stream
+from postlytics.sources.messages import decode_enriched, read_message_stream
 from postlytics.sources.tables import read_table, stream_path
 from postlytics.streaming import jobs
 
@@ -30,8 +30,8 @@ def _stream(spark, base_dir, name, schema=None):
 def enrich_post_stream(spark, base_dir, trigger=DRAIN, root=None):
     """Decoded, labelled messages (corrupt ones quarantined)."""
     root = root or new_run_dir(spark, "enrich")
-    _, log = jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), root, trigger)
-    return log.read_all("enriched")
+    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), root, trigger)
+    return decode_enriched(spark.read.parquet(f"{root}/enriched_messages"))
 
 
 def stream_batch_counts(spark, base_dir, trigger=DRAIN, root=None):
@@ -89,19 +89,19 @@ def store_post_stream(spark, base_dir, trigger=DRAIN, root=None):
 
 def stream_summary_counts(spark, base_dir, trigger=DRAIN, root=None):
     """Month, language and label counts kept with the stored table."""
-    return _store(spark, base_dir, (), trigger, root).log.read_latest("summaries")
+    return _store(spark, base_dir, (), trigger, root).view("summaries")
 
 
 def stream_hourly_volume(spark, base_dir, trigger=DRAIN, root=None):
-    return _store(spark, base_dir, ("hourly",), trigger, root).log.read_latest("hourly")
+    return _store(spark, base_dir, ("hourly",), trigger, root).view("hourly")
 
 
 def stream_hashtag_counts(spark, base_dir, trigger=DRAIN, root=None):
-    return _store(spark, base_dir, ("hashtags",), trigger, root).log.read_latest("hashtags")
+    return _store(spark, base_dir, ("hashtags",), trigger, root).view("hashtags")
 
 
 def stream_user_activity(spark, base_dir, trigger=DRAIN, root=None):
-    return _store(spark, base_dir, ("users",), trigger, root).log.read_latest("users")
+    return _store(spark, base_dir, ("users",), trigger, root).view("users")
 
 
 def store_run_metrics(spark, base_dir, trigger=DRAIN, root=None):

@@ -2,8 +2,7 @@
 
 from postlytics.sources.tables import read_table, table_path
 from postlytics.sources.csv_files import read_posts_csv, REQUIRED_CSV_COLUMNS
-from postlytics.sources.messages import (
-    read_message_stream, write_json_messages, write_messages_stream)
+from postlytics.sources.messages import read_message_stream, write_json_messages
 
 __all__ = ["read_table", "table_path", "read_posts_csv", "REQUIRED_CSV_COLUMNS",
-           "read_message_stream", "write_json_messages", "write_messages_stream"]
+           "read_message_stream", "write_json_messages"]

@@ -11,36 +11,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlytics.schemas import ENRICHED_MESSAGE_JSON
+
+# Bounds a micro-batch: about 30 GB of files of the usual size.
+MAX_FILES_PER_TRIGGER = 256
+
 
 def read_message_stream(spark: SparkSession, path: str, schema: T.StructType,
-                        fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                        fmt: str = "parquet",
+                        max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
                         options: dict[str, str] | None = None) -> DataFrame:
     """A streaming DataFrame over landed message files (or any file-source format)."""
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(schema).format(fmt)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)
 
 
-def read_enriched_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Enriched post messages (rows of ``msg_offset``, ``key`` and JSON ``value``) decoded
-    into columns. ``path`` should receive only complete files, such as the committed
-    attempt folders of the enrichment stream."""
-    from postlytics.schemas import ENRICHED_MESSAGE_JSON
-    raw = read_message_stream(spark, path, T.StructType([
-        T.StructField("msg_offset", T.LongType()), T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType())]), fmt=fmt,
-        max_files_per_trigger=max_files_per_trigger)
+ENRICHED_TOPIC = T.StructType([T.StructField("msg_offset", T.LongType()),
+                               T.StructField("key", T.StringType()),
+                               T.StructField("value", T.StringType())])
+
+
+def decode_enriched(messages: DataFrame) -> DataFrame:
+    """Enriched post messages (rows of ``msg_offset``, ``key`` and JSON ``value``) as columns."""
     post = F.from_json(F.col("value"), ENRICHED_MESSAGE_JSON)
-    return raw.select("msg_offset", post.alias("_p")).select(
+    return messages.select("msg_offset", post.alias("_p")).select(
         "msg_offset", "_p.id", "_p.text", "_p.created_at", "_p.month",
         F.col("_p.user.id").alias("user_id"), F.col("_p.user.username").alias("username"),
         "_p.lang", "_p.retweet_count", "_p.sentiment", "_p.sentiment_score")
 
 
+def read_enriched_stream(spark: SparkSession, path: str, fmt: str = "parquet",
+                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """The messages that the enrichment stream publishes to ``path``, decoded, as a stream."""
+    return decode_enriched(read_message_stream(spark, path, ENRICHED_TOPIC, fmt,
+                                               max_files_per_trigger))
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -75,9 +84,3 @@ def write_kafka_messages(df: DataFrame, key_col: str, value_col: str, servers: s
                F.col(value_col).cast("string").alias("value"))
        .write.format("kafka").option("kafka.bootstrap.servers", servers)
        .option("topic", topic).save())
-
-
-def write_messages_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict):
-    """Start a streaming JSON-lines sink for message rows; returns the query."""
-    return (df.writeStream.format("json").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())

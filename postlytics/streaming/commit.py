@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("v", T.LongType()), T.StructField("tag", T.StringType())])
+_COMMITS = T.StructType([T.StructField("v", T.LongType()), T.StructField("tag", T.StringType()),
+                         T.StructField("whole", T.BooleanType())])
+
+
+EVERY_TEN_SECONDS = {"processingTime": "10 seconds"}
 
 
 class BatchLog:
@@ -55,6 +59,15 @@ class BatchLog:
         row = commits.orderBy(F.desc("v")).limit(1).first()
         return None if row is None else row["tag"]
 
+    def tags_from_whole(self) -> list[str]:
+        """Tags of the latest version committed as ``whole`` and of all after it, oldest first."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        start = commits.filter("whole").agg(F.max("v")).first()[0]
+        later = commits.filter(F.col("v") >= start).orderBy("v")
+        return [row["tag"] for row in later.collect()]
+
     def begin(self, version: int) -> str:
         """A fresh attempt tag for micro-batch ``version``."""
         return f"b{int(version)}-{uuid.uuid4().hex[:8]}"
@@ -64,8 +77,10 @@ class BatchLog:
         df.write.parquet(self.path(name, tag))
         return self.spark.read.parquet(self.path(name, tag))
 
-    def commit(self, version: int, tag: str) -> None:
-        (self.spark.createDataFrame([(int(version), tag)], _COMMITS)
+    def commit(self, version: int, tag: str, whole: bool = True) -> None:
+        """Make an attempt the given version. ``whole`` is false when its tables hold only what changed
+        since the version before."""
+        (self.spark.createDataFrame([(int(version), tag, whole)], _COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
 
     def write(self, version: int, tables: dict[str, DataFrame]) -> None:
@@ -121,7 +136,7 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: dict | None
     trigger every 10 seconds. With ``wait`` the call returns when the query ends (use an
     ``availableNow`` trigger to drain what is there and stop). With ``metrics_dir`` every
     micro-batch also appends a run-metrics message there (see :func:`with_run_metrics`)."""
-    trigger = trigger or {"processingTime": "10 seconds"}
+    trigger = trigger or EVERY_TEN_SECONDS
     if metrics_dir:
         # The run is known by its checkpoint, so a replayed micro-batch repeats its message and the run
         # log drops it like any redelivery.

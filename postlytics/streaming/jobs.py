@@ -19,9 +19,9 @@ from postlytics.operators import messages as msg
 from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import summary_counts
-from postlytics.streaming.commit import BatchLog, run_stream
+from postlytics.streaming.commit import EVERY_TEN_SECONDS, BatchLog, run_stream
 from postlytics.streaming.feed import BucketedChangeState
-from postlytics.streaming.store import PartitionedPosts
+from postlytics.streaming.store import COMPACT_EVERY, StoredPosts
 
 
 def _checkpoint(root: str) -> str:
@@ -57,22 +57,26 @@ def enrich_post_stream(messages: DataFrame, root: str, trigger: dict | None = No
                        wait: bool = True, metrics_dir: str | None = None):
     """Decode, label and publish enriched messages; corrupt messages go to quarantine.
 
-    With ``metrics_dir`` each micro-batch also appends a run-metrics message there."""
-    spark = messages.sparkSession
-    log = BatchLog(spark, root)
+    Messages are published to ``<root>/enriched_messages`` by Spark's file sink, whose own log shows
+    readers only the files of completed micro-batches, each once. A second query keeps the quarantine and,
+    with ``metrics_dir``, appends a run-metrics message there for each micro-batch.
+    """
+    log = BatchLog(messages.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        decoded = msg.decode_messages(batch, keep=("msg_offset", "value")).persist()
-        enriched = label_decoded(decoded)
-        quarantine = (decoded.filter(F.col("corrupt"))
-                      .select("msg_offset", F.lit("corrupt").alias("reason"), "value"))
-        log.write(batch_id, {"enriched": enriched, "enriched_messages": enriched_json(enriched),
-                             "quarantine": quarantine})
-        decoded.unpersist()
+        if not log.is_committed(batch_id):
+            decoded = msg.decode_messages(batch, keep=("msg_offset", "value"))
+            log.write(batch_id, {"quarantine": decoded.filter("corrupt").select(
+                "msg_offset", F.lit("corrupt").alias("reason"), "value")})
 
-    return run_stream(messages, handle, _checkpoint(root), trigger, wait, metrics_dir), log
+    publisher = (enriched_json(enrich_messages(messages)).writeStream.format("parquet")
+                 .option("path", f"{root}/enriched_messages")
+                 .option("checkpointLocation", f"{_checkpoint(root)}_published")
+                 .trigger(**(trigger or EVERY_TEN_SECONDS)).start())
+    query = run_stream(messages, handle, _checkpoint(root), trigger, wait, metrics_dir)
+    if wait:
+        publisher.awaitTermination()
+    return (publisher, query), log
 
 
 def quarantine_stream(messages: DataFrame, root: str, trigger: dict | None = None,
@@ -153,22 +157,21 @@ def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | Non
 
 # -- keyed post table -------------------------------------------------------------------
 
-def store_post_stream(messages: DataFrame, initial_posts: DataFrame, root: str,
-                      now: dt.datetime, views: tuple[str, ...] = (), buckets: int | None = None,
-                      trigger: dict | None = None, wait: bool = True,
-                      metrics_dir: str | None = None):
+def store_post_stream(messages: DataFrame, initial_posts: DataFrame | None, root: str,
+                      now: dt.datetime, views: tuple[str, ...] = (),
+                      compact_every: int = COMPACT_EVERY, trigger: dict | None = None,
+                      wait: bool = True, metrics_dir: str | None = None):
     """Upsert every accepted message into the keyed post table.
 
-    Per micro-batch: accepted messages are flattened, reduced per id in offset order and
-    merged into the partitions of the table they touch (see :mod:`postlytics.streaming.store`);
-    the rewritten partitions, the three summaries, the chosen derived ``views`` ('hourly',
-    'hashtags', 'users') and the quarantined messages are written together and then
-    committed. ``initial_posts`` is the table before the first micro-batch. Returns the
-    query and the :class:`PartitionedPosts` to read the results from.
+    Per micro-batch: accepted messages are flattened, reduced per id in offset order and merged with
+    the stored rows of their ids; the changed rows, the three summaries, the chosen derived ``views``
+    ('hourly', 'hashtags', 'users') and the quarantined messages are committed together (see
+    :mod:`postlytics.streaming.store`). ``initial_posts`` is the table before the first micro-batch;
+    without it the job starts from an empty one. Returns the query and the :class:`StoredPosts` to read
+    the results from.
     """
-    spark = messages.sparkSession
-    log = BatchLog(spark, root)
-    store = PartitionedPosts(log, buckets)
+    log = BatchLog(messages.sparkSession, root)
+    store = StoredPosts(log, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):

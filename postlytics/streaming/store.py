@@ -1,201 +1,162 @@
-"""The keyed post table kept by the store stream, rewritten one partition at a time.
+"""The keyed post table kept by the store stream: whole versions, and changed rows between them.
 
-Rows are placed by (month, id bucket): a stored row never changes month, and the bucket is a
-hash of the id, so a row stays in its partition for life. A micro-batch rewrites only the
-partitions holding ids it touches, writes per-partition partial counts for the summaries
-and derived views, and commits a manifest naming, for every partition, the attempt folder
-that holds its current rows. Work per micro-batch follows the touched partitions, not the
-table size; only the first micro-batch writes every partition of the initial table.
+A micro-batch writes the new rows of the ids it touches and commits; nothing else of the table is
+rewritten. Readers lay the changed rows over the latest whole table. Once ``compact_every``
+micro-batches have gathered, the next one also writes the table whole. To look up touched ids, a
+micro-batch reads the id column and the few columns that counts need.
+
+Counts are kept by differences: a new post adds one to its groups, an edited post moves between them.
 
 Layout below the job folder (attempts and commits as in :class:`BatchLog`)::
 
-    posts/tag=<attempt>/_pm=<month key>/_pb=<bucket>/   rows of rewritten partitions
-    parts_<view>/tag=<attempt>/                        partial counts of those partitions
-    manifest/tag=<attempt>/                            (_pm, _pb, holder) for every partition
-    summaries/tag=<attempt>/, <view>/tag=<attempt>/     whole-table results, for readers
+    posts/tag=<attempt>/        the whole table, in some versions
+    changed/tag=<attempt>/      new rows of touched ids, with what they replaced
+    summaries/tag=<attempt>/    month, language and label counts
+    <view>/tag=<attempt>/       differences of a derived view; whole counts in whole versions
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlytics.functions.text import extract_hashtags
-from postlytics.operators.upsert import (BROADCAST_BYTES, merge_reduced, reduce_updates,
-                                         reduced_size_bytes)
+from postlytics.operators.upsert import KEPT_COLUMNS, reduce_updates
 from postlytics.schemas import POST_COLUMNS, POST_STORE
-from postlytics.session import ensure_checkpoint_dir
 from postlytics.streaming.commit import BatchLog
 
-PARTS = ["_pm", "_pb"]
-_STORED = T.StructType(POST_STORE.fields + [T.StructField("tag", T.StringType()),
-                                            T.StructField("_pm", T.StringType()),
-                                            T.StructField("_pb", T.IntegerType())])
+COMPACT_EVERY = 50
 
 
-def _summary_partial(rows: DataFrame) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(k).alias("summary_kind"),
-                               F.col(k).cast("string").alias("summary_key"))
-                      for k in ("month", "lang", "sentiment")])
-    return rows.select(*PARTS, F.inline(pairs)).groupBy(*PARTS, "summary_kind", "summary_key") \
-        .agg(F.count(F.lit(1)).alias("post_count"))
+def _summary_keys(rows: DataFrame) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(kind).alias("summary_kind"), F.col(kind).alias("summary_key"))
+                      for kind in ("month", "lang", "sentiment")])
+    return rows.select(F.inline(pairs), "n")
 
 
-def _hourly_partial(rows: DataFrame) -> DataFrame:
+def _hours(rows: DataFrame) -> DataFrame:
     return (rows.filter(F.col("created_at").isNotNull())
-            .groupBy(*PARTS, F.date_trunc("hour", "created_at").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("post_count")))
+            .select(F.date_trunc("hour", "created_at").alias("hour"), "n"))
 
 
-def _hashtag_partial(rows: DataFrame) -> DataFrame:
-    return (rows.select(*PARTS, F.explode(extract_hashtags("text")).alias("hashtag"))
-            .groupBy(*PARTS, "hashtag").agg(F.count(F.lit(1)).alias("count")))
+def _hashtags(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode("tags").alias("hashtag"), "n")
 
 
-def _user_partial(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PARTS, "username").agg(F.count(F.lit(1)).alias("tweet_count"))
+def _users(rows: DataFrame) -> DataFrame:
+    return rows.select("username", "n")
 
 
-# Per view: partial counts per partition, the view's key columns and its count column.
-VIEWS = {
-    "summaries": (_summary_partial, ["summary_kind", "summary_key"], "post_count"),
-    "hourly": (_hourly_partial, ["hour"], "post_count"),
-    "hashtags": (_hashtag_partial, ["hashtag"], "count"),
-    "users": (_user_partial, ["username"], "tweet_count"),
+# Per view: its keys with a signed count ``n``, and the name of its count column.
+VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
+    "summaries": (_summary_keys, "post_count"),
+    "hourly": (_hours, "post_count"),
+    "hashtags": (_hashtags, "count"),
+    "users": (_users, "tweet_count"),
 }
 
 
-def with_partition(df: DataFrame, buckets: int) -> DataFrame:
-    """Add the partition columns: a month key that is never null, and the id bucket."""
-    month_key = F.when(F.col("month").isNull(), F.lit("n")).otherwise(
-        F.concat(F.lit("m"), F.col("month")))
-    return (df.withColumn("_pm", month_key)
-            .withColumn("_pb", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")))
-
-
-# Target rows per (month, bucket) partition (roughly 1 GB of posts).
-ROWS_PER_PARTITION = 2_000_000
-
+def _add_up(counts: DataFrame, value: str) -> DataFrame:
+    """One row per key; keys whose counts cancel out are gone."""
+    keys = [c for c in counts.columns if c != value]
+    return (counts.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+            .filter(F.col(value) != 0))
 
-class PartitionedPosts:
-    """Read and advance the partitioned post table of one store job.
 
-    ``buckets`` fixes the number of id buckets per month; by default it is chosen once, at
-    the first micro-batch, from the initial table's rows per month, and kept in the
-    manifest (a row's bucket must never change).
-    """
+def _overlay(whole: DataFrame, changed: DataFrame) -> DataFrame:
+    """The whole table with the latest changed row of each id in place of its own."""
+    latest = (changed.groupBy("id").agg(F.max_by(F.struct(*POST_COLUMNS), "version").alias("row"))
+              .select("row.*"))
+    return whole.join(latest.select("id"), "id", "left_anti").unionByName(latest)
 
-    def __init__(self, log: BatchLog, buckets: int | None = None):
-        self.log, self.spark, self.buckets = log, log.spark, buckets
 
-    def _choose_buckets(self, initial: DataFrame) -> int:
-        if self.buckets:
-            return self.buckets
-        row = initial.agg(F.count(F.lit(1)), F.approx_count_distinct("month")).first()
-        per_month = (row[0] or 0) / max(1, row[1] or 1)
-        return max(1, -(-int(per_month) // ROWS_PER_PARTITION))
+class StoredPosts:
+    """Read and advance the post table of one store job."""
 
-    def manifest(self) -> DataFrame | None:
-        tag = self.log.latest_tag()
-        return None if tag is None else self.spark.read.parquet(self.log.path("manifest", tag))
+    def __init__(self, log: BatchLog, compact_every: int = COMPACT_EVERY):
+        self.log, self.spark, self.compact_every = log, log.spark, compact_every
 
-    # The manifest has one row per partition (months x buckets, with buckets sized to about
-    # ROWS_PER_PARTITION rows each), so broadcasting it and collecting its holders is
-    # bounded by the table's partition count.
-    @staticmethod
-    def _holders(manifest: DataFrame) -> list[str]:
-        return [r[0] for r in manifest.select("holder").distinct().collect()]
-
-    def rows(self, manifest: DataFrame | None = None, parts: DataFrame | None = None
-             ) -> DataFrame | None:
-        """Current rows with partition columns, optionally only those of ``parts``."""
-        manifest = manifest if manifest is not None else self.manifest()
-        if manifest is None:
-            return None
-        live = manifest if parts is None else manifest.join(F.broadcast(parts), PARTS,
-                                                            "left_semi")
-        paths = [self.log.path("posts", h) for h in self._holders(live)]
-        if not paths:
-            return self.spark.createDataFrame([], _STORED).drop("tag")
-        df = (self.spark.read.schema(_STORED).option("basePath", self.log.path("posts"))
-              .parquet(*paths))
-        keep = F.broadcast(live.select(F.col("holder").alias("tag"), *PARTS))
-        return df.join(keep, ["tag", *PARTS], "left_semi").drop("tag")
+    def _read(self, table: str, tags: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[self.log.path(table, tag) for tag in tags])
 
     def posts(self) -> DataFrame | None:
-        rows = self.rows()
-        return None if rows is None else rows.select(*POST_COLUMNS)
-
-    def whole_view(self, manifest: DataFrame, view: str) -> DataFrame:
-        _, keys, value = VIEWS[view]
-        paths = [self.log.path(f"parts_{view}", h) for h in self._holders(manifest)]
-        parts = self.spark.read.parquet(*paths)
-        keep = F.broadcast(manifest.select(F.col("holder").alias("_holder"), *PARTS))
-        return (parts.join(keep, ["_holder", *PARTS], "left_semi")
-                .groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value)))
-
-    def advance(self, batch_id: int, updates: DataFrame, initial: DataFrame,
+        """The current table, or None before the first commit."""
+        tags = self.log.tags_from_whole()
+        if not tags:
+            return None
+        whole = self._read("posts", tags[:1])
+        return whole if len(tags) == 1 else _overlay(whole, self._read("changed", tags[1:]))
+
+    def view(self, name: str) -> DataFrame | None:
+        """Current counts of a view that the job keeps."""
+        if name == "summaries":
+            return self.log.read_latest(name)
+        tags = self.log.tags_from_whole()
+        return _add_up(self._read(name, tags), VIEWS[name][1]) if tags else None
+
+    def _changed_rows(self, updates: DataFrame, versions: DataFrame, version: int,
+                      now: dt.datetime, with_tags: bool) -> DataFrame:
+        """New rows of the updated ids; ``replaced`` holds what counts need of the row before, or null
+        for a new id."""
+        tags = extract_hashtags("text") if with_tags else F.array().cast("array<string>")
+        before = F.struct(*KEPT_COLUMNS, "sentiment", tags.alias("tags"))
+        stored = (versions.join(updates.select("id"), "id").select("id", "version", before.alias("row"))
+                  .groupBy("id").agg(F.max_by("row", "version").alias("replaced")))
+        known = F.col("replaced").isNotNull()
+        columns = {c: F.when(known, F.col(f"replaced.{c}")).otherwise(F.col(f"first.{c}"))
+                   if c in KEPT_COLUMNS else F.col(f"last.{c}")
+                   for c in POST_COLUMNS if c not in ("id", "processed_at")}
+        columns |= {"id": F.col("id"), "processed_at": F.lit(now).cast("timestamp")}
+        return updates.join(stored, "id", "left").select(
+            *[columns[c].alias(c) for c in POST_COLUMNS],
+            F.lit(version).cast("bigint").alias("version"), "replaced")
+
+    def advance(self, batch_id: int, updates: DataFrame, initial: DataFrame | None,
                 now: dt.datetime, order_col: str = "msg_offset", views: tuple[str, ...] = (),
                 extra: dict[str, DataFrame] | None = None) -> None:
-        """Apply one micro-batch of flat updates, write the touched partitions, their
-        partial counts, the manifest and the whole-table views, then commit."""
+        """Apply one micro-batch of flat updates and commit its rows, counts and ``extra`` tables
+        together. ``initial`` is the table before the first micro-batch; None is an empty one."""
         log, tag = self.log, self.log.begin(batch_id)
-        ensure_checkpoint_dir(self.spark)
-        manifest = self.manifest()
-        reduced = reduce_updates(updates, order_col).checkpoint(eager=True)
-        if manifest is None:
-            self.buckets = self._choose_buckets(initial)
-            current, touched = initial.select(*POST_COLUMNS), None
-        else:
-            self.buckets = manifest.select("_buckets").first()[0]
-            # Partitions of touched ids: stored ids by their stored month, new ids by the
-            # month of their first update. The ids are broadcast only when the reduced
-            # updates measure under the bound; otherwise the lookup is a shuffled join.
-            # Only partitions of the ids' buckets can hold them (at most ``buckets`` values),
-            # and only the id column of those partitions is read.
-            small = reduced_size_bytes(reduced) <= BROADCAST_BYTES
-            ids = reduced.select("id")
-            in_buckets = with_partition(ids.withColumn("month", F.lit(None).cast("string")),
-                                        self.buckets).select("_pb").distinct()
-            candidates = manifest.join(F.broadcast(in_buckets), "_pb", "left_semi")
-            stored = (self.rows(candidates).join(F.broadcast(ids) if small else ids, "id",
-                                                 "left_semi")
-                      .select("id", *PARTS).checkpoint(eager=True))
-            found = stored.select("id")
-            fresh = with_partition(
-                reduced.join(F.broadcast(found) if small else found, "id", "left_anti")
-                .select("id", F.col("first.month").alias("month")), self.buckets)
-            touched = (stored.select(*PARTS).unionByName(fresh.select(*PARTS)).distinct()
-                       .checkpoint(eager=True))
-            current = self.rows(manifest, touched).select(*POST_COLUMNS)
-        merged = with_partition(merge_reduced(current, reduced, now), self.buckets)
-        # Cluster by partition so each rewritten partition is written by one task.
-        merged.repartition(*PARTS).write.partitionBy(*PARTS).parquet(log.path("posts", tag))
-        written = (self.spark.read.schema(_STORED).option("basePath", log.path("posts"))
-                   .parquet(log.path("posts", tag)).drop("tag"))
-        for view in ("summaries", *views):
-            (VIEWS[view][0](written).withColumn("_holder", F.lit(tag))
-             .write.parquet(log.path(f"parts_{view}", tag)))
-        if touched is None:
-            new_manifest = written.select(*PARTS).distinct()
+        tags = log.tags_from_whole()
+        if tags:
+            whole = self._read("posts", tags[:1])
+        elif initial is not None:
+            whole = initial.select(*POST_COLUMNS)
         else:
-            new_manifest = manifest.select(*PARTS).join(touched, PARTS, "left_anti") \
-                .withColumn("_old", F.lit(True)).unionByName(
-                    touched.withColumn("_old", F.lit(False)))
-            new_manifest = (new_manifest.join(manifest, PARTS, "left")
-                            .select(*PARTS, F.when(F.col("_old"), F.col("holder"))
-                                    .otherwise(F.lit(tag)).alias("holder")))
-        if touched is None:
-            new_manifest = new_manifest.withColumn("holder", F.lit(tag))
-        new_manifest = new_manifest.withColumn("_buckets", F.lit(self.buckets))
-        new_manifest = log.write_table(tag, "manifest", new_manifest.coalesce(1))
-        log.write_table(tag, "summaries", self.whole_view(new_manifest, "summaries")
-                        .withColumn("last_updated", F.lit(now).cast("timestamp")))
-        for view in views:
-            log.write_table(tag, view, self.whole_view(new_manifest, view))
-        for name, df in (extra or {}).items():
-            log.write_table(tag, name, df)
-        log.commit(batch_id, tag)
+            whole = self.spark.createDataFrame([], POST_STORE)
+        versions = whole.withColumn("version", F.lit(-1).cast("bigint"))
+        if tags[1:]:
+            versions = versions.unionByName(self._read("changed", tags[1:]).drop("replaced"))
+        # Written before they are joined, so that the planner knows their size.
+        reduced = log.write_table(tag, "updates", reduce_updates(updates, order_col))
+        changed = log.write_table(tag, "changed", self._changed_rows(
+            reduced, versions, batch_id, now, "hashtags" in views))
+
+        compact = not tags or len(tags) > self.compact_every
+        if compact:
+            gathered = changed if not tags[1:] else self._read("changed", [*tags[1:], tag])
+            log.write_table(tag, "posts", _overlay(whole, gathered))
+
+        counted = [*KEPT_COLUMNS, "sentiment", "tags", "n"]
+        rows = (changed.withColumn("tags", extract_hashtags("text")).withColumn("n", F.lit(1))
+                .select(*counted)
+                .unionByName(changed.filter(F.col("replaced").isNotNull())
+                             .select("replaced.*", F.lit(-1).alias("n"))))
+        if not tags:
+            rows = rows.unionByName(whole.withColumn("tags", extract_hashtags("text"))
+                                    .withColumn("n", F.lit(1)).select(*counted))
+        for name in ("summaries", *views):
+            keys, value = VIEWS[name]
+            counts = keys(rows).withColumnRenamed("n", value)
+            if tags and (compact or name == "summaries"):
+                counts = counts.unionByName(self.view(name).select(*counts.columns))
+            counts = _add_up(counts, value)
+            if name == "summaries":
+                counts = counts.withColumn("last_updated", F.lit(now).cast("timestamp"))
+            log.write_table(tag, name, counts)
+        for name, table in (extra or {}).items():
+            log.write_table(tag, name, table)
+        log.commit(batch_id, tag, whole=compact)

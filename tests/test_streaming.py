@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
-import os
 
 from pyspark.sql import functions as F
 
 from postlytics.operators import changes as ch
 from postlytics.operators import messages as msg
 from postlytics.operators.runs import run_log
-from postlytics.operators.posts import count_by_hashtag
+from postlytics.operators.posts import count_by_hashtag, count_by_user, hourly_volume
 from postlytics.operators.summaries import summary_counts
 from postlytics.operators.upsert import upsert_posts
 from postlytics.plans.common import table
-from postlytics.sources.messages import read_message_stream
+from postlytics.sources.messages import (decode_enriched, read_enriched_stream,
+                                         read_message_stream)
 from postlytics.streaming import jobs
 from postlytics.streaming.commit import BatchLog
+from postlytics.streaming.store import StoredPosts
 
 NOW = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
 DRAIN = {"availableNow": True}
@@ -45,33 +48,48 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_store_stream_parity_and_restart(spark, odd_dir, scratch):
+@pytest.mark.parametrize("compact_every,from_empty", [(50, False), (1, False), (2, True)])
+def test_store_stream_parity_and_restart(spark, odd_dir, scratch, compact_every, from_empty):
     messages = table(spark, odd_dir, "post_messages")
     stored = table(spark, odd_dir, "post_store")
-    parts = _split(messages, "msg_offset", os.path.join(scratch, "parts"), 3)
+    initial = None if from_empty else stored
+    parts = _split(messages, "msg_offset", os.path.join(scratch, "parts"), 4)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    for i in (0, 1):
+    for i in (0, 1, 2):
         _land(spark, parts[i], landing, f"f{i}")
     root = os.path.join(scratch, "store")
 
     def run():
         stream = read_message_stream(spark, landing + "/*", messages.schema,
                                      max_files_per_trigger=1)
-        return jobs.store_post_stream(stream, stored, root, NOW, views=("hashtags",),
-                                      buckets=4, trigger=DRAIN)[1]
+        return jobs.store_post_stream(stream, initial, root, NOW,
+                                      views=("hashtags", "hourly", "users"),
+                                      compact_every=compact_every, trigger=DRAIN)[1]
     run()
-    _land(spark, parts[2], landing, "f2")
+    _land(spark, parts[3], landing, "f3")
     store = run()
-    expected = upsert_posts(stored, msg.flatten_messages(msg.accepted_messages(messages), NOW),
-                            NOW)
+    expected = upsert_posts(stored.limit(0) if from_empty else stored,
+                            msg.flatten_messages(msg.accepted_messages(messages), NOW), NOW)
     assert _same(store.posts(), expected)
-    assert spark.read.parquet(root + "/_commits").count() >= 3
-    assert _same(store.log.read_latest("summaries").drop("last_updated"),
-                 summary_counts(expected))
-    assert _same(store.log.read_latest("hashtags"), count_by_hashtag(expected))
-    quarantined = store.log.read_all("quarantine")
-    assert _same(quarantined, msg.quarantine_messages(messages))
+    assert spark.read.parquet(root + "/_commits").count() == 4
+    assert _same(store.view("summaries").drop("last_updated"), summary_counts(expected))
+    assert _same(store.view("hashtags"), count_by_hashtag(expected))
+    assert _same(store.view("users"), count_by_user(expected))
+    assert _same(store.view("hourly"), hourly_volume(expected))
+    assert _same(store.log.read_all("quarantine"), msg.quarantine_messages(messages))
+
+
+def test_small_micro_batch_writes_only_its_own_rows(spark, odd_dir, scratch):
+    messages = table(spark, odd_dir, "post_messages")
+    updates = msg.flatten_messages(msg.accepted_messages(messages), NOW)
+    one_id = updates.orderBy("id").first()["id"]
+    store = StoredPosts(BatchLog(spark, scratch))
+    store.advance(0, updates, table(spark, odd_dir, "post_store"), NOW)
+    store.advance(1, updates.filter(F.col("id") == one_id), None, NOW)
+    tag = store.log.latest_tag()
+    assert [r["id"] for r in spark.read.parquet(store.log.path("changed", tag)).collect()] == [one_id]
+    assert not os.path.exists(store.log.path("posts", tag))
 
 
 def test_redelivery_filter_across_batches(spark, odd_dir, scratch):
@@ -170,11 +188,17 @@ def test_enrich_restart_neither_loses_nor_repeats(spark, odd_dir, scratch):
     _land(spark, parts[2], landing, "f2")
     run()
     log = run()  # nothing new: no micro-batch, nothing repeated
-    assert _same(log.read_all("enriched"), jobs.enrich_messages(messages))
+    published = decode_enriched(spark.read.parquet(log.path("enriched_messages")))
+    assert _same(published, jobs.enrich_messages(messages))
     corrupt = msg.quarantine_messages(messages).filter(F.col("reason") == "corrupt")
     assert _same(log.read_all("quarantine"), corrupt)
-    published = spark.read.parquet(log.path("enriched_messages"))
-    assert published.count() == log.read_all("enriched").count()
+    # A file left by an attempt that stopped before its micro-batch completed stays out of sight.
+    stopped = os.path.join(scratch, "stopped")
+    spark.read.parquet(log.path("enriched_messages")).coalesce(1).write.parquet(stopped)
+    left = next(f for f in os.listdir(stopped) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(stopped, left), log.path("enriched_messages"))
+    again = decode_enriched(spark.read.parquet(log.path("enriched_messages")))
+    assert _same(again, jobs.enrich_messages(messages))
 
 
 @pytest.mark.parametrize("n", [3, 20, 400])
@@ -191,12 +215,11 @@ def test_live_feed_incremental_matches_recompute(spark, sf001_dir, scratch, n):
 
 
 def test_enriched_messages_read_back(spark, odd_dir, scratch):
-    from postlytics.sources.messages import read_enriched_stream
     messages = table(spark, odd_dir, "post_messages")
     _, log = jobs.enrich_post_stream(
         read_message_stream(spark, os.path.join(odd_dir, "{post_messages.parquet}"),
                             messages.schema), os.path.join(scratch, "enrich"), DRAIN)
-    stream = read_enriched_stream(spark, log.path("enriched_messages") + "/*")
+    stream = read_enriched_stream(spark, log.path("enriched_messages"))
     q = (stream.writeStream.format("memory").queryName("enriched_back")
          .option("checkpointLocation", os.path.join(scratch, "ck"))
          .trigger(availableNow=True).start())
