@@ -66,8 +66,8 @@ def accepted_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset"
     return decoded.filter(F.col("reason").isNull()).drop("reason", "corrupt")
 
 
-def flatten_messages(accepted: DataFrame, now: dt.datetime) -> DataFrame:
-    """Flat storage columns with defaults from accepted decoded messages.
+def flatten_messages(accepted: DataFrame, now: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat storage columns with defaults from accepted decoded messages, and the ``keep`` columns.
 
     lang defaults to 'und', counters to 0 and hashtags to an empty array. created_at is the
     parsed text, else ``now`` with ``time_fallback`` true. month is the message's own month
@@ -83,7 +83,7 @@ def flatten_messages(accepted: DataFrame, now: dt.datetime) -> DataFrame:
         "user_id", "username",
         F.coalesce(F.col("lang"), F.lit("und")).alias("lang"),
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in COUNTERS],
-        F.coalesce(F.col("hashtags"), F.array().cast("array<string>")).alias("hashtags"))
+        F.coalesce(F.col("hashtags"), F.array().cast("array<string>")).alias("hashtags"), *keep)
 
 
 def message_outcomes(messages: DataFrame) -> DataFrame:
@@ -109,6 +109,47 @@ def edited_posts(accepted: DataFrame) -> DataFrame:
             .filter(F.col("versions") >= 2))
 
 
+def edit_churn_by_month(messages: DataFrame, posts: DataFrame, now: dt.datetime) -> DataFrame:
+    """Per creation month, the stored posts that accepted messages edited and the number of edits.
+
+    Messages with the same value are one edit. The first message of a post that the table lacks creates
+    it and is none.
+    """
+    hashed = messages.withColumn("version", F.sha2("value", 256))
+    sent = flatten_messages(accepted_messages(hashed, ("msg_offset", "version")), now, ("version",))
+    # Copies collapse first, so a post with very many deliveries costs one row for each version.
+    versions = sent.groupBy("id", "version").agg(
+        F.min(F.struct("msg_offset", "month")).alias("first"))
+    per_post = versions.groupBy("id").agg(F.count("*").alias("versions"), F.min("first").alias("first"))
+    stored = posts.select("id", F.struct("month").alias("stored"))
+    new = F.col("stored").isNull()
+    return (per_post.join(stored, "id", "left")
+            .select(F.when(new, F.col("first.month")).otherwise(F.col("stored.month")).alias("month"),
+                    (F.col("versions") - new.cast("int")).alias("edits"))
+            .filter("edits > 0").groupBy("month")
+            .agg(F.count("*").alias("edited_posts"), F.sum("edits").alias("edits")))
+
+
+def post_history(messages: DataFrame, posts: DataFrame, now: dt.datetime) -> DataFrame:
+    """Every version of every post's text and counters, with the broker times between which it held.
+
+    A stored row is the first version of its post, with no start. An accepted message opens a version
+    when any of these values differs from the version before.
+    """
+    content = ["text", *COUNTERS]
+    sent = flatten_messages(accepted_messages(messages, ("msg_offset", "broker_ts")), now, ("broker_ts",))
+    states = (posts.select("id", F.lit(-1).cast("bigint").alias("msg_offset"),
+                           F.lit(None).cast("timestamp").alias("valid_from"), *content)
+              .unionByName(sent.select("id", "msg_offset", F.col("broker_ts").alias("valid_from"),
+                                       *content)))
+    in_order = Window.partitionBy("id").orderBy("msg_offset")
+    values = F.struct(*content)
+    opened = (states.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
+              .filter("opens"))
+    return opened.select("id", F.row_number().over(in_order).cast("int").alias("version"), "valid_from",
+                         F.lead("valid_from").over(in_order).alias("valid_to"), *content)
+
+
 def late_arrivals_by_month(messages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per creation month: messages, how many arrived more than the threshold after their
     creation time, and the longest delay in whole seconds."""

@@ -10,11 +10,13 @@ which Spark turns into a group limit applied before the shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import extract_hashtags, sentiment_label, sentiment_score
+from postlytics.functions.text import (NEGATIVE_WORDS, POSITIVE_WORDS, extract_hashtags,
+                                       sentiment_label, sentiment_score)
 
 
 def _count(df: DataFrame, *keys: str | Column, name: str = "post_count") -> DataFrame:
@@ -243,3 +245,42 @@ def user_hashtags(posts: DataFrame, k: int = 5) -> DataFrame:
                     "username", "hashtag", name="mentions")
     top = top_per_group(counts, ["username"], [F.desc("mentions"), F.asc("hashtag")], k)
     return top.select("username", F.col("rank").cast("int"), "hashtag", "mentions")
+
+
+def trending_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per calendar month (UTC), the ``k`` tags whose mentions rose most against the month before.
+
+    A tag without mentions in that month rose from 0. The earliest month with posts gives no rows, and
+    neither do posts without a creation time.
+    """
+    dated = posts.filter(F.col("created_at").isNotNull()).select(
+        F.trunc("created_at", "month").alias("month"), "text")
+    counts = _count(hashtag_mentions(dated, "month"), "month", "hashtag", name="mentions")
+    by_tag = Window.partitionBy("hashtag").orderBy("month")  # one row a month
+    follows = F.lag("month").over(by_tag) == F.add_months("month", -1)
+    compared = counts.withColumn("previous_mentions", F.when(
+        follows, F.lag("mentions").over(by_tag)).otherwise(F.lit(0).cast("bigint")))
+    risen = compared.filter((F.col("mentions") > F.col("previous_mentions"))
+                            & (F.col("month") > dated.agg(F.min("month")).scalar()))
+    top = top_per_group(risen, ["month"],
+                        [F.desc(F.col("mentions") - F.col("previous_mentions")), F.asc("hashtag")], k)
+    return top.select(F.date_format("month", "yyyy-MM").alias("month"), F.col("rank").cast("int"),
+                      "hashtag", "mentions", "previous_mentions")
+
+
+def relabel(posts: DataFrame, positive: Sequence[str] = POSITIVE_WORDS,
+            negative: Sequence[str] = NEGATIVE_WORDS) -> DataFrame:
+    """The posts with label and score computed anew from their text."""
+    return (posts.withColumn("sentiment", sentiment_label("text", positive, negative))
+            .withColumn("sentiment_score", sentiment_score("sentiment")))
+
+
+def mislabelled(posts: DataFrame, positive: Sequence[str] = POSITIVE_WORDS,
+                negative: Sequence[str] = NEGATIVE_WORDS) -> DataFrame:
+    """Posts whose stored label or score differs from the computed one, with both labels."""
+    stored = posts.select("id", "text", F.col("sentiment").alias("old_sentiment"),
+                          F.col("sentiment_score").alias("old_score"))
+    fits = (F.col("old_sentiment").eqNullSafe(F.col("sentiment"))
+            & F.col("old_score").eqNullSafe(F.col("sentiment_score")))
+    return (relabel(stored, positive, negative).filter(~fits)
+            .select("id", "old_sentiment", "sentiment", "sentiment_score"))

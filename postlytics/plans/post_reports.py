@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlytics.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS
 from postlytics.operators import language, posts as po, views
-from postlytics.operators.summaries import refresh_summaries
+from postlytics.operators.summaries import refresh_summaries, summary_counts
 from postlytics.session import new_run_dir
 from postlytics.streaming.commit import BatchLog
 from postlytics.plans.common import STORE_NOW, table
@@ -178,6 +180,26 @@ def refresh_summaries_job(spark, base_dir, now=STORE_NOW, out_dir: str | None =
     return log.read_latest("post_summaries")
 
 
+def relabel_posts(spark, base_dir, positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS, now=STORE_NOW,
+                  out_dir: str | None = None):
+    """Write the post table with labels and scores that fit the texts, and the label counts, in one
+    commit; returns the posts that it corrected."""
+    posts = _posts(spark, base_dir)
+    log = BatchLog(spark, out_dir or new_run_dir(spark, "relabelled"))
+    tag = log.begin(0)
+    corrected = log.write_table(tag, "post_store", po.relabel(posts, positive, negative))
+    counts = summary_counts(corrected, ("sentiment",))
+    log.write_table(tag, "sentiment_summary",
+                    counts.withColumn("last_updated", F.lit(now).cast("timestamp")))
+    log.commit(0, tag)
+    return po.mislabelled(posts, positive, negative)
+
+
+def trending_hashtags(spark, base_dir, k: int = 10):
+    """The ``k`` tags of each month whose mentions rose most against the month before."""
+    return po.trending_hashtags(_posts(spark, base_dir), k)
+
+
 def encode_messages(spark, base_dir, out_dir: str | None = None):
     """Every stored post as one JSON message keyed by id, written to a message folder (a
     fresh folder below the checkpoint root unless ``out_dir`` is given) and read back."""
@@ -341,3 +363,20 @@ SELECT * FROM (
         WHERE username IS NOT NULL)
   GROUP BY username, hashtag)
 WHERE rank <= 5"""
+RELABEL_POSTS_SQL = f"""
+SELECT p.id, p.sentiment AS old_sentiment, l.sentiment, l.sentiment_score
+FROM post_store p JOIN ({LABEL_SENTIMENT_SQL}) l ON p.id = l.id
+WHERE p.sentiment IS DISTINCT FROM l.sentiment OR p.sentiment_score IS DISTINCT FROM l.sentiment_score"""
+TRENDING_HASHTAGS_SQL = f"""
+WITH tags AS (SELECT date_trunc('month', created_at) AS month, unnest({TAGS_SQL}) AS hashtag
+              FROM post_store WHERE created_at IS NOT NULL),
+counts AS (SELECT month, hashtag, count(*) AS mentions FROM tags GROUP BY month, hashtag),
+compared AS (SELECT c.*, coalesce(b.mentions, 0) AS previous_mentions FROM counts c
+             LEFT JOIN counts b ON b.hashtag = c.hashtag AND b.month = c.month - INTERVAL 1 MONTH)
+SELECT * FROM (
+  SELECT strftime(month, '%Y-%m') AS month, CAST(row_number() OVER (
+           PARTITION BY month ORDER BY mentions - previous_mentions DESC, hashtag) AS INTEGER) AS rank,
+         hashtag, mentions, previous_mentions
+  FROM compared WHERE mentions > previous_mentions
+    AND month > (SELECT min(date_trunc('month', created_at)) FROM post_store))
+WHERE rank <= 10"""

@@ -6,6 +6,7 @@ Each reads its table as a file stream, runs the streaming job to the end of what
 
 from __future__ import annotations
 
+from postlytics.operators.summaries import dashboard_panels
 from postlytics.plans.common import STORE_NOW, table
 from postlytics.plans.message_reports import (
     DECODED_MESSAGES_SQL, QUARANTINE_MESSAGES_SQL, STREAM_DROP_REDELIVERIES_SQL,
@@ -121,6 +122,19 @@ def live_recent_feed(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):
     return log.read_latest("feed")
 
 
+def live_dashboard(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):
+    """All dashboard panels after the change and metrics streams; each stream commits its panels anew
+    with every micro-batch."""
+    root = root or new_run_dir(spark, "dashboard")
+    base = table(spark, base_dir, "post_store")
+    _, posts = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
+                                            base, f"{root}/posts", n, trigger, with_summaries=True)
+    _, runs = jobs.store_run_metrics_stream(_stream(spark, base_dir, "run_metrics", RUN_METRICS),
+                                            f"{root}/runs", trigger)
+    return dashboard_panels(posts.read_latest("summaries"), jobs.read_run_log(runs),
+                            posts.read_latest("feed"))
+
+
 # Reference SQL (DuckDB dialect): the final state each streaming job reaches. The store
 # job's final table equals the batch upsert of all accepted messages.
 STORE_POST_STREAM_SQL = UPSERT_POSTS_SQL

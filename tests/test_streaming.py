@@ -16,6 +16,7 @@ from postlytics.operators.runs import run_log
 from postlytics.operators.posts import count_by_hashtag, count_by_user, hourly_volume
 from postlytics.operators.summaries import summary_counts
 from postlytics.operators.upsert import upsert_posts
+from postlytics.plans import stream_jobs
 from postlytics.plans.common import table
 from postlytics.sources.messages import (decode_enriched, read_enriched_stream,
                                          read_message_stream)
@@ -227,3 +228,26 @@ def test_enriched_messages_read_back(spark, odd_dir, scratch):
     back = spark.table("enriched_back")
     expected = jobs.enrich_messages(messages).select(*back.columns)
     assert _same(back, expected)
+
+
+def test_dashboard_panels_agree_with_their_tables(spark, odd_dir):
+    panels = stream_jobs.live_dashboard(spark, odd_dir)
+    base, changes = table(spark, odd_dir, "post_store"), table(spark, odd_dir, "post_changes")
+    current = ch.apply_change_summary(base, ch.summarize_changes(changes))
+
+    def panel(name):
+        rows = panels.filter(F.col("panel") == name).collect()
+        return sorted(((r["rank"], r["name"], r["value"]) for r in rows), key=repr)
+    by_language = sorted(((r["lang"], r["count"]) for r in current.groupBy("lang").count().collect()),
+                         key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert panel("language") == sorted(((i, *r) for i, r in enumerate(by_language, 1)), key=repr)
+    by_month = sorted(((r["month"], r["count"]) for r in current.groupBy("month").count().collect()),
+                      key=lambda r: (r[0] is None, r[0] or ""))
+    assert panel("month") == sorted(((i, *r) for i, r in enumerate(by_month, 1)), key=repr)
+    assert {r[0] for r in panel("sentiment")} == {None}
+    assert sum(r[2] for r in panel("sentiment")) == current.count()
+    feed = ch.recent_feed(current, 20).collect()
+    assert panel("posts") == sorted(((r["rank"], r["id"], r["retweet_count"]) for r in feed), key=repr)
+    log = run_log(table(spark, odd_dir, "run_metrics")).collect()
+    assert panel("runs") == sorted(((r["id"], r["batch_id"], r["records_processed"]) for r in log),
+                                   key=repr)

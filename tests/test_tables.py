@@ -141,3 +141,21 @@ def test_feed_from_changes_equals_full_feed(spark, odd_dir, sf001_dir):
     quick = ch.recent_feed_from_changes(base, few, 20)
     full = ch.recent_feed(ch.apply_change_summary(base, few), 20)
     assert quick.exceptAll(full).count() == 0 and full.exceptAll(quick).count() == 0
+
+
+def test_relabelled_table_needs_no_further_correction(spark, odd_dir, scratch):
+    from postlytics.operators.posts import mislabelled
+    from postlytics.plans.post_reports import relabel_posts
+    from postlytics.streaming.commit import BatchLog
+    assert relabel_posts(spark, odd_dir, out_dir=scratch).count() > 0
+    corrected = BatchLog(spark, scratch).read_latest("post_store")
+    assert corrected.count() == spark.read.parquet(f"{odd_dir}/post_store.parquet").count()
+    assert mislabelled(corrected).count() == 0
+
+
+def test_latest_version_of_history_is_the_upserted_content(spark, odd_dir):
+    from postlytics.plans.message_reports import post_history, upsert_posts_job
+    latest = post_history(spark, odd_dir).filter("valid_to IS NULL").drop("version", "valid_from",
+                                                                          "valid_to")
+    stored = upsert_posts_job(spark, odd_dir).select(*latest.columns)
+    assert latest.exceptAll(stored).count() == 0 and stored.exceptAll(latest).count() == 0
