@@ -110,7 +110,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log-probability of every document under a word-count and a maximum-entropy model.
+    """Log-probability of every document under a word-count and a context model.
 
     A tenth of the documents, by the checksum of their id, is held out from training.
     """

@@ -1,22 +1,23 @@
-"""Language-model scores of whole texts: exact word counts and a hashed maximum-entropy model.
+"""Language-model scores of whole texts: exact word counts and an interpolated model of contexts.
 
-Every word has a code of eight bits of its hash: a class and a place in that class. The model gives
+A word's probability is looked up in three contexts: the word before the last (a skip context), the last
+word, and both together. Each context's own share of the word is mixed with the estimate so far, the first
+being the word's smoothed share of all words:
 
-    P(word | context) = P(class | context) * P(place | class, context) * P(word | code)
+    P(word | context) = strength * n(context, word) / n(context) + (1 - strength) * P(word | shorter)
 
-The first two are softmaxes (class-factored, 16 outputs each) over hashed features: the word before, the
-word before that (a skip feature) and both together. The last is the word's smoothed share of its code's
-occurrences, so the model covers any word. It is trained by rounds of gradient steps: each partition
-starts from the shared weights and goes through its texts, and the partitions' weights are averaged.
+A strength belongs to a kind of context and to how often the context was seen (by powers of two). Strengths
+are fitted to the training texts by expectation maximisation. A training token is never evidence for
+itself: its own occurrence is taken off the counts of its contexts.
 
-Word counts cover the whole corpus without a vocabulary in any one place: documents are laid out in blocks,
-each with its own list of words; the lists meet by word, are summed, and return to their blocks.
+Words and contexts are counted over the whole corpus without a vocabulary in any one place, and each has
+counts of its own, however many there are. Documents are laid out in blocks; each block sends its words and
+contexts, by ranges of their hashes, to where they are summed, and the sums return to the blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +25,43 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from postlytics.llm.stored import stored
 from postlytics.llm.words import mix, pieces, split_words
 
 # Words of a block of documents; a longer document forms a block of its own.
 BLOCK_WORDS = 1_500_000
-OUTPUTS, CODES = 16, 256
-CLASS_ROWS, PLACE_ROWS = 1 << 14, 1 << 15
-# Tokens of one gradient step.
-STEP_TOKENS = 1 << 13
+# Tokens whose words and contexts are summed in one place, on average.
+SHARE_TOKENS = 3_000_000
 SMOOTHING = 0.1
+# Kinds of contexts, and classes of how often one was seen: 0, 1, 2-3, 4-7 and so on.
+KINDS, CLASSES = 3, 64
 
-_ONES, _COLUMNS = np.ones(OUTPUTS, np.float32), np.arange(OUTPUTS)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = int(mix(np.array([0xE0D], np.uint64))[0])
 _BEGIN = np.uint64(0xB09)
+# A key of a context with a word holds the context's hash above these bits and the word's within them. The
+# last bit is 0; it is 1 in the key of a word alone.
+_WORD_BITS = 22
+_CONTEXT, _LOW = np.uint64(_WORD_BITS), np.uint64((1 << _WORD_BITS) - 1)
 
 _BLOCK = (T.StructType().add("block", T.LongType()).add("ids", T.ArrayType(T.LongType()))
-          .add("held_out", T.ArrayType(T.BooleanType())).add("sizes", T.BinaryType())
-          .add("tokens", T.BinaryType()).add("words", T.ArrayType(T.LongType()))
-          .add("n_train", T.ArrayType(T.IntegerType())))
+          .add("held_out", T.ArrayType(T.BooleanType())).add("sizes", T.ArrayType(T.LongType()))
+          .add("n_tokens", T.LongType()).add("tokens", T.BinaryType())
+          .add("words", T.ArrayType(T.LongType())))
+_ASKED = (T.StructType().add("share", T.LongType()).add("block", T.LongType()).add("n", T.LongType())
+          .add("n_contexts", T.LongType()).add("steps", T.BinaryType()).add("lengths", T.BinaryType())
+          .add("low", T.BinaryType()).add("seen", T.BinaryType()))
+_SUMMED = (T.StructType().add("block", T.LongType()).add("share", T.LongType()).add("n", T.LongType())
+           .add("n_contexts", T.LongType()).add("n_words", T.LongType())
+           .add("seen", T.BinaryType()).add("of", T.BinaryType()))
+_EVIDENCE = (T.StructType().add("ids", T.ArrayType(T.LongType()))
+             .add("held_out", T.ArrayType(T.BooleanType())).add("sizes", T.ArrayType(T.LongType()))
+             .add("n_words", T.LongType()).add("n_train", T.LongType()).add("count", T.BinaryType())
+             .add("seen", T.BinaryType()).add("of", T.BinaryType()))
+_SCORES = (T.StructType().add("id", T.LongType()).add("held_out", T.BooleanType())
+           .add("n_tokens", T.LongType()).add("n_known", T.LongType()).add("train_tokens", T.LongType())
+           .add("base_score", T.DoubleType()).add("score", T.DoubleType()))
 
 
 def _as_row(values: pa.Array) -> pa.Array:
@@ -53,9 +69,32 @@ def _as_row(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed: all lowest bytes first, without higher bytes that are 0 in all.
+    The first byte says how many bytes a number has."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    found = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + pa.compress(found, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, n: int) -> np.ndarray:
+    """The ``n`` numbers of :func:`_packed`, as unsigned ones."""
+    data = packed.as_buffer()
+    width, values = data[0], np.zeros((n, 8), np.uint8)
+    found = pa.decompress(data[1:], int(width * n), codec="zstd")
+    values[:, :width] = np.frombuffer(found, np.uint8).reshape(width, n).T
+    return values.view("<u8").ravel()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
+
+
 def _laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: their tokens as numbers into the block's list of words, the end of a text
-    being a word of its own, and how often each word occurs in training documents."""
+    being a word of its own."""
     number = TaskContext.get().partitionId() << 32
     waiting: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]] = []
     n_waiting = 0
@@ -64,13 +103,10 @@ def _laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, held_out = (pa.concat_arrays([x[i] for x in waiting]) for i in (0, 1))
         sizes, hashes = (np.concatenate([x[i] for x in waiting]) for i in (2, 3))
         words, tokens = np.unique(hashes, return_inverse=True)
-        learn = np.repeat(~held_out.to_numpy(zero_copy_only=False), sizes)
-        counts = np.bincount(tokens[learn], minlength=len(words))
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), _as_row(ids), _as_row(held_out),
-             pa.array([sizes.astype(np.int32).tobytes()]),
-             pa.array([tokens.astype(np.int32).tobytes()]), _as_row(pa.array(words.view(np.int64))),
-             _as_row(pa.array(counts.astype(np.int32)))], names=_BLOCK.names)
+            [pa.array([number]), _as_row(ids), _as_row(held_out), _as_row(pa.array(sizes)),
+             pa.array([len(tokens)]), pa.array([_packed(tokens)]),
+             _as_row(pa.array(words.view(np.int64)))], names=_BLOCK.names)
 
     for batch in batches:
         for piece in pieces(batch.column(2)):
@@ -88,16 +124,8 @@ def _laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-class Weights(NamedTuple):
-    """Weights of hashed features for the class and for the place in a class, and their biases."""
-    classes: np.ndarray
-    places: np.ndarray
-    class_bias: np.ndarray
-    place_bias: np.ndarray
-
-
-def _features(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class and place of each token, and the rows of its features in both tables of weights."""
+def _keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Keys of each token with its contexts, a row for each kind, the shortest context first."""
     starts = np.cumsum(sizes) - sizes
     before, skipped = np.empty_like(words), np.empty_like(words)
     before[1:], skipped[2:] = words[:-1], words[:-2]
@@ -105,183 +133,199 @@ def _features(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     skipped[starts] = _BEGIN
     skipped[starts[sizes > 1] + 1] = _BEGIN
     before, skipped = mix(before + _STEP), mix(skipped + np.uint64(7))
-    code = (words & np.uint64(CODES - 1)).astype(np.int64)
-    classes, places = code // OUTPUTS, code % OUTPUTS
-    both = (before ^ skipped * _STEP) >> np.uint64(40)
-    for_class = np.stack((before, skipped, both)) & np.uint64(CLASS_ROWS - 1)
-    with_class = classes.astype(np.uint64) * np.uint64(0x61C88647)
-    for_place = np.stack((before + with_class, skipped + with_class)) & np.uint64(PLACE_ROWS - 1)
-    return classes, places, for_class.astype(np.int64), for_place.astype(np.int64)
-
-
-def _chances(bias: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Softmax of each token's summed weights. Biases are log-probabilities and weights stay small, so
-    the exponentials need no shift."""
-    scores = table.take(rows[0], axis=0)
-    for more in rows[1:]:
-        scores += table.take(more, axis=0)
-    scores += bias
-    np.exp(scores, out=scores)
-    scores /= (scores @ _ONES)[:, None]
-    return scores
-
-
-def _descend(table: np.ndarray, rows: np.ndarray, target: np.ndarray, chances: np.ndarray,
-             rate: float, damping: float) -> None:
-    """One gradient step: each feature moves by its mean error, less so the rarer it is."""
-    errors = np.negative(chances, out=chances).astype(np.float64)
-    errors[np.arange(len(target)), target] += 1
-    errors = errors.ravel()
-    number = np.empty(len(table), np.int64)
-    for row in rows:
-        counts = np.bincount(row, minlength=len(table))
-        met = np.flatnonzero(counts)
-        number[met] = np.arange(0, len(met) * OUTPUTS, OUTPUTS)
-        sums = np.bincount((number[row][:, None] + _COLUMNS).ravel(), errors, len(met) * OUTPUTS)
-        table[met] += (sums.reshape(-1, OUTPUTS) * (rate / (counts[met] + damping))[:, None]
-                       ).astype(np.float32)
-
-
-def _words_of(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hash of each token of a block, and the number of tokens of each text."""
-    tokens = np.frombuffer(row["tokens"].as_buffer(), np.int32)
-    words = row["words"].values.to_numpy().view(np.uint64)
-    return words[tokens], np.frombuffer(row["sizes"].as_buffer(), np.int32).astype(np.int64)
-
-
-def _trained(blocks: DataFrame, weights: Weights, turn: int, rounds: int, rate: float,
-             damping: float) -> Weights:
-    """One round: every ``rounds``-th training text of each block, from number ``turn`` on."""
-    context = blocks.sparkSession.sparkContext
-    shared = context.broadcast(tuple(weights))
-    # Weights travel in parts of this many values, so that summing them is spread out.
-    part = 1 << 14
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, seen = Weights(*(x.copy() for x in shared.value)), 0
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                words, sizes = _words_of(row)
-                use = ~row["held_out"].values.to_numpy(zero_copy_only=False)
-                use &= np.arange(len(sizes)) % rounds == turn
-                words, sizes = words[np.repeat(use, sizes)], sizes[use]
-                if not len(sizes):
-                    continue
-                classes, places, for_class, for_place = _features(words, sizes)
-                for at in range(0, len(words), STEP_TOKENS):
-                    at = slice(at, at + STEP_TOKENS)
-                    chances = _chances(now.class_bias, now.classes, for_class[:, at])
-                    _descend(now.classes, for_class[:, at], classes[at], chances, rate, damping)
-                    chances = _chances(now.place_bias[classes[at]], now.places, for_place[:, at])
-                    _descend(now.places, for_place[:, at], places[at], chances, rate, damping)
-                seen += len(words)
-        if seen:
-            change = np.concatenate([(now.classes - shared.value[0]).ravel(),
-                                     (now.places - shared.value[1]).ravel()]) * np.float32(seen)
-            for at in range(0, len(change), part):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([at]), pa.array([change[at:at + part].tobytes()]), pa.array([seen])],
-                    names=["at", "change", "seen"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        seen: dict[int, int] = {}
-        for batch in batches:
-            for at, change, n in zip(*batch.columns):
-                at = at.as_py()
-                sums[at] = sums.get(at, 0) + np.frombuffer(change.as_buffer(), np.float32)
-                seen[at] = seen.get(at, 0) + n.as_py()
-        for at, change in sums.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([at]), pa.array([change.astype(np.float32).tobytes()]), pa.array([seen[at]])],
-                names=["at", "change", "seen"])
-
-    schema = "at long, change binary, seen long"
-    total = (blocks.select("held_out", "sizes", "tokens", "words").mapInArrow(learn, schema)
-             .repartition("at").mapInArrow(add_up, schema).toArrow())
-    change = np.zeros((CLASS_ROWS + PLACE_ROWS) * OUTPUTS, np.float32)
-    for at, values, seen in zip(*(total[name] for name in ("at", "change", "seen"))):
-        values = np.frombuffer(values.as_buffer(), np.float32)
-        change[at.as_py():at.as_py() + len(values)] = values / seen.as_py()
-    change = change.reshape(-1, OUTPUTS)
-    return weights._replace(classes=weights.classes + change[:CLASS_ROWS],
-                            places=weights.places + change[CLASS_ROWS:])
+    contexts = np.stack((skipped, before, mix(before ^ skipped * _STEP)))
+    return contexts & ~_LOW | words & (_LOW - np.uint64(1))
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and its length."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    return first, np.diff(np.append(first, len(ordered)))
+
+
+class _Block:
+    """The tokens of a block, and the keys of its words and contexts in ascending order."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.tokens = _unpacked(row["tokens"], row["n_tokens"].as_py()).astype(np.int64)
+        self.sizes = row["sizes"].values.to_numpy()
+        held_out = row["held_out"].values.to_numpy(zero_copy_only=False)
+        self.learn = np.repeat(~held_out, self.sizes)
+        words = row["words"].values.to_numpy().view(np.uint64)
+        self.n_words = len(words)
+        keys = np.concatenate((words | np.uint64(1), _keys(words[self.tokens], self.sizes).ravel()))
+        self.order = np.argsort(keys)
+        keys = keys[self.order]
+        self.first, self.lengths = _runs(keys)
+        self.keys = keys[self.first]
+
+    def seen(self) -> np.ndarray:
+        """How often each key occurs in training texts of the block."""
+        n = np.concatenate((np.bincount(self.tokens[self.learn], minlength=self.n_words),
+                            np.tile(self.learn, KINDS)))
+        return np.add.reduceat(n[self.order], self.first)
+
+    def spread(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bring a value for each key to the tokens: those of words, and those of contexts by kind."""
+        back = np.empty(len(self.order), np.int64)
+        back[self.order] = np.repeat(values.astype(np.int64), self.lengths)
+        return back[:self.n_words][self.tokens], back[self.n_words:].reshape(KINDS, -1)
+
+
+def _summed(part: pa.Table) -> pa.Table:
+    """Sum one range of keys over all blocks; each block gets the sums of the keys it sent."""
+    sizes = part["n"].to_numpy()
+    n_contexts = part["n_contexts"].to_numpy()
+    lengths_of = np.concatenate([_unpacked(x, n) for x, n in zip(part["lengths"], n_contexts)])
+    lengths_of = lengths_of.astype(np.int64)
+    keys = np.repeat(np.concatenate([np.cumsum(_unpacked(x, n), dtype=np.uint64)
+                                     for x, n in zip(part["steps"], n_contexts)]), lengths_of) << _CONTEXT
+    keys |= np.concatenate([_unpacked(x, n) for x, n in zip(part["low"], sizes)])
+    seen = np.concatenate([_unpacked(x, n) for x, n in zip(part["seen"], sizes)]).astype(np.int64)
+    # Blocks come in ascending order, which a stable sort merges.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first, lengths = _runs(keys)
+    keys, total = keys[first], np.add.reduceat(seen[order], first)
+    alone = (keys & np.uint64(1)).astype(bool)
+    of_first, of_lengths = _runs(keys >> _CONTEXT)
+    of = np.repeat(np.add.reduceat(np.where(alone, 0, total), of_first), of_lengths)
+    back = np.empty((2, len(order)), np.int64)
+    back[0, order], back[1, order] = np.repeat(total, lengths), np.repeat(of, lengths)
+    # The sum of a context itself returns once, with the first of its words.
+    results = (back[0], sizes), (back[1][np.cumsum(lengths_of) - lengths_of], n_contexts)
+    n_words = np.zeros(len(sizes), np.int64)
+    n_words[0] = np.count_nonzero(alone & (total > 0))
+    return pa.table([part["block"], part["share"], part["n"], part["n_contexts"], pa.array(n_words),
+                     *(pa.array([_packed(x[end - n:end]) for end, n in zip(np.cumsum(each), each)],
+                                pa.binary()) for x, each in results)], names=_SUMMED.names)
+
+
+def _evidence(row: pa.Table, sums: pa.Table) -> pa.Table:
+    """Counts of each token of a block: of its word, with each context, and of each context."""
+    row = {name: row[name][0] for name in row.column_names}
+    block, sums = _Block(row), sums.sort_by("share")
+    seen, of = (np.concatenate([_unpacked(x, n) for x, n in zip(sums[name], sums[size].to_pylist())])
+                for name, size in (("seen", "n"), ("of", "n_contexts")))
+    count, seen = block.spread(seen)
+    _, of = block.spread(np.repeat(of, _runs(block.keys >> _CONTEXT)[1]))
+    seen, of = seen - block.learn, of - block.learn
+    # Where a context never had the word, only the class of its own count matters.
+    of = np.where(seen > 0, of, np.ldexp(0.5, np.frexp(of)[1]).astype(np.int64))
+    return pa.table([
+        _as_row(row["ids"].values), _as_row(row["held_out"].values), _as_row(row["sizes"].values),
+        pa.array([sum(sums["n_words"].to_pylist())]), pa.array([int(block.learn.sum())]),
+        pa.array([_packed(count)]), pa.array([_packed(seen.ravel())]),
+        pa.array([_packed(of.ravel())])], names=_EVIDENCE.names)
+
+
+def _shares(row: dict[str, pa.Scalar], n_train: int, n_words: int
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each token: how often its word was seen, the word's smoothed share of all words, and for each
+    kind of context the word's share in it and the class of how often it was seen."""
+    n = int(np.sum(row["sizes"].values.to_numpy()))
+    count = _unpacked(row["count"], n).astype(np.int64)
+    seen, of = (_unpacked(row[name], KINDS * n).reshape(KINDS, n).astype(float) for name in ("seen", "of"))
+    return (count, (count + SMOOTHING) / (n_train + SMOOTHING * (n_words + 1)),
+            seen / np.maximum(of, 1), np.frexp(of)[1])
+
+
+def _fitted(evidence: DataFrame, n_train: int, n_words: int, rounds: int) -> np.ndarray:
+    """Strength of each kind of context by the class of how often it was seen."""
+    strengths = np.full((KINDS, CLASSES), 0.5)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, KINDS, CLASSES))
+        for row in _rows(batches):
+            _, chance, shares, classes = _shares(row, n_train, n_words)
+            learn = np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False),
+                              row["sizes"].values.to_numpy())
+            parts = []
+            for kind in range(KINDS):
+                strength = strengths[kind][classes[kind]]
+                own = strength * shares[kind]
+                chance = own + (1 - strength) * chance
+                parts.append(own / chance)
+            # What a longer context explains is no evidence for or against a shorter one.
+            left = learn.astype(float)
+            for kind in reversed(range(KINDS)):
+                sums[0, kind] += np.bincount(classes[kind], left * parts[kind], CLASSES)
+                sums[1, kind] += np.bincount(classes[kind], left, CLASSES)
+                left *= 1 - parts[kind]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(KINDS * CLASSES)), pa.array(sums[0].ravel()), pa.array(sums[1].ravel())],
+            names=["place", "explained", "met"])
+
+    columns = evidence.select("held_out", "sizes", "count", "seen", "of")
+    for _ in range(rounds):
+        total = (columns.mapInArrow(expect, "place long, explained double, met double").groupBy("place")
+                 .agg(F.sum("explained").alias("explained"), F.sum("met").alias("met")).toArrow())
+        explained, met = np.zeros(KINDS * CLASSES), np.zeros(KINDS * CLASSES)
+        explained[total["place"].to_numpy()] = total["explained"].to_numpy()
+        met[total["place"].to_numpy()] = total["met"].to_numpy()
+        strengths = (explained / np.maximum(met, 1e-9)).reshape(KINDS, CLASSES)
+    # A context never seen says nothing.
+    strengths[:, 0] = 0
+    return strengths
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id",
-                rounds: int = 3, rate: float = 1.5, damping: float = 20.0) -> DataFrame:
+                rounds: int = 3) -> DataFrame:
     """Score all texts with a model learned from those that are not ``held_out``.
 
     A token is a word (A-Z read as a-z) or the end of a text; null counts as empty. Returns ``id`` (a long),
     ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10 probability from the smoothed counts of single words) and ``score`` (log10
-    probability from the model). Each training text is used in one of the ``rounds``. Repeated rows count
-    as often as they occur. Without training texts, both scores are those of words never seen.
+    probability from the model, whose strengths are fitted in ``rounds`` passes). Repeated rows count as
+    often as they occur. Without training texts, both scores are those of words never seen.
     """
     blocks = stored(docs.select(F.col(id).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text))
                     .mapInArrow(_laid_out, _BLOCK), "blocks")
-    # A word has at most one row for each block, so no word's rows outweigh the others'.
-    same_word = Window.partitionBy("word")
-    counts = stored(
-        blocks.select("block", F.posexplode(F.arrays_zip("words", "n_train")).alias("place", "x"))
-        .select("block", "place", F.col("x.words").alias("word"), F.col("x.n_train").alias("n"))
-        .select("block", "place", F.col("word").bitwiseAND(CODES - 1).cast("short").alias("code"), "n",
-                F.sum("n").over(same_word).alias("count"),
-                (F.min("block").over(same_word) == F.col("block")).alias("first")), "counts")
-    by_code = counts.groupBy("code").agg(
-        F.sum("n").alias("n"), F.count_if(F.col("first") & (F.col("count") > 0)).alias("words")).toArrow()
-    n_of, words_of = np.zeros(CODES), np.zeros(CODES)
-    n_of[by_code["code"].to_numpy()] = by_code["n"].to_numpy()
-    words_of[by_code["code"].to_numpy()] = by_code["words"].to_numpy()
-    shares = (n_of + SMOOTHING * (words_of + 1)).reshape(-1, OUTPUTS)
-    of_class = shares.sum(1, keepdims=True)
-    weights = Weights(
-        np.zeros((CLASS_ROWS, OUTPUTS), np.float32), np.zeros((PLACE_ROWS, OUTPUTS), np.float32),
-        np.log(of_class / of_class.sum()).ravel().astype(np.float32),
-        np.log(shares / of_class).astype(np.float32))
-    for turn in range(rounds):
-        weights = _trained(blocks, weights, turn, rounds, rate, damping)
-    return _scored(blocks, counts, weights, n_of, words_of).withColumnRenamed("id", id)
-
-
-_SCORES = (T.StructType().add("id", T.LongType()).add("held_out", T.BooleanType())
-           .add("n_tokens", T.LongType()).add("n_known", T.LongType()).add("train_tokens", T.LongType())
-           .add("base_score", T.DoubleType()).add("score", T.DoubleType()))
-
-
-def _scored(blocks: DataFrame, counts: DataFrame, weights: Weights, n_of: np.ndarray,
-            words_of: np.ndarray) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(tuple(weights))
-    train_tokens = int(n_of.sum())
-    norm = np.log10(train_tokens + SMOOTHING * (words_of.sum() + 1))
-    code_norms = np.log10(n_of + SMOOTHING * (words_of + 1))
-
-    def score(block: pa.Table, words: pa.Table) -> pa.Table:
-        model = Weights(*shared.value)
-        row = {name: block[name][0] for name in block.column_names}
-        count = np.zeros(len(words))
-        count[words["place"].to_numpy()] = words["count"].to_numpy()
-        tokens = np.frombuffer(row["tokens"].as_buffer(), np.int32)
-        hashes, sizes = _words_of(row)
-        own = np.log10(count + SMOOTHING)[tokens]
-        context = np.empty(len(tokens))
-        classes, places, for_class, for_place = _features(hashes, sizes)
-        for start in range(0, len(tokens), STEP_TOKENS):
-            at = slice(start, start + STEP_TOKENS)
-            rows = np.arange(len(classes[at]))
-            by_class = _chances(model.class_bias, model.classes, for_class[:, at])
-            by_place = _chances(model.place_bias[classes[at]], model.places, for_place[:, at])
-            context[at] = by_class[rows, classes[at]] * by_place[rows, places[at]]
-        score = np.log10(np.maximum(context, 1e-30)) + own - code_norms[classes * OUTPUTS + places]
-        starts = np.cumsum(sizes) - sizes
-        return pa.table([
-            row["ids"].values, row["held_out"].values, pa.array(sizes),
-            pa.array(np.add.reduceat((count > 0)[tokens], starts, dtype=np.int64)),
-            pa.array(np.full(len(sizes), train_tokens)),
-            pa.array(np.add.reduceat(own - norm, starts)), pa.array(np.add.reduceat(score, starts))],
-            names=_SCORES.names)
-
-    return (blocks.select("block", "ids", "held_out", "sizes", "tokens", "words").groupBy("block")
-            .cogroup(counts.select("block", "place", "count").groupBy("block"))
-            .applyInArrow(score, _SCORES))
+    n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    shares = n_tokens // SHARE_TOKENS + 1
+    # Borders of the shares never part the words of one context.
+    n_contexts = 1 << 64 - _WORD_BITS
+    borders = np.array([(i * n_contexts // shares) << _WORD_BITS for i in range(shares)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _Block(row)
+            seen = block.seen()
+            cuts = np.append(np.searchsorted(block.keys, borders), len(block.keys))
+            for share in np.flatnonzero(np.diff(cuts)).tolist():
+                at = slice(cuts[share], cuts[share + 1])
+                keys = block.keys[at]
+                contexts = keys >> _CONTEXT
+                first, lengths = _runs(contexts)
+                steps = np.diff(contexts[first], prepend=np.uint64(0))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x]) for x in (
+                        share, row["block"].as_py(), len(keys), len(first), _packed(steps),
+                        _packed(lengths), _packed(keys & _LOW), _packed(seen[at]))], names=_ASKED.names)
+
+    sums = blocks.mapInArrow(ask, _ASKED).groupBy("share").applyInArrow(_summed, _SUMMED)
+    evidence = stored(blocks.groupBy("block").cogroup(sums.groupBy("block"))
+                      .applyInArrow(_evidence, _EVIDENCE), "evidence")
+    n_train, n_words = evidence.agg(F.coalesce(F.sum("n_train"), F.lit(0)),
+                                    F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    strengths = _fitted(evidence, n_train, n_words, rounds)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            count, base, shares, classes = _shares(row, n_train, n_words)
+            chance = base
+            for kind in range(KINDS):
+                strength = strengths[kind][classes[kind]]
+                chance = strength * shares[kind] + (1 - strength) * chance
+            sizes = row["sizes"].values.to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            yield pa.RecordBatch.from_arrays([
+                row["ids"].values, row["held_out"].values, pa.array(sizes),
+                pa.array(np.add.reduceat(count > 0, starts, dtype=np.int64)),
+                pa.array(np.full(len(sizes), n_train)),
+                pa.array(np.add.reduceat(np.log10(base), starts)),
+                pa.array(np.add.reduceat(np.log10(chance), starts))], names=_SCORES.names)
+
+    return evidence.mapInArrow(score, _SCORES).withColumnRenamed("id", id)

@@ -105,3 +105,16 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, sf001_dir):
     scores = jobs.scored_documents(spark, sf001_dir).filter("held_out").agg(
         F.sum("score"), F.sum("base_score")).first()
     assert scores[0] > scores[1]
+
+
+def test_language_model_tells_many_contexts_apart(spark):
+    # Made-up texts: 40,000 words, each always followed by the same one.
+    follows = np.random.default_rng(3).permutation(40_000)
+    texts = [" ".join(f"a{i} b{follows[i]}" for i in range(start, start + 100))
+             for start in range(0, 40_000, 100)]
+    pairs = [(1000 + i, f"a{i} b{follows[i]}") for i in range(0, 40_000, 400)]
+    docs = spark.createDataFrame([*enumerate(texts * 2), *pairs], "doc_id long, text string")
+    gain = (language_model.score_texts(docs, F.col("doc_id") >= 1000).filter("held_out")
+            .agg(F.avg(F.col("score") - F.col("base_score"))).first()[0])
+    # The second word of a pair has one in 80,000 by its count, and nearly 1 behind the first.
+    assert gain > 4
