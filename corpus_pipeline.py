@@ -25,8 +25,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the declared ones teach, such as those without letters."""
-    found = languages.predict(languages.train(docs), F.col("text"))
+    """Drop documents in no language that the declared ones teach, such as those without letters.
+
+    Where no document declares a language, all with letters are kept.
+    """
+    model = languages.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = languages.predict(model, F.col("text"))
     return (docs.withColumn("_found", found)
             .filter((F.col("_found.lang_pred") != languages.UNDETERMINED)
                     & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found"))

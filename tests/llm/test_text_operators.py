@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postlytics.llm import (decontamination, languages, licenses, near_duplicates, token_counts)
 
 SCHEMA = "doc_id long, text string, copy string"
@@ -141,3 +142,10 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in found)
     nothing = languages.train(docs.limit(0))
     assert docs.select(languages.predict(nothing, F.col("text"))["lang_pred"]).distinct().collect() == [("und",)]
+
+
+def test_texts_stay_where_no_language_is_declared(spark):
+    docs = spark.createDataFrame([(1, "Schöne Grüße", None), (2, "12 !?", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [r.doc_id for r in kept.collect()] == [1] and kept.columns == docs.columns
