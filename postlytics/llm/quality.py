@@ -102,9 +102,11 @@ class QualityModel(NamedTuple):
 
 
 def _fit(rows: DataFrame, features: str, label: str) -> Linear:
-    learner = LogisticRegression(featuresCol="_vector", labelCol="_label", regParam=0.001, maxIter=30)
+    learner = LogisticRegression(featuresCol="_vector", labelCol="_label", weightCol="weight",
+                                 regParam=0.001, maxIter=30)
     model = learner.fit(rows.filter(F.col(label).isNotNull()).select(
-        array_to_vector(features).alias("_vector"), F.col(label).cast("double").alias("_label")))
+        array_to_vector(features).alias("_vector"), F.col(label).cast("double").alias("_label"),
+        "weight"))
     return Linear([float(x) for x in model.coefficients], float(model.intercept))
 
 
@@ -112,20 +114,38 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
           rounds: int = 3, sure: float = 0.97, max_rows: int = 40_000) -> QualityModel | None:
     """Learn from ``labels`` (``id``, ``quality`` 0 or 1) and from documents without a label.
 
-    Learns from about ``max_rows`` documents, labelled and not, taken by a hash of the id, or from all
-    if there are fewer. Contradictory labels of an id count as 0. Returns None if the sample lacks good
-    or bad documents.
+    Learns from about ``max_rows`` good, as many bad and as many unlabelled documents, each taken by a
+    hash of the id, or from all if there are fewer; weights restore the shares of good and bad ones.
+    Contradictory labels of an id count as 0. Returns None if good or bad documents are lacking.
     """
     known = (labels.filter(F.col("quality").isin(0, 1)).groupBy(F.col(id).alias("_id"))
              .agg(F.min("quality").alias("label")))
-    share = max_rows / max(docs.select(id).count(), 1)
-    place = F.xxhash64(F.col(id), F.lit("sample")) / F.lit(2.0 ** 64) + 0.5
-    sample = (docs.filter(place <= share).select(
-        F.col(id).alias("_id"), text_view(F.col(text)).alias("text_view"),
-        metadata_view(F.col("source"), F.col("lang"), F.col("n_chars")).alias("metadata_view")))
+    counts = {r["label"]: r["n"] for r in docs.select(F.col(id).alias("_id")).join(known, "_id", "left")
+              .groupBy("label").agg(F.count("*").alias("n")).collect()}
+    n_pool, good, bad = (counts.get(label, 0) for label in (None, 1, 0))
+    if not good or not bad:
+        return None
+
+    def place(of: str) -> Column:
+        return F.xxhash64(F.col(of), F.lit("sample")) / F.lit(2.0 ** 64) + 0.5
+
+    def views(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select(
+            F.col(id).alias("_id"), text_view(F.col(text)).alias("text_view"),
+            metadata_view(F.col("source"), F.col("lang"), F.col("n_chars")).alias("metadata_view"), *more)
+
+    taken = min(good, max_rows) + min(bad, max_rows)
+    is_good = F.col("label") == 1
+    chosen = known.filter(place("_id") <= F.when(is_good, max_rows / good).otherwise(max_rows / bad))
+    chosen = chosen.select(F.col("_id").alias("_known"), "label", F.when(
+        is_good, good / min(good, max_rows)).otherwise(bad / min(bad, max_rows)).alias("weight")
+        * F.lit(taken / (good + bad))).toDF("_known", "label", "weight")
+    labelled = views(docs.join(chosen, F.col(id) == F.col("_known")), "label", "weight")
+    pool = (views(docs.filter(place(id) <= max_rows / max(n_pool, 1))).join(known, "_id", "left_anti")
+            .withColumns({"label": F.lit(None).cast(known.schema["label"].dataType), "weight": F.lit(1.0)}))
     # A third of the labelled documents is kept for calibration.
     apart = F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(3)) == 0
-    rows = stored(sample.join(known, "_id", "left")
+    rows = stored(labelled.unionByName(pool)
                   .withColumn("apart", apart & F.col("label").isNotNull()), "quality_sample")
     kinds = {(r["apart"], r["label"]) for r in
              rows.select("apart", "label").dropna().distinct().collect()}

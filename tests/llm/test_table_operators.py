@@ -118,3 +118,11 @@ def test_language_model_tells_many_contexts_apart(spark):
             .agg(F.avg(F.col("score") - F.col("base_score"))).first()[0])
     # The second word of a pair has one in 80,000 by its count, and nearly 1 behind the first.
     assert gain > 4
+
+
+def test_quality_learns_from_few_labels_among_many_documents(spark, sf001_dir):
+    docs = spark.read.parquet(f"{sf001_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001_dir}/labels.parquet")
+    few = labels.filter("quality = 0").orderBy("doc_id").limit(15).union(
+        labels.filter("quality = 1").orderBy("doc_id").limit(15))
+    assert quality.train(docs, few, max_rows=40) is not None
