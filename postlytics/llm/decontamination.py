@@ -41,7 +41,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 class Items(NamedTuple):
     """Benchmark items as word hashes (zeros behind the last word), and the runs they are found by."""
-    ids: np.ndarray
+    ids: pa.Array
     words: np.ndarray
     sizes: np.ndarray
     edits: np.ndarray
@@ -49,12 +49,12 @@ class Items(NamedTuple):
     samples: np.ndarray
 
 
-def prepare(ids: np.ndarray, texts: pa.Array, max_edits: float, min_words: int) -> Items:
+def prepare(ids: pa.Array, texts: pa.Array, max_edits: float, min_words: int) -> Items:
     """Lay out the items of one pass, without those of fewer than ``min_words`` words."""
     rows = []
     for piece in pieces(texts):
         words = split_words(piece)
-        rows += [(ids[piece.first + i], words.hash[a:b])
+        rows += [(piece.first + i, words.hash[a:b])
                  for i, (a, b) in enumerate(zip(words.of[:-1], words.of[1:])) if b - a >= min_words]
     sizes = np.array([len(x) for _, x in rows], np.int64)
     table = np.zeros((len(rows), sizes.max(initial=1)), np.uint64)
@@ -71,7 +71,7 @@ def prepare(ids: np.ndarray, texts: pa.Array, max_edits: float, min_words: int)
         item = np.searchsorted(flat.of, at, "right") - 1
         order = np.argsort(runs, kind="stable")
         seeds[length] = runs[order], mine[item][order], (at - flat.of[item])[order]
-    return Items(np.array([i for i, _ in rows], np.int64), table, sizes, edits, seeds,
+    return Items(ids.take(pa.array([i for i, _ in rows], pa.int64())), table, sizes, edits, seeds,
                  embed(table, sizes))
 
 
@@ -157,8 +157,8 @@ def _cut(words: Words, text: np.ndarray, first: np.ndarray, width: int) -> np.nd
 
 
 def find_items(words: Words, items: Items) -> np.ndarray:
-    """Columns text, item, first word, number of words and edits of all items found in a piece; of
-    places of an item that overlap, the one with the fewest edits."""
+    """Columns text, number of the item, first word, number of words and edits of all items found in a
+    piece; of places of an item that overlap, the one with the fewest edits."""
     found = []
     if not len(items.ids) or not len(words.hash):
         return np.empty((5, 0), np.int64)
@@ -192,7 +192,7 @@ def find_items(words: Words, items: Items) -> np.ndarray:
         mine = [j for j in kept[::-1][:64] if text[j] == text[i] and item[j] == item[i]]
         if not any(first[j] < first[i] + size[i] and first[i] < first[j] + size[j] for j in mine):
             kept.append(i)
-    return np.stack((text, items.ids[item], first, size, edits))[:, kept]
+    return np.stack((text, item, first, size, edits))[:, kept]
 
 
 _FOUND = (T.StructType().add("item_id", T.LongType()).add("first_word", T.LongType())
@@ -201,12 +201,13 @@ _FOUND = (T.StructType().add("item_id", T.LongType()).add("first_word", T.LongTy
 
 def _passes(benchmark: DataFrame, max_edits: float, min_words: int) -> Iterator[Items]:
     """Items of the benchmark in parts of about ``PASS_BYTES``."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
+    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+             .dropna(subset=["text"]).distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // PASS_BYTES + 1
     for number in range(passes):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).toArrow()
-        yield prepare(part["item_id"].to_numpy(), part["text"].combine_chunks(), max_edits, min_words)
+        yield prepare(part["item_id"].combine_chunks(), part["text"].combine_chunks(), max_edits, min_words)
 
 
 def _places(text: Column, items: Items, spark: SparkSession) -> Column:
@@ -224,7 +225,8 @@ def _places(text: Column, items: Items, spark: SparkSession) -> Column:
         ends = np.append(0, np.cumsum(np.concatenate(counts or [np.empty(0, np.int64)])))
         return pa.ListArray.from_arrays(
             pa.array(ends.astype(np.int32)),
-            pa.StructArray.from_arrays([pa.array(x) for x in flat], names=_FOUND.names))
+            pa.StructArray.from_arrays([items.ids.take(pa.array(flat[0])), *map(pa.array, flat[1:])],
+                                       names=_FOUND.names))
 
     return searched(text)
 
@@ -235,8 +237,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", id
 
     Returns ``id``, ``item_id``, ``first_word`` (from 0), ``n_words`` and ``edits``, a row for each
     place; documents without any are left out. Items of fewer than ``min_words`` words say nothing about
-    a document and are not searched for, nor are null ones; null and empty documents hold none. Repeated
-    rows are searched each. A benchmark of more than ``PASS_BYTES`` takes several passes.
+    a document and are not searched for, nor are null texts; an item without an id is. Null and empty
+    documents hold none. Repeated rows are searched each. A benchmark of more than ``PASS_BYTES`` takes several passes.
     """
     found = [docs.select(id, F.explode(_places(F.col(text), items, docs.sparkSession)).alias("_found"))
              .select(id, "_found.*") for items in _passes(benchmark, max_edits, min_words)]

@@ -149,3 +149,12 @@ def test_texts_stay_where_no_language_is_declared(spark):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert [r.doc_id for r in kept.collect()] == [1] and kept.columns == docs.columns
+
+
+def test_benchmark_items_without_an_id_are_found(spark):
+    item = " ".join(sentences(4, 20))
+    docs = spark.createDataFrame([(1, item, ""), (2, "something else", "")], SCHEMA)
+    benchmark = spark.createDataFrame([(None, item), (7, None)], "item_id long, text string")
+    found = decontamination.find_benchmark(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.n_words) for r in found] == [(1, None, 20)]
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()] == [2]
