@@ -83,22 +83,19 @@ def mixed_texts(docs: DataFrame, weights: DataFrame, text: str = "text", id: str
                 **options: object) -> DataFrame:
     """The mix itself: each document as often as :func:`mix` takes it, numbered by ``copy`` from 1.
 
-    The last copy of a document taken in part holds its first words; ``n_words`` counts those of each
-    copy. Other columns stay as they are.
+    Texts stay whole: the last copy of a document taken in part is there if that brings its source nearer
+    to the target, that is from half of its words on. ``n_words`` counts the words of each copy. Other
+    columns stay as they are.
     """
-    plan = (mix(docs, weights, text, id, **options).filter("taken > 0")
+    plan = (mix(docs, weights, text, id, **options).filter("taken > 0 and 2 * taken >= size")
             .select(F.col(id).alias("_id"), F.col("version").alias("_version"),
                     F.col("size").alias("_size"), F.col("taken").alias("_taken"))
             .dropDuplicates(["_id", "_version"]))
     rows = docs.drop("copy", "n_words").withColumn("_text_version", F.xxhash64(text)).join(
         plan, F.col(id).eqNullSafe(F.col("_id")) & (F.col("_text_version") == F.col("_version")))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    left = F.col("_taken") - (F.col("copy") - 1) * F.col("_size")
-    words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    copies = F.sequence(F.lit(1), F.round(F.col("_taken") / F.col("_size")).cast("int"))
     return (rows.withColumn("copy", F.explode(copies))
-            .withColumn("n_words", F.least(left, F.col("_size")))
-            .withColumn(text, F.when(F.col("n_words") == F.col("_size"), F.col(text)).otherwise(
-                F.array_join(F.slice(words, F.lit(1), F.col("n_words").cast("int")), "")))
+            .withColumn("n_words", F.col("_size"))
             .drop("_id", "_version", "_text_version", "_size", "_taken"))
 
 

@@ -29,7 +29,10 @@ def test_mixture_meets_clamped_targets(spark):
     assert taken == {"a": 94, "b": 123, None: 94}
     assert sorted(map(str, mixture.mix(docs, weights).collect())) == sorted(map(str, found))
     texts = mixture.mixed_texts(docs, weights)
-    assert texts.agg(F.sum(mixture.count_words(F.col("text")))).first()[0] == 311
+    # Texts stay whole: 4 of 5 words of a's last text are due, so it is there; 3 of 7 leave one out.
+    assert {r.source: r.n for r in texts.groupBy("source").agg(
+        F.sum(mixture.count_words(F.col("text"))).alias("n")).collect()} == {"a": 95, "b": 123, None: 91}
+    assert texts.join(docs.select("doc_id", "text"), ["doc_id", "text"]).count() == texts.count()
     assert mixture.mix(docs.limit(0), weights).count() == 0
 
 
