@@ -117,7 +117,8 @@ class _Best:
             self.scores[query], self.found[query] = scores[best], found[best]
 
     def rows(self) -> pa.RecordBatch:
-        query, rank = np.nonzero(self.found != -1)
+        # Places still empty have a score of minus infinity.
+        query, rank = np.nonzero(self.scores > -np.inf)
         return pa.RecordBatch.from_arrays(
             [pa.array(self.ids[query]), pa.array(self.found[query, rank]),
              pa.array(self.scores[query, rank])], names=["query_id", "id", "score"])

@@ -129,3 +129,9 @@ def test_quality_learns_from_few_labels_among_many_documents(spark, sf001_dir):
     few = labels.filter("quality = 0").orderBy("doc_id").limit(15).union(
         labels.filter("quality = 1").orderBy("doc_id").limit(15))
     assert quality.train(docs, few, max_rows=40) is not None
+
+
+def test_top_products_of_negative_ids(spark):
+    vectors = spark.createDataFrame([(-1, [3.0]), (0, [1.0]), (-2, [2.0])], "id long, vector array<double>")
+    found = inner_products.top_products(vectors, F.col("id") == 0, k=5).orderBy("rank").collect()
+    assert [(r.id, r.score) for r in found] == [(-1, 3.0), (-2, 2.0)]
