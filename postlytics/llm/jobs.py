@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import (decontamination, inner_products, language_model, languages, licenses,
-                            mixture, near_duplicates, quality, token_counts, url_filter)
+from postlytics.llm import (byte_pairs, centroids, decontamination, inner_products, language_model,
+                            languages, licenses, merkle, mixture, near_duplicates, quality, token_counts,
+                            url_filter)
 from postlytics.operators.sequence import assign_sequence
 from postlytics.sources.tables import read_table
 
@@ -116,3 +117,63 @@ def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.score_texts(read_table(spark, base_dir, "documents"), held_out)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the text decoded from them.
+
+    Two corpora that agree in these digests train a model on the same tokens.
+    """
+    codec = byte_pairs.Codec(spark)
+    ids = read_table(spark, base_dir, "documents").select(
+        "doc_id", codec.encode(F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def verified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest of the ``documents`` table, and the check of a copy of every row against it.
+
+    In the copies, every second document, by the checksum of its id, has lost its line breaks; the proof must
+    tell those that had any from the intact ones.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    meta = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.row_digest(*meta, F.col("text"))
+    without_breaks = merkle.row_digest(*meta, F.replace("text", F.lit("\n"), F.lit("")))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"),
+                         F.when(changed, without_breaks).otherwise(leaf).alias("received"))
+    manifest = merkle.build(leaves, "source", "doc_id", "leaf")
+    siblings = F.array_join(F.transform("path", lambda x: F.concat(x["before"], x["after"])), "")
+    root = F.lit(manifest.root).cast("string")
+    return merkle.proofs(manifest).select(
+        "doc_id", "leaf", "subroot", root.alias("root"),
+        F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        merkle.fold(F.col("received"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, around 40 centroids moved five times.
+
+    Components are taken as whole 256ths, rounded down, so that every run gives the same clusters. The first
+    centroids are those with the smallest hashes of their ids.
+    """
+    embeddings = read_table(spark, base_dir, "embeddings").filter(
+        (F.size("embedding") == 64) & inner_products.all_finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    members, found = centroids.cluster(embeddings.withColumn("whole", whole), drawn, k=40, dimensions=64,
+                                       rounds=5, id="vec_id", vector="whole")
+    sums = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = members.agg(F.sum("distance").alias("inertia")).first()["inertia"]
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    # One row for each of the 40 clusters.
+    clusters = F.broadcast(sums.join(found, "cluster").select(
+        "cluster", "cluster_inertia", digest.alias("centroid_sha256")))
+    return members.join(clusters, "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia",
+        F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
