@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import unicodedata
 from functools import lru_cache
@@ -26,9 +27,13 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k.json"
 # How byte-level vocabularies split texts before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces whose encoding a worker remembers, and the longest one remembered, in characters.
-REMEMBERED, LONGEST = 400_000, 40
-PAIRS = 1 << 18
+# The same for texts whose characters all lie below U+0100, in less than half the time.
+_LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+LATIN_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+                 rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Pieces whose encoding a worker remembers in each of two generations, the longest one remembered, in
+# characters, and pairs of tokens remembered.
+REMEMBERED, LONGEST, PAIRS = 500_000, 40, 1 << 18
 
 
 def default_vocabulary() -> str:
@@ -75,7 +80,7 @@ class Vocabulary:
             if (len(self.bytes_of[number]) == 1 if parts is None else reachable.issuperset(parts)
                     and self._adjoin(*parts, self.made[number])):
                 reachable.add(number)
-                self.tokens.add_word(self.bytes_of[number].decode("latin-1"), number)
+                self.tokens.add_word(self.bytes_of[number].decode("latin-1"), (number, self.size[number]))
         self.tokens.make_automaton()
         self.special = {token["content"]: token["id"] for token in stated["added_tokens"]}
         self.bytes_of |= {number: token.encode() for token, number in self.special.items()}
@@ -101,34 +106,39 @@ class Vocabulary:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of a piece that the pre-tokenizer leaves whole."""
-        data = piece.encode().decode("latin-1")
-        last: list[int] = []
-        size, adjoin = self.size, self.adjoin
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
+        last, settled, adjoin = [], -1, self.adjoin
         # The tokens that end at a place come together, the longest first.
-        for end, token in self.tokens.iter(data):
-            if end == len(last):
-                start = end + 1 - size[token]
-                if not start or adjoin(last[start - 1], token):
-                    last.append(token)
-        ids, at = [], len(last)
-        while at:
-            ids.append(last[at - 1])
-            at -= size[ids[-1]]
+        for end, found in self.tokens.iter(data):
+            if end != settled:
+                before = end - found[1]
+                if before < 0 or adjoin(last[before][0], found[0]):
+                    last.append(found)
+                    settled = end
+        ids = []
+        while settled >= 0:
+            token, size = last[settled]
+            ids.append(token)
+            settled -= size
         return ids[::-1]
 
 
 class _Pieces(dict):
-    """Packed ids of pieces, remembered up to a bound."""
+    """Packed ids of pieces. Those met since the last generation began are at hand, those of the generation
+    before are taken over when they come again, and older ones are forgotten."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.older = vocabulary, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.vocabulary.encode_piece(piece)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.vocabulary.encode_piece(piece)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -139,7 +149,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.pieces = _Pieces(vocabulary)
-        self.split = regex.compile(PATTERN).findall
+        self.split, self.latin_split = regex.compile(PATTERN).findall, re.compile(LATIN_PATTERN).findall
         self.own_split = Tokenizer.from_str(vocabulary.data).pre_tokenizer.pre_tokenize_str
         self.special = {text: struct.pack("<I", number)
                         for text, number in vocabulary.special.items()}
@@ -147,11 +157,15 @@ class Encoder:
         self.borders = regex.compile(f"({'|'.join(longest_first)})") if longest_first else None
 
     def _pieces_of(self, text: str) -> list[str]:
-        # Versions of Unicode differ in which of the newest characters are letters. There, the vocabulary's
-        # own pre-tokenizer decides; it takes four times as long.
-        if text.isascii() or all(unicodedata.category(x) != "Cn" for x in set(text)):
+        try:
+            text.encode("latin-1")
+            return self.latin_split(text)
+        except UnicodeEncodeError:
+            # Versions of Unicode differ in which of the newest characters are letters. There, the
+            # vocabulary's own pre-tokenizer decides; it takes four times as long.
+            if any(unicodedata.category(x) == "Cn" for x in set(text)):
+                return [text[start:end] for _, (start, end) in self.own_split(text)]
             return self.split(text)
-        return [text[start:end] for _, (start, end) in self.own_split(text)]
 
     def encode(self, text: str) -> bytes:
         if not self.borders:
