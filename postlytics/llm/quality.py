@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from postlytics.llm.stored import stored
 from postlytics.llm.words import SEPARATOR, pieces, split_words
@@ -116,11 +117,15 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
 
     Learns from about ``max_rows`` good, as many bad and as many unlabelled documents, each taken by a
     hash of the id, or from all if there are fewer; weights restore the shares of good and bad ones.
-    Contradictory labels of an id count as 0. Returns None if good or bad documents are lacking.
+    Contradictory labels of an id count as 0. A third of the good and a third of the bad ones is kept apart to
+    calibrate the views; of fewer than three, all serve both ends. Returns None if good or bad documents are
+    lacking.
     """
+    # Only these columns, so that none of the others can clash with the label and its weight.
+    docs = docs.select(F.col(id).alias("_id"), F.col(text).alias("text"), "source", "lang", "n_chars")
     known = (labels.filter(F.col("quality").isin(0, 1)).groupBy(F.col(id).alias("_id"))
              .agg(F.min("quality").alias("label")))
-    counts = {r["label"]: r["n"] for r in docs.select(F.col(id).alias("_id")).join(known, "_id", "left")
+    counts = {r["label"]: r["n"] for r in docs.select("_id").join(known, "_id", "left")
               .groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_pool, good, bad = (counts.get(label, 0) for label in (None, 1, 0))
     if not good or not bad:
@@ -130,28 +135,26 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
         return F.xxhash64(F.col(of), F.lit("sample")) / F.lit(2.0 ** 64) + 0.5
 
     def views(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.select(
-            F.col(id).alias("_id"), text_view(F.col(text)).alias("text_view"),
-            metadata_view(F.col("source"), F.col("lang"), F.col("n_chars")).alias("metadata_view"), *more)
+        return rows.select("_id", text_view(F.col("text")).alias("text_view"), metadata_view(
+            F.col("source"), F.col("lang"), F.col("n_chars")).alias("metadata_view"), *more)
 
     taken = min(good, max_rows) + min(bad, max_rows)
     is_good = F.col("label") == 1
     chosen = known.filter(place("_id") <= F.when(is_good, max_rows / good).otherwise(max_rows / bad))
-    chosen = chosen.select(F.col("_id").alias("_known"), "label", F.when(
-        is_good, good / min(good, max_rows)).otherwise(bad / min(bad, max_rows)).alias("weight")
-        * F.lit(taken / (good + bad))).toDF("_known", "label", "weight")
-    labelled = views(docs.join(chosen, F.col(id) == F.col("_known")), "label", "weight")
-    pool = (views(docs.filter(place(id) <= max_rows / max(n_pool, 1))).join(known, "_id", "left_anti")
+    weight = F.when(is_good, good / min(good, max_rows)).otherwise(bad / min(bad, max_rows))
+    chosen = chosen.select("_id", "label", (weight * F.lit(taken / (good + bad))).alias("weight"))
+    # About twice ``max_rows`` ids at most, so the texts stay where they are.
+    labelled = views(docs.join(F.broadcast(chosen), "_id"), "label", "weight")
+    pool = (views(docs.filter(place("_id") <= max_rows / max(n_pool, 1))).join(known, "_id", "left_anti")
             .withColumns({"label": F.lit(None).cast(known.schema["label"].dataType), "weight": F.lit(1.0)}))
-    # A third of the labelled documents is kept for calibration.
-    apart = F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(3)) == 0
-    rows = stored(labelled.unionByName(pool)
-                  .withColumn("apart", apart & F.col("label").isNotNull()), "quality_sample")
-    kinds = {(r["apart"], r["label"]) for r in
-             rows.select("apart", "label").dropna().distinct().collect()}
-    if len(kinds) < 4:
-        return None
-    learning = rows.filter("not apart").withColumns(
+    # The sample is bounded, so each label's part of it fits one task.
+    of_label = Window.partitionBy("label")
+    third = F.row_number().over(of_label.orderBy(F.xxhash64("_id", F.lit("fold")), "_id")) % 3 == 0
+    few = F.count("*").over(of_label) < 3
+    rows = stored(labelled.withColumns({"apart": third | few, "learns": ~third | few})
+                  .unionByName(pool.withColumns({"apart": F.lit(False), "learns": F.lit(True)})),
+                  "quality_sample")
+    learning = rows.filter("learns").withColumns(
         {"text_label": F.col("label"), "metadata_label": F.col("label")})
     for step in range(rounds):
         by_text = _fit(learning, "text_view", "text_label")
