@@ -84,19 +84,19 @@ def mixed_texts(docs: DataFrame, weights: DataFrame, text: str = "text", id: str
     """The mix itself: each document as often as :func:`mix` takes it, numbered by ``copy`` from 1.
 
     Texts stay whole: the last copy of a document taken in part is there if that brings its source nearer
-    to the target, that is from half of its words on. ``n_words`` counts the words of each copy. Other
-    columns stay as they are.
+    to the target, that is from half of its words on. ``n_words`` counts the words of each copy. These two
+    replace columns of their names; others stay as they are.
     """
+    def key(version: Column) -> Column:
+        return F.struct(F.col(id).alias("id"), version.alias("version")).alias("key")
+
     plan = (mix(docs, weights, text, id, **options).filter("taken > 0 and 2 * taken >= size")
-            .select(F.col(id).alias("_id"), F.col("version").alias("_version"),
-                    F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-            .dropDuplicates(["_id", "_version"]))
-    rows = docs.drop("copy", "n_words").withColumn("_text_version", F.xxhash64(text)).join(
-        plan, F.col(id).eqNullSafe(F.col("_id")) & (F.col("_text_version") == F.col("_version")))
-    copies = F.sequence(F.lit(1), F.round(F.col("_taken") / F.col("_size")).cast("int"))
-    return (rows.withColumn("copy", F.explode(copies))
-            .withColumn("n_words", F.col("_size"))
-            .drop("_id", "_version", "_text_version", "_size", "_taken"))
+            .select(key(F.col("version")), "size", "taken").dropDuplicates(["key"]))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("copy", "n_words")]
+    rows = docs.select(key(F.xxhash64(text)), F.struct(*kept).alias("row"))
+    copies = F.sequence(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
+    return rows.join(plan, "key").select("row.*", F.explode(copies).alias("copy"),
+                                         F.col("size").alias("n_words"))
 
 
 def _borders(sized: DataFrame, planned: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,12 +243,13 @@ def without_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id",
                        similarity: float = 0.8) -> DataFrame:
     """One row of ``docs`` for each class of near-duplicates, with all its columns; rows that repeat an
     id and its text count as one."""
-    kept = (near_duplicates(docs, text, id, similarity).filter("kept")
-            .select(F.col(id).alias("_id"), F.col("version").alias("_version")).distinct())
-    versions = docs.withColumn("_text_version", F.xxhash64(text))
-    return (versions.join(kept, F.col(id).eqNullSafe(F.col("_id"))
-                          & (F.col("_text_version") == F.col("_version")), "left_semi")
-            .dropDuplicates([id, "_text_version"]).select(docs.columns))
+    def key(version: Column) -> Column:
+        return F.struct(F.col(id).alias("id"), version.alias("version")).alias("key")
+
+    kept = near_duplicates(docs, text, id, similarity).filter("kept").select(key(F.col("version")))
+    # Both steps need the rows by this key, so whole texts are shuffled once.
+    rows = docs.select(key(F.xxhash64(text)), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def _classes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:

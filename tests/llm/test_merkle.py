@@ -44,7 +44,7 @@ def test_closed_form_finds_every_node_of_the_log(leaves):
     assert sorted(seen) == list(range(len(log)))
 
 
-@pytest.mark.parametrize("levels", [9, 2])
+@pytest.mark.parametrize("levels", [7, 2])
 def test_proofs_equal_a_plain_tree(spark, levels):
     # Two levels for a builder make several layers out of few rows.
     rows = ([(i, "hot") for i in range(100)] + [(i, None) for i in range(200, 211)] + [(300, "é")]

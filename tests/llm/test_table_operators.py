@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlytics.llm import inner_products, jobs, language_model, mixture, quality, url_filter
+from postlytics.llm import (inner_products, jobs, language_model, mixture, near_duplicates, quality,
+                            url_filter)
 
 
 def test_mixture_meets_clamped_targets(spark):
@@ -135,3 +136,27 @@ def test_top_products_of_negative_ids(spark):
     vectors = spark.createDataFrame([(-1, [3.0]), (0, [1.0]), (-2, [2.0])], "id long, vector array<double>")
     found = inner_products.top_products(vectors, F.col("id") == 0, k=5).orderBy("rank").collect()
     assert [(r.id, r.score) for r in found] == [(-1, 3.0), (-2, 2.0)]
+
+
+def test_columns_named_like_helpers_survive(spark, sf001_dir):
+    docs = spark.createDataFrame(
+        [(1, "a b c", "x", 7, 8, 9, 1), (2, "d e f", "x", 7, 8, 9, 2), (2, "d e f", "x", 7, 8, 9, 2)],
+        "doc_id long, text string, source string, _id int, key int, row int, copy int")
+    weights = spark.createDataFrame([("x", 1.0)], "source string, weight double")
+    mixed = mixture.mixed_texts(docs, weights)
+    assert {(r._id, r.key, r.row, r.copy, r.n_words) for r in mixed.collect()} == {(7, 8, 9, 1, 3)}
+    single = near_duplicates.without_duplicates(docs)
+    assert single.columns == docs.columns and sorted(r.doc_id for r in single.collect()) == [1, 2]
+    texts = spark.read.parquet(f"{sf001_dir}/documents.parquet").withColumns(
+        {"label": F.lit("x"), "weight": F.lit(0), "_id": F.lit(1)})
+    labels = spark.read.parquet(f"{sf001_dir}/labels.parquet")
+    model = quality.train(texts, labels)
+    assert texts.select(quality.score(model, texts).alias("s")).filter("s between 0 and 1").count() == texts.count()
+
+
+def test_quality_learns_from_one_label_of_each_kind(spark, sf001_dir):
+    docs = spark.read.parquet(f"{sf001_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001_dir}/labels.parquet")
+    two = labels.filter("quality = 0").orderBy("doc_id").limit(1).union(
+        labels.filter("quality = 1").orderBy("doc_id").limit(1))
+    assert quality.train(docs, two) is not None
