@@ -3,7 +3,7 @@
 Rows are leaves of one tree for each group, in a given order; the roots of the groups are leaves of a last
 tree. Up to three neighbours become one node, level by level, until one remains.
 
-Builders take aligned runs of 3 ** 9 leaves each. A builder appends every node to its log as soon as the node
+Builders take aligned runs of 3 ** 7 leaves each. A builder appends every node to its log as soon as the node
 is complete, so a node follows all nodes below it, and its place in the log has a closed form. The roots of
 builders are the leaves of the next layer of builders. A proof reads the siblings of a row at these places,
 layer by layer; no node is searched for.
@@ -24,8 +24,8 @@ from postlytics.llm.stored import stored
 from postlytics.operators.sequence import assign_sequence
 
 FAN = 3
-# Levels that one builder completes, over up to 19,683 leaves.
-LEVELS = 9
+# Levels that one builder completes, over up to 2,187 leaves.
+LEVELS = 7
 DIGEST = 64
 
 
