@@ -16,9 +16,11 @@ def is_json_object(value: Column | str) -> Column:
     """True when the text is exactly one well-formed JSON object; false for null, empty,
     malformed or truncated text, arrays and scalars."""
     v = _col(value)
-    # As the only element of an array, nothing may follow the object.
-    alone = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(v).isNotNull() & alone, F.lit(False))
+    # Each test alone stops reading once its own bracket is closed, so text that closes one of them early
+    # still fails the other.
+    one_element = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
+    one_value = F.json_object_keys(F.concat(F.lit('{"v":'), v, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(v.rlike(r"^[ \t\r\n]*\{") & one_element & one_value, F.lit(False))
 
 
 def decode_post_json(value: Column | str) -> Column:

@@ -14,6 +14,7 @@ from postlytics.plans.common import RESET_CUTOFF, table
 from postlytics.schemas import RUN_METRICS
 from postlytics.session import new_run_dir, state_root
 from postlytics.streaming.commit import BatchLog
+from postlytics.streaming.jobs import append_run, create_run_log
 
 
 def report_counts(posts: DataFrame) -> DataFrame:
@@ -35,11 +36,18 @@ def report_counts(posts: DataFrame) -> DataFrame:
 def batch_report(spark: SparkSession, base_dir: str, run_log_dir: str | None = None,
                  out_dir: str | None = None, accuracy: float | None = None) -> DataFrame:
     """Relabel every stored post, count by month, language, label and in total, print the
-    tables and append one 'batch' run row to the run log. An empty table logs no run."""
-    out = out_dir or new_run_dir(spark, "batch-report")
-    log_dir = run_log_dir or f"{state_root(spark)}/run_metrics"
+    tables and append one 'batch' run row to the run log that the metrics stream keeps in
+    ``run_log_dir``. An empty table logs no run."""
+    log = create_run_log(spark, run_log_dir or f"{state_root(spark)}/run_log")
+    return report_posts(table(spark, base_dir, "post_store"), log,
+                        out_dir or new_run_dir(spark, "batch-report"), accuracy=accuracy)
+
+
+def report_posts(posts: DataFrame, log: BatchLog, out: str, run_id: str | None = None,
+                 accuracy: float | None = None) -> DataFrame:
+    """:func:`batch_report` of any post table. A run with an id that the log has is not logged again."""
+    spark = posts.sparkSession
     started = time.monotonic()
-    posts = table(spark, base_dir, "post_store")
     report_counts(posts).write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     total_row = counts.filter(F.col("grouping") == "total").select("post_count").first()
@@ -57,10 +65,9 @@ def batch_report(spark: SparkSession, base_dir: str, run_log_dir: str | None = N
     print(f"Total posts: {total}")
     elapsed = time.monotonic() - started
     now = dt.datetime.now(dt.timezone.utc)
-    run = spark.createDataFrame(
-        [(f"batch-{uuid.uuid4().hex[:12]}", "batch_full", "batch", float(elapsed), int(total),
-          accuracy, None, None, None, None, now)], RUN_METRICS)
-    run.write.mode("append").parquet(log_dir)
+    append_run(log, spark.createDataFrame(
+        [(run_id or f"batch-{uuid.uuid4().hex[:12]}", "batch_full", "batch", float(elapsed), int(total),
+          accuracy, None, None, None, None, now)], RUN_METRICS))
     return counts
 
 

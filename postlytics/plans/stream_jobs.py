@@ -6,7 +6,8 @@ Each reads its table as a file stream, runs the streaming job to the end of what
 
 from __future__ import annotations
 
-from postlytics.operators.summaries import dashboard_panels
+from postlytics.operators.summaries import dashboard_panels, stored_tables
+from postlytics.plans.batch_jobs import report_posts
 from postlytics.plans.common import STORE_NOW, table
 from postlytics.plans.message_reports import (
     DECODED_MESSAGES_SQL, QUARANTINE_MESSAGES_SQL, STREAM_DROP_REDELIVERIES_SQL,
@@ -17,6 +18,7 @@ from postlytics.schemas import POST_CHANGES, RUN_METRICS
 from postlytics.session import apply_recommended_conf, new_run_dir
 from postlytics.sources.messages import decode_enriched, read_message_stream
 from postlytics.sources.tables import read_table, stream_path
+from postlytics.sources.topics import Topics
 from postlytics.streaming import jobs
 
 DRAIN = {"availableNow": True}
@@ -28,11 +30,34 @@ def _stream(spark, base_dir, name, schema=None):
     return read_message_stream(spark, stream_path(base_dir, name), schema)
 
 
-def enrich_post_stream(spark, base_dir, trigger=DRAIN, root=None):
-    """Decoded, labelled messages (corrupt ones quarantined)."""
+def enrich_post_stream(spark, base_dir, trigger=DRAIN, root=None, topics=None):
+    """Decoded, labelled messages (corrupt ones quarantined), as read back from the topic that the job
+    publishes."""
     root = root or new_run_dir(spark, "enrich")
-    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), root, trigger)
-    return decode_enriched(spark.read.parquet(f"{root}/enriched_messages"))
+    topics = topics or Topics.folder(f"{root}/topics")
+    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), topics, root, trigger)
+    return decode_enriched(topics.read(spark, jobs.ENRICHED)).select(*jobs.ENRICHED_COLUMNS)
+
+
+def fill_empty_store(spark, base_dir, trigger=DRAIN, root=None, topics=None):
+    """First start of the whole system on empty tables, and every later start from where it stopped.
+
+    Enriches the post topic, stores the posts from the enriched topic with their summaries, keeps the run log
+    from the metrics topic, and then reports on all stored posts, which the same log records as a batch run.
+    Returns the rows of all tables. ``topics`` says where enriched messages are published; by default in the
+    job's folder.
+    """
+    root = root or new_run_dir(spark, "system")
+    topics = topics or Topics.folder(f"{root}/topics")
+    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), topics, f"{root}/enrich", trigger)
+    _, store = jobs.store_post_stream(topics.read_stream(spark, jobs.ENRICHED), None, f"{root}/posts",
+                                      STORE_NOW, trigger=trigger, enriched=True)
+    _, runs = jobs.store_run_metrics_stream(_stream(spark, base_dir, "run_metrics", RUN_METRICS),
+                                            f"{root}/runs", trigger)
+    posts = store.posts()
+    # The run is known by the version of the table, so a restart that finds nothing new logs no other run.
+    report_posts(posts, runs, new_run_dir(spark, "batch-report"), f"batch-{store.log.latest_tag()}")
+    return stored_tables(posts, store.view("summaries"), jobs.read_run_log(runs))
 
 
 def stream_batch_counts(spark, base_dir, trigger=DRAIN, root=None):
@@ -44,10 +69,10 @@ def stream_batch_counts(spark, base_dir, trigger=DRAIN, root=None):
 
 
 def stream_run_metrics(spark, base_dir, trigger=DRAIN, root=None):
-    """Run-metrics messages the enrichment stream emits, one per micro-batch."""
+    """Run-metrics messages of the enrichment stream, one per micro-batch."""
     root = root or new_run_dir(spark, "enrich-metrics")
-    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), root, trigger,
-                            metrics_dir=f"{root}/run_metrics")
+    jobs.enrich_post_stream(_stream(spark, base_dir, "post_messages"), Topics.folder(f"{root}/topics"), root,
+                            trigger, metrics_dir=f"{root}/run_metrics")
     return spark.read.parquet(f"{root}/run_metrics")
 
 
@@ -72,7 +97,7 @@ def stream_drop_redeliveries(spark, base_dir, trigger=DRAIN, root=None):
     root = root or new_run_dir(spark, "dedup")
     _, log = jobs.drop_redeliveries_stream(_stream(spark, base_dir, "post_messages"), root,
                                            trigger)
-    return log.read_all("kept")
+    return jobs.read_kept(log)
 
 
 def _store(spark, base_dir, views=(), trigger=DRAIN, root=None, now=STORE_NOW):

@@ -105,8 +105,10 @@ CSV_RECORD = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
-# Enriched post message as the enrichment stream publishes it.
+# Enriched post message as the enrichment stream publishes it. ``msg_offset`` is the place of the raw message
+# in its topic, which orders the messages of a post.
 ENRICHED_MESSAGE_JSON = T.StructType([
+    T.StructField("msg_offset", T.LongType()),
     T.StructField("id", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("created_at", T.StringType()),
@@ -117,6 +119,24 @@ ENRICHED_MESSAGE_JSON = T.StructType([
     ])),
     T.StructField("lang", T.StringType()),
     T.StructField("retweet_count", T.LongType()),
+    T.StructField("reply_count", T.LongType()),
+    T.StructField("like_count", T.LongType()),
+    T.StructField("quote_count", T.LongType()),
+    T.StructField("hashtags", T.ArrayType(T.StringType())),
     T.StructField("sentiment", T.StringType()),
     T.StructField("sentiment_score", T.DoubleType()),
 ])
+
+# Message that cannot be used, as published: why, and its value verbatim.
+REJECTED_MESSAGE_JSON = T.StructType([
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+# A message of a topic in a folder.
+TOPIC_MESSAGE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])

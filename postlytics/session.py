@@ -6,10 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Up to this many values of a filter reach the Parquet reader one by one, where Bloom filters can rule them out.
+PUSHED_VALUES = 200
+
 # Settings every job here assumes: UTC wall clock for parsing and formatting post times, and
 # adaptive execution so shuffle partition counts follow the data.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

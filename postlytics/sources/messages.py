@@ -1,8 +1,7 @@
 """Message topics as streams and folders.
 
-A topic is read either from a broker (``format("kafka")``; the connector must be on the
-classpath) or from a folder of landed message files with the same columns. Sinks write one
-JSON text per record, keyed by the post id, to a topic or a folder.
+Landed message files have the columns of a topic's records. Topics that jobs publish and read themselves are
+in :mod:`postlytics.sources.topics`.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlytics.schemas import ENRICHED_MESSAGE_JSON
+from postlytics.schemas import ENRICHED_MESSAGE_JSON, REJECTED_MESSAGE_JSON
 
 # Bounds a micro-batch: about 30 GB of files of the usual size.
 MAX_FILES_PER_TRIGGER = 256
@@ -29,44 +28,18 @@ def read_message_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
-ENRICHED_TOPIC = T.StructType([T.StructField("msg_offset", T.LongType()),
-                               T.StructField("key", T.StringType()),
-                               T.StructField("value", T.StringType())])
-
-
 def decode_enriched(messages: DataFrame) -> DataFrame:
-    """Enriched post messages (rows of ``msg_offset``, ``key`` and JSON ``value``) as columns."""
+    """Enriched post messages (rows with a JSON ``value``) as columns."""
     post = F.from_json(F.col("value"), ENRICHED_MESSAGE_JSON)
-    return messages.select("msg_offset", post.alias("_p")).select(
-        "msg_offset", "_p.id", "_p.text", "_p.created_at", "_p.month",
-        F.col("_p.user.id").alias("user_id"), F.col("_p.user.username").alias("username"),
-        "_p.lang", "_p.retweet_count", "_p.sentiment", "_p.sentiment_score")
-
-
-def read_enriched_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The messages that the enrichment stream publishes to ``path``, decoded, as a stream."""
-    return decode_enriched(read_message_stream(spark, path, ENRICHED_TOPIC, fmt,
-                                               max_files_per_trigger))
+    names = [c for c in ENRICHED_MESSAGE_JSON.names if c != "user"]
+    return messages.select("value", post.alias("_post")).select(
+        *[F.col(f"_post.{c}") for c in names], F.col("_post.user.id").alias("user_id"),
+        F.col("_post.user.username").alias("username"), "value")
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                      starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """A broker topic as message rows (``msg_offset``, ``topic_partition``, ``msg_key``,
-    ``value``, ``broker_ts``). Needs the Kafka connector on the classpath."""
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").alias("topic_partition"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("broker_ts"))
+def decode_rejected(messages: DataFrame) -> DataFrame:
+    """Messages of the quarantine topic as columns."""
+    return messages.select(F.inline(F.array(F.from_json(F.col("value"), REJECTED_MESSAGE_JSON))))
 
 
 def write_json_messages(df: DataFrame, key_col: str, value_col: str, path: str,
@@ -75,12 +48,3 @@ def write_json_messages(df: DataFrame, key_col: str, value_col: str, path: str,
     (df.select(F.col(key_col).cast("string").alias("key"),
                F.col(value_col).cast("string").alias("value"))
        .write.mode(mode).json(path))
-
-
-def write_kafka_messages(df: DataFrame, key_col: str, value_col: str, servers: str,
-                         topic: str) -> None:
-    """Publish ``(key, value)`` rows to a broker topic, keyed so one post keeps its order."""
-    (df.select(F.col(key_col).cast("string").alias("key"),
-               F.col(value_col).cast("string").alias("value"))
-       .write.format("kafka").option("kafka.bootstrap.servers", servers)
-       .option("topic", topic).save())

@@ -17,15 +17,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def stream_path(base_dir: str, name: str) -> str:
     """A path a file stream source accepts for a table that may be a single file."""
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
-
-
-def ensure_tables(spark: SparkSession, location: str) -> dict[str, str]:
-    """Create the post, summary and run-log tables under ``location`` when absent (an
-    existing table is left as it is). Returns the table paths by name."""
-    from postlytics.schemas import POST_STORE, RUN_METRICS, SUMMARY
-    paths = {}
-    for name, schema in (("post_store", POST_STORE), ("post_summaries", SUMMARY),
-                         ("run_metrics", RUN_METRICS)):
-        paths[name] = table_path(location, name)
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(paths[name])
-    return paths

@@ -77,10 +77,10 @@ class BatchLog:
         df.write.parquet(self.path(name, tag))
         return self.spark.read.parquet(self.path(name, tag))
 
-    def commit(self, version: int, tag: str, whole: bool = True) -> None:
+    def commit(self, version: int | None, tag: str, whole: bool = True) -> None:
         """Make an attempt the given version. ``whole`` is false when its tables hold only what changed
         since the version before."""
-        (self.spark.createDataFrame([(int(version), tag, whole)], _COMMITS)
+        (self.spark.createDataFrame([(version, tag, whole)], _COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
 
     def write(self, version: int, tables: dict[str, DataFrame]) -> None:
@@ -90,6 +90,13 @@ class BatchLog:
             df.write.parquet(self.path(name, tag))
         self.commit(version, tag)
 
+    def append(self, tables: dict[str, DataFrame]) -> None:
+        """Commit rows that no micro-batch brought, for readers of all versions."""
+        tag = f"a-{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.parquet(self.path(name, tag))
+        self.commit(None, tag)
+
     def read_latest(self, table: str) -> DataFrame | None:
         tag = self.latest_tag()
         return None if tag is None else self.spark.read.parquet(self.path(table, tag))
@@ -105,45 +112,13 @@ class BatchLog:
         return df.join(commits.select("tag"), "tag", "left_semi").drop("tag")
 
 
-def with_run_metrics(handler, metrics_dir: str, run_id: str | None = None):
-    """Wrap a micro-batch handler so each micro-batch appends one run-metrics message
-    ('streaming', batch id, input rows, wall seconds of the whole handler, rate) to
-    ``metrics_dir``, after the handler's data is written. The batch is persisted so the
-    row count does not read the source twice."""
-    import time
-    from postlytics.schemas import RUN_METRICS
-    run = run_id or f"run-{uuid.uuid4().hex[:12]}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        batch = batch.persist()
-        rows = batch.count()
-        handler(batch, batch_id)
-        elapsed = time.monotonic() - started
-        spark = batch.sparkSession
-        stamp = spark.sql("SELECT current_timestamp()").first()[0]
-        (spark.createDataFrame([(run, str(batch_id), "streaming", float(elapsed), int(rows),
-                                 None, None, None, None, None, stamp)], RUN_METRICS)
-         .coalesce(1).write.mode("append").parquet(metrics_dir))
-        batch.unpersist()
-
-    return handle
-
-
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
-               wait: bool = True, metrics_dir: str | None = None):
+               wait: bool = True, output_mode: str = "append"):
     """Start ``stream.writeStream.foreachBatch(handler)`` with a checkpoint; by default
     trigger every 10 seconds. With ``wait`` the call returns when the query ends (use an
-    ``availableNow`` trigger to drain what is there and stop). With ``metrics_dir`` every
-    micro-batch also appends a run-metrics message there (see :func:`with_run_metrics`)."""
-    trigger = trigger or EVERY_TEN_SECONDS
-    if metrics_dir:
-        # The run is known by its checkpoint, so a replayed micro-batch repeats its message and the run
-        # log drops it like any redelivery.
-        run_id = f"run-{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]}"
-        handler = with_run_metrics(handler, metrics_dir, run_id)
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    ``availableNow`` trigger to drain what is there and stop)."""
+    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+             .option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_TEN_SECONDS)).start())
     if wait:
         query.awaitTermination()
     return query

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import sentiment_label, sentiment_score
@@ -19,8 +19,12 @@ from postlytics.operators import messages as msg
 from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
 from postlytics.operators.summaries import summary_counts
+from postlytics.schemas import REJECTED_MESSAGE_JSON, RUN_METRICS
+from postlytics.sources.messages import decode_enriched
+from postlytics.sources.topics import Topics
 from postlytics.streaming.commit import EVERY_TEN_SECONDS, BatchLog, run_stream
 from postlytics.streaming.feed import BucketedChangeState
+from postlytics.streaming.progress import MetricsPublisher
 from postlytics.streaming.store import COMPACT_EVERY, StoredPosts
 
 
@@ -30,53 +34,55 @@ def _checkpoint(root: str) -> str:
 
 # -- stateless: enrich and quarantine ---------------------------------------------------
 
-def enrich_messages(messages: DataFrame) -> DataFrame:
-    """Decoded, labelled post rows for every message that is a JSON object."""
-    return label_decoded(msg.decode_messages(messages, keep=("msg_offset",)))
+ENRICHED, QUARANTINED = "enriched_posts", "quarantined_posts"
 
 
 def label_decoded(decoded: DataFrame) -> DataFrame:
     """Labelled post rows of the decoded messages that are not corrupt."""
-    label = sentiment_label("text")
-    return (decoded.filter(~F.col("corrupt"))
-            .select("msg_offset", "id", "text", "created_at", "month", "user_id", "username",
-                    "lang", "retweet_count", label.alias("sentiment"))
-            .withColumn("sentiment_score", sentiment_score("sentiment")))
+    return (decoded.filter(~F.col("corrupt")).withColumn("sentiment", sentiment_label("text"))
+            .withColumn("sentiment_score", sentiment_score("sentiment")).select(*ENRICHED_COLUMNS))
 
 
-def enriched_json(enriched: DataFrame) -> DataFrame:
-    """Enriched rows as keyed JSON messages for the enriched topic."""
-    value = F.to_json(F.struct(
-        "id", "text", "created_at", "month",
-        F.struct(F.col("user_id").alias("id"), F.col("username")).alias("user"),
-        "lang", "retweet_count", "sentiment", "sentiment_score"))
-    return enriched.select("msg_offset", F.col("id").alias("key"), value.alias("value"))
+ENRICHED_COLUMNS = ["msg_offset", "id", "text", "created_at", "month", "user_id", "username", "lang",
+                    "retweet_count", "sentiment", "sentiment_score"]
 
 
-def enrich_post_stream(messages: DataFrame, root: str, trigger: dict | None = None,
+def enrich_messages(messages: DataFrame) -> DataFrame:
+    """Decoded, labelled post rows for every message that is a JSON object."""
+    return label_decoded(msg.decode_messages(messages))
+
+
+def published_messages(messages: DataFrame) -> DataFrame:
+    """What the enrichment publishes for each raw message: the labelled post, or why there is none."""
+    label = sentiment_label("text")
+    post = F.to_json(F.struct(
+        "msg_offset", "id", "text", "created_at", "month",
+        F.struct(F.col("user_id").alias("id"), "username").alias("user"), "lang", *msg.COUNTERS, "hashtags",
+        label.alias("sentiment"), sentiment_score(label).alias("sentiment_score")))
+    rejected = F.to_json(F.struct("msg_offset", F.lit("corrupt").alias("reason"), "value"))
+    corrupt = F.col("corrupt")
+    return msg.decode_messages(messages, keep=("msg_offset", "value")).select(
+        F.when(corrupt, QUARANTINED).otherwise(ENRICHED).alias("topic"), F.col("id").alias("key"),
+        F.when(corrupt, rejected).otherwise(post).alias("value"))
+
+
+def enrich_post_stream(messages: DataFrame, topics: Topics, root: str, trigger: dict | None = None,
                        wait: bool = True, metrics_dir: str | None = None):
-    """Decode, label and publish enriched messages; corrupt messages go to quarantine.
+    """Decode, label and publish every message to the topic ``ENRICHED``; corrupt ones go to ``QUARANTINED``.
 
-    Messages are published to ``<root>/enriched_messages`` by Spark's file sink, whose own log shows
-    readers only the files of completed micro-batches, each once. A second query keeps the quarantine and,
-    with ``metrics_dir``, appends a run-metrics message there for each micro-batch.
+    One query does all this, so each message is decoded once. With ``metrics_dir``, a run-metrics message is
+    appended there for each micro-batch. The job folder ``root`` holds its checkpoint.
     """
-    log = BatchLog(messages.sparkSession, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not log.is_committed(batch_id):
-            decoded = msg.decode_messages(batch, keep=("msg_offset", "value"))
-            log.write(batch_id, {"quarantine": decoded.filter("corrupt").select(
-                "msg_offset", F.lit("corrupt").alias("reason"), "value")})
-
-    publisher = (enriched_json(enrich_messages(messages)).writeStream.format("parquet")
-                 .option("path", f"{root}/enriched_messages")
-                 .option("checkpointLocation", f"{_checkpoint(root)}_published")
-                 .trigger(**(trigger or EVERY_TEN_SECONDS)).start())
-    query = run_stream(messages, handle, _checkpoint(root), trigger, wait, metrics_dir)
+    spark, checkpoint = messages.sparkSession, _checkpoint(root)
+    topics.create(spark)
+    metrics = MetricsPublisher(spark, metrics_dir, checkpoint) if metrics_dir else None
+    query = topics.write_stream(published_messages(messages), checkpoint, trigger or EVERY_TEN_SECONDS,
+                                metrics and metrics.name)
     if wait:
-        publisher.awaitTermination()
-    return (publisher, query), log
+        query.awaitTermination()
+        if metrics:
+            metrics.wait()
+    return query
 
 
 def quarantine_stream(messages: DataFrame, root: str, trigger: dict | None = None,
@@ -123,36 +129,38 @@ def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | Non
                              wait: bool = True):
     """Pass each message value once over the whole stream, keeping its lowest offset.
 
-    Values are keyed by their SHA-256. One streaming query unions the raw rows with a
-    ``dropDuplicates`` on the hash alone, whose state (32 bytes per distinct value, in the
-    state store) emits a key only in the micro-batch that first holds it. Per micro-batch
-    the handler keeps, for those new keys, the lowest-offset raw row of the batch; each
-    micro-batch touches only its own keys. Null values are all kept.
+    Values are keyed by their SHA-256. The streaming state holds the lowest offset of each key, about 40 bytes
+    for a distinct message. A micro-batch passes on the message at this offset where it has it; should an
+    earlier copy arrive later, it passes too, and :func:`read_kept` shows it in place of the other. Null values
+    are all kept.
     """
-    spark = messages.sparkSession
-    log = BatchLog(spark, root)
+    log = BatchLog(messages.sparkSession, root)
     rows = (messages.select("msg_offset", "msg_key", "value")
             .withColumn("k", F.sha2(F.col("value"), 256)))
-    new_keys = (rows.filter(F.col("k").isNotNull()).select("k").dropDuplicates(["k"])
-                .withColumn("_new", F.lit(True)))
-    tagged = rows.withColumn("_new", F.lit(False)).unionByName(new_keys,
-                                                               allowMissingColumns=True)
+    lowest = (rows.filter(F.col("k").isNotNull()).groupBy("k").agg(F.min("msg_offset").alias("msg_offset"))
+              .withColumn("is_lowest", F.lit(True)))
+    tagged = rows.withColumn("is_lowest", F.lit(False)).unionByName(lowest, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
         batch = batch.persist()
-        raw = batch.filter(~F.col("_new"))
-        fresh = batch.filter(F.col("_new")).select("k")
-        first = (raw.join(fresh, "k", "left_semi").groupBy("k")
-                 .agg(F.min_by(F.struct("msg_offset", "msg_key", "value"),
-                               F.col("msg_offset")).alias("m"))
-                 .select("m.*"))
-        nulls = raw.filter(F.col("value").isNull()).select("msg_offset", "msg_key", "value")
-        log.write(batch_id, {"kept": first.unionByName(nulls)})
+        raw = batch.filter("not is_lowest").drop("is_lowest")
+        passed = raw.join(batch.filter("is_lowest").select("msg_offset"), "msg_offset", "left_semi")
+        log.write(batch_id, {"kept": passed.unionByName(raw.filter("value is null"))})
         batch.unpersist()
 
-    return run_stream(tagged, handle, _checkpoint(root), trigger, wait), log
+    return run_stream(tagged, handle, _checkpoint(root), trigger, wait, "update"), log
+
+
+def read_kept(log: BatchLog) -> DataFrame:
+    """The messages that passed the redelivery filter."""
+    kept = log.read_all("kept")
+    # Only keys of which an earlier copy arrived later have several rows.
+    several = (kept.filter(F.col("k").isNotNull()).groupBy("k")
+               .agg(F.min("msg_offset").alias("lowest"), F.count("*").alias("n")).filter("n > 1"))
+    return (kept.join(several, "k", "left").filter("lowest is null or msg_offset = lowest")
+            .select("msg_offset", "msg_key", "value"))
 
 
 # -- keyed post table -------------------------------------------------------------------
@@ -160,29 +168,33 @@ def drop_redeliveries_stream(messages: DataFrame, root: str, trigger: dict | Non
 def store_post_stream(messages: DataFrame, initial_posts: DataFrame | None, root: str,
                       now: dt.datetime, views: tuple[str, ...] = (),
                       compact_every: int = COMPACT_EVERY, trigger: dict | None = None,
-                      wait: bool = True, metrics_dir: str | None = None):
+                      wait: bool = True, enriched: bool = False):
     """Upsert every accepted message into the keyed post table.
 
-    Per micro-batch: accepted messages are flattened, reduced per id in offset order and merged with
-    the stored rows of their ids; the changed rows, the three summaries, the chosen derived ``views``
-    ('hourly', 'hashtags', 'users') and the quarantined messages are committed together (see
-    :mod:`postlytics.streaming.store`). ``initial_posts`` is the table before the first micro-batch;
-    without it the job starts from an empty one. Returns the query and the :class:`StoredPosts` to read
-    the results from.
+    Per micro-batch: accepted messages are flattened, reduced per id and merged with the stored rows of their
+    ids by their offsets, so the order of arrival does not matter; the updates, the three summaries, the chosen
+    derived ``views`` ('hourly', 'hashtags', 'users') and the quarantined messages are committed together (see
+    :mod:`postlytics.streaming.store`). ``initial_posts`` is the table before the first micro-batch; without it
+    the job creates an empty one. ``messages`` are raw ones, or with ``enriched`` those that the enrichment
+    publishes. Returns the query and the :class:`StoredPosts` to read the results from.
     """
-    log = BatchLog(messages.sparkSession, root)
+    spark = messages.sparkSession
+    log = BatchLog(spark, root)
     store = StoredPosts(log, compact_every)
+    store.create(initial_posts, now, views, {"quarantine": spark.createDataFrame([], REJECTED_MESSAGE_JSON)})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        batch = batch.persist()
-        updates = msg.flatten_messages(msg.accepted_messages(batch), now)
-        store.advance(batch_id, updates, initial_posts, now, "msg_offset", views,
-                      extra={"quarantine": msg.quarantine_messages(batch)})
-        batch.unpersist()
+        decoded = (decode_enriched(batch).withColumn("corrupt", F.lit(False)) if enriched
+                   else msg.decode_messages(batch, keep=("msg_offset", "value")))
+        decoded = msg.reject_reason(decoded).persist()
+        updates = msg.flatten_messages(decoded.filter("reason is null"), now)
+        store.advance(batch_id, updates, now, "msg_offset", views, extra={
+            "quarantine": decoded.filter("reason is not null").select(*REJECTED_MESSAGE_JSON.names)})
+        decoded.unpersist()
 
-    return run_stream(messages, handle, _checkpoint(root), trigger, wait, metrics_dir), store
+    return run_stream(messages, handle, _checkpoint(root), trigger, wait), store
 
 
 # -- run log ----------------------------------------------------------------------------
@@ -194,22 +206,34 @@ def store_run_metrics_stream(metrics: DataFrame, root: str, trigger: dict | None
     Redeliveries (same run_id and batch_id) are dropped within the micro-batch and against
     the committed log. This job keeps its own checkpoint apart from the post stream.
     """
-    spark = metrics.sparkSession
-    log = BatchLog(spark, root)
+    log = create_run_log(metrics.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        rows = run_log_rows(batch.dropDuplicates(["run_id", "batch_id"]))
-        logged = log.read_all("run_log")
-        if logged is not None:
-            rows = rows.join(logged.select("run_id", "batch_id"), ["run_id", "batch_id"],
-                             "left_anti")
-        log.write(batch_id, {"run_log": rows})
+        if not log.is_committed(batch_id):
+            log.write(batch_id, {"run_log": _new_runs(log, batch)})
 
     return run_stream(metrics, handle, _checkpoint(root), trigger, wait), log
 
 
+def create_run_log(spark: SparkSession, root: str) -> BatchLog:
+    """The run log in folder ``root``, empty if there was none. Streams and batch runs share it."""
+    log = BatchLog(spark, root)
+    if log.read_all("run_log") is None:
+        log.append({"run_log": run_log_rows(spark.createDataFrame([], RUN_METRICS))})
+    return log
+
+
+def _new_runs(log: BatchLog, metrics: DataFrame) -> DataFrame:
+    """Log rows of the metrics messages that the log lacks."""
+    rows, key = run_log_rows(metrics.dropDuplicates(["run_id", "batch_id"])), ["run_id", "batch_id"]
+    return rows.join(log.read_all("run_log").select(*key), key, "left_anti")
+
+
+def append_run(log: BatchLog, metrics: DataFrame) -> None:
+    """Log batch runs; a run that the log has already is not repeated."""
+    log.append({"run_log": _new_runs(log, metrics)})
+
+
 def read_run_log(log: BatchLog) -> DataFrame:
     """The stored run log with serial ids in the order the runs were emitted, in whatever order their
     messages arrived."""

@@ -1,16 +1,17 @@
-"""The keyed post table kept by the store stream: whole versions, and changed rows between them.
+"""The keyed post table kept by the store stream: whole versions, and updates between them.
 
-A micro-batch writes the new rows of the ids it touches and commits; nothing else of the table is
-rewritten. Readers lay the changed rows over the latest whole table. Once ``compact_every``
-micro-batches have gathered, the next one also writes the table whole. To look up touched ids, a
-micro-batch reads the id column and the few columns that counts need.
+A micro-batch writes one reduced update for each id it touches and commits; nothing else of the table is
+rewritten. Every update knows the places in the topic of the messages it comes from, and a reader takes the
+earliest first sighting and the latest content of each id. So the table does not depend on the order in which
+messages arrive, nor on how they fall into micro-batches. Once ``compact_every`` micro-batches have gathered,
+the next one also writes the table whole.
 
 Counts are kept by differences: a new post adds one to its groups, an edited post moves between them.
 
 Layout below the job folder (attempts and commits as in :class:`BatchLog`)::
 
-    posts/tag=<attempt>/        the whole table, in some versions
-    changed/tag=<attempt>/      new rows of touched ids, with what they replaced
+    posts/tag=<attempt>/        the whole table, in some versions, sorted by id
+    updates/tag=<attempt>/      reduced updates, with what counts need of the rows before and after
     summaries/tag=<attempt>/    month, language and label counts
     <view>/tag=<attempt>/       differences of a derived view; whole counts in whole versions
 """
@@ -20,15 +21,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import extract_hashtags
-from postlytics.operators.upsert import KEPT_COLUMNS, reduce_updates
+from postlytics.operators.upsert import KEPT_COLUMNS, merge_reduced, reduce_updates, with_places
 from postlytics.schemas import POST_COLUMNS, POST_STORE
+from postlytics.session import PUSHED_VALUES
 from postlytics.streaming.commit import BatchLog
 
 COMPACT_EVERY = 50
+BEFORE_THE_STREAM = -1
 
 
 def _summary_keys(rows: DataFrame) -> DataFrame:
@@ -66,11 +69,13 @@ def _add_up(counts: DataFrame, value: str) -> DataFrame:
             .filter(F.col(value) != 0))
 
 
-def _overlay(whole: DataFrame, changed: DataFrame) -> DataFrame:
-    """The whole table with the latest changed row of each id in place of its own."""
-    latest = (changed.groupBy("id").agg(F.max_by(F.struct(*POST_COLUMNS), "version").alias("row"))
-              .select("row.*"))
-    return whole.join(latest.select("id"), "id", "left_anti").unionByName(latest)
+def _counted(first: str, last: str, first_at: str, last_at: str, with_tags: bool) -> list[Column]:
+    """What counts need of a post: ``fixed`` by its first message, and ``latest`` by its last one."""
+    tags = extract_hashtags(f"{last}text") if with_tags else F.array().cast("array<string>")
+    return [F.struct(*[F.col(f"{first}{c}").alias(c) for c in KEPT_COLUMNS],
+                     F.col(first_at).alias("at")).alias("fixed"),
+            F.struct(F.col(f"{last}sentiment").alias("sentiment"), tags.alias("tags"),
+                     F.col(last_at).alias("at")).alias("latest")]
 
 
 class StoredPosts:
@@ -82,81 +87,102 @@ class StoredPosts:
     def _read(self, table: str, tags: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[self.log.path(table, tag) for tag in tags])
 
-    def posts(self) -> DataFrame | None:
-        """The current table, or None before the first commit."""
-        tags = self.log.tags_from_whole()
-        if not tags:
-            return None
+    def _merged(self, tags: list[str]) -> DataFrame:
         whole = self._read("posts", tags[:1])
-        return whole if len(tags) == 1 else _overlay(whole, self._read("changed", tags[1:]))
-
-    def view(self, name: str) -> DataFrame | None:
+        if not tags[1:]:
+            return whole
+        updates = self._read("updates", tags[1:]).groupBy("id").agg(
+            F.min_by("first", "first.at").alias("first"), F.max_by("last", "last.at").alias("last"),
+            F.max("processed_at").alias("touched_at"))
+        return merge_reduced(whole, updates, F.col("touched_at"))
+
+    def posts(self) -> DataFrame:
+        """The current table."""
+        return self._merged(self.log.tags_from_whole()).select(*POST_COLUMNS)
+
+    def view(self, name: str) -> DataFrame:
         """Current counts of a view that the job keeps."""
         if name == "summaries":
             return self.log.read_latest(name)
-        tags = self.log.tags_from_whole()
-        return _add_up(self._read(name, tags), VIEWS[name][1]) if tags else None
-
-    def _changed_rows(self, updates: DataFrame, versions: DataFrame, version: int,
-                      now: dt.datetime, with_tags: bool) -> DataFrame:
-        """New rows of the updated ids; ``replaced`` holds what counts need of the row before, or null
-        for a new id."""
-        tags = extract_hashtags("text") if with_tags else F.array().cast("array<string>")
-        before = F.struct(*KEPT_COLUMNS, "sentiment", tags.alias("tags"))
-        stored = (versions.join(updates.select("id"), "id").select("id", "version", before.alias("row"))
-                  .groupBy("id").agg(F.max_by("row", "version").alias("replaced")))
-        known = F.col("replaced").isNotNull()
-        columns = {c: F.when(known, F.col(f"replaced.{c}")).otherwise(F.col(f"first.{c}"))
-                   if c in KEPT_COLUMNS else F.col(f"last.{c}")
-                   for c in POST_COLUMNS if c not in ("id", "processed_at")}
-        columns |= {"id": F.col("id"), "processed_at": F.lit(now).cast("timestamp")}
-        return updates.join(stored, "id", "left").select(
-            *[columns[c].alias(c) for c in POST_COLUMNS],
-            F.lit(version).cast("bigint").alias("version"), "replaced")
-
-    def advance(self, batch_id: int, updates: DataFrame, initial: DataFrame | None,
-                now: dt.datetime, order_col: str = "msg_offset", views: tuple[str, ...] = (),
-                extra: dict[str, DataFrame] | None = None) -> None:
-        """Apply one micro-batch of flat updates and commit its rows, counts and ``extra`` tables
-        together. ``initial`` is the table before the first micro-batch; None is an empty one."""
-        log, tag = self.log, self.log.begin(batch_id)
-        tags = log.tags_from_whole()
-        if tags:
-            whole = self._read("posts", tags[:1])
-        elif initial is not None:
-            whole = initial.select(*POST_COLUMNS)
-        else:
-            whole = self.spark.createDataFrame([], POST_STORE)
-        versions = whole.withColumn("version", F.lit(-1).cast("bigint"))
-        if tags[1:]:
-            versions = versions.unionByName(self._read("changed", tags[1:]).drop("replaced"))
-        # Written before they are joined, so that the planner knows their size.
-        reduced = log.write_table(tag, "updates", reduce_updates(updates, order_col))
-        changed = log.write_table(tag, "changed", self._changed_rows(
-            reduced, versions, batch_id, now, "hashtags" in views))
-
-        compact = not tags or len(tags) > self.compact_every
-        if compact:
-            gathered = changed if not tags[1:] else self._read("changed", [*tags[1:], tag])
-            log.write_table(tag, "posts", _overlay(whole, gathered))
-
-        counted = [*KEPT_COLUMNS, "sentiment", "tags", "n"]
-        rows = (changed.withColumn("tags", extract_hashtags("text")).withColumn("n", F.lit(1))
-                .select(*counted)
-                .unionByName(changed.filter(F.col("replaced").isNotNull())
-                             .select("replaced.*", F.lit(-1).alias("n"))))
-        if not tags:
-            rows = rows.unionByName(whole.withColumn("tags", extract_hashtags("text"))
-                                    .withColumn("n", F.lit(1)).select(*counted))
+        return _add_up(self._read(name, self.log.tags_from_whole()), VIEWS[name][1])
+
+    def create(self, initial: DataFrame | None, now: dt.datetime, views: tuple[str, ...] = (),
+               extra: dict[str, DataFrame] | None = None) -> None:
+        """Commit the tables as they are before the first micro-batch, unless the job has some already.
+        Without ``initial`` they are empty. ``extra`` tables are committed with them."""
+        if self.log.latest_tag() is not None:
+            return
+        tag = self.log.begin(BEFORE_THE_STREAM)
+        posts = self._write_posts(tag, with_places(
+            self.spark.createDataFrame([], POST_STORE) if initial is None else initial))
+        rows = posts.select(F.struct(*_counted("", "", "first_at", "last_at", "hashtags" in views))
+                            .alias("current"), F.lit(1).alias("n"))
+        self._write_counts(tag, rows, now, views, whole=True)
+        for name, table in (extra or {}).items():
+            self.log.write_table(tag, name, table)
+        self.log.commit(BEFORE_THE_STREAM, tag)
+
+    def _write_posts(self, tag: str, posts: DataFrame) -> DataFrame:
+        """Sorted by id and with Bloom filters of the ids, so that looking up a few reads a few row groups."""
+        path = self.log.path("posts", tag)
+        (posts.repartitionByRange("id").sortWithinPartitions("id").write
+         .option("parquet.bloom.filter.enabled#id", "true").parquet(path))
+        return self.spark.read.parquet(path)
+
+    def _write_counts(self, tag: str, rows: DataFrame, now: dt.datetime, views: tuple[str, ...],
+                      whole: bool) -> None:
+        """Add signed ``rows`` to the counts. A view starts anew from ``rows`` where nothing is committed."""
+        flat = rows.select("current.fixed.*", "current.latest.sentiment", "current.latest.tags", "n")
+        first = self.log.latest_tag() is None
         for name in ("summaries", *views):
             keys, value = VIEWS[name]
-            counts = keys(rows).withColumnRenamed("n", value)
-            if tags and (compact or name == "summaries"):
+            counts = keys(flat).withColumnRenamed("n", value)
+            if not first and (whole or name == "summaries"):
                 counts = counts.unionByName(self.view(name).select(*counts.columns))
             counts = _add_up(counts, value)
             if name == "summaries":
                 counts = counts.withColumn("last_updated", F.lit(now).cast("timestamp"))
-            log.write_table(tag, name, counts)
+            self.log.write_table(tag, name, counts)
+
+    def _rows_before(self, updates: DataFrame, tags: list[str], with_tags: bool) -> DataFrame:
+        """``replaced``: what counts need of the stored rows of updated ids."""
+        whole = self._read("posts", tags[:1])
+        ids = updates.select("id").limit(PUSHED_VALUES + 1).collect()
+        if len(ids) <= PUSHED_VALUES:
+            whole = whole.filter(F.col("id").isin([row["id"] for row in ids]))
+        stored = whole.join(updates.select("id"), "id").select(
+            "id", *_counted("", "", "first_at", "last_at", with_tags))
+        if tags[1:]:
+            stored = stored.unionByName(self._read("updates", tags[1:]).join(updates.select("id"), "id").select(
+                "id", *_counted("first.", "last.", "first.at", "last.at", with_tags)))
+        return stored.groupBy("id").agg(F.struct(
+            F.min_by("fixed", "fixed.at").alias("fixed"),
+            F.max_by("latest", "latest.at").alias("latest")).alias("replaced"))
+
+    def advance(self, batch_id: int, updates: DataFrame, now: dt.datetime, order_col: str = "msg_offset",
+                views: tuple[str, ...] = (), extra: dict[str, DataFrame] | None = None) -> None:
+        """Apply one micro-batch of flat updates and commit its rows, counts and ``extra`` tables
+        together."""
+        log, tag = self.log, self.log.begin(batch_id)
+        tags, with_tags = log.tags_from_whole(), "hashtags" in views
+        # Written before they are joined, so that the planner knows their size.
+        reduced = log.write_table(tag, "reduced", reduce_updates(updates, order_col))
+        fixed, latest = _counted("first.", "last.", "first.at", "last.at", with_tags)
+        before, after = F.col("replaced"), F.struct(fixed, latest)
+        written = log.write_table(tag, "updates", (
+            reduced.join(self._rows_before(reduced, tags, with_tags), "id", "left")
+            .withColumns({"update": after, "processed_at": F.lit(now).cast("timestamp")})
+            .withColumn("current", F.struct(
+                F.when(before["fixed"]["at"] <= F.col("update.fixed.at"), before["fixed"])
+                .otherwise(F.col("update.fixed")).alias("fixed"),
+                F.when(before["latest"]["at"] > F.col("update.latest.at"), before["latest"])
+                .otherwise(F.col("update.latest")).alias("latest"))).drop("update")))
+        compact = len(tags) > self.compact_every
+        if compact:
+            self._write_posts(tag, self._merged([*tags, tag]))
+        self._write_counts(tag, written.select("current", F.lit(1).alias("n")).unionByName(
+            written.filter(before.isNotNull()).select(before.alias("current"), F.lit(-1).alias("n"))),
+            now, views, compact)
         for name, table in (extra or {}).items():
             log.write_table(tag, name, table)
         log.commit(batch_id, tag, whole=compact)

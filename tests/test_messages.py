@@ -88,8 +88,9 @@ def test_only_one_object_and_only_arrays_of_strings(spark):
     # Deliberately corrupted messages, made up for the test.
     values = ['{"id":"1"}{"id":"2"}', '{"id":"1"} x}', '{"id":"1","hashtags":"[\\"a\\"]"}',
               '{"id":"1","hashtags":["a","b"]}', '{"id":"1","hashtags":[]}',
-              '{"id":"1","hashtags":["a",null]}', '{"id":"1","hashtags":[1]}']
+              '{"id":"1","hashtags":["a",null]}', '{"id":"1","hashtags":[1]}',
+              '{"id":"1"}] junk', '{"id":"1"}] [{"id":"2"}', '{"id":"1"}} {"b":{}', '{"id":"1"},"v":{"a":2}']
     rows = spark.createDataFrame(list(enumerate(values)), "msg_offset long, value string")
     found = [(r["corrupt"], r["hashtags"]) for r in msg.decode_messages(rows).orderBy("msg_offset").collect()]
     assert found == [(True, None), (True, None), (False, None), (False, ["a", "b"]), (False, []),
-                     (False, None), (False, None)]
+                     (False, None), (False, None)] + [(True, None)] * 4

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import time
 
 import pytest
 
@@ -16,10 +17,10 @@ from postlytics.operators.runs import run_log
 from postlytics.operators.posts import count_by_hashtag, count_by_user, hourly_volume
 from postlytics.operators.summaries import summary_counts
 from postlytics.operators.upsert import upsert_posts
-from postlytics.plans import stream_jobs
+from postlytics.plans import batch_jobs, stream_jobs
 from postlytics.plans.common import table
-from postlytics.sources.messages import (decode_enriched, read_enriched_stream,
-                                         read_message_stream)
+from postlytics.sources.messages import decode_enriched, decode_rejected, read_message_stream
+from postlytics.sources.topics import Topics
 from postlytics.streaming import jobs
 from postlytics.streaming.commit import BatchLog
 from postlytics.streaming.store import StoredPosts
@@ -49,16 +50,19 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("compact_every,from_empty", [(50, False), (1, False), (2, True)])
-def test_store_stream_parity_and_restart(spark, odd_dir, scratch, compact_every, from_empty):
+@pytest.mark.parametrize("compact_every,from_empty,order", [
+    (50, False, (0, 1, 2, 3)), (1, False, (3, 2, 1, 0)), (2, True, (2, 0, 3, 1))])
+def test_store_stream_parity_and_restart(spark, odd_dir, scratch, compact_every, from_empty, order):
+    """Whatever the order in which the files arrive, the table is that of one batch upsert."""
     messages = table(spark, odd_dir, "post_messages")
     stored = table(spark, odd_dir, "post_store")
     initial = None if from_empty else stored
     parts = _split(messages, "msg_offset", os.path.join(scratch, "parts"), 4)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    for i in (0, 1, 2):
+    for i in order[:3]:
         _land(spark, parts[i], landing, f"f{i}")
+        time.sleep(0.02)  # the source takes files by their time
     root = os.path.join(scratch, "store")
 
     def run():
@@ -68,12 +72,12 @@ def test_store_stream_parity_and_restart(spark, odd_dir, scratch, compact_every,
                                       views=("hashtags", "hourly", "users"),
                                       compact_every=compact_every, trigger=DRAIN)[1]
     run()
-    _land(spark, parts[3], landing, "f3")
+    _land(spark, parts[order[3]], landing, "last")
     store = run()
     expected = upsert_posts(stored.limit(0) if from_empty else stored,
                             msg.flatten_messages(msg.accepted_messages(messages), NOW), NOW)
     assert _same(store.posts(), expected)
-    assert spark.read.parquet(root + "/_commits").count() == 4
+    assert spark.read.parquet(root + "/_commits").count() == 5  # the first table, then four micro-batches
     assert _same(store.view("summaries").drop("last_updated"), summary_counts(expected))
     assert _same(store.view("hashtags"), count_by_hashtag(expected))
     assert _same(store.view("users"), count_by_user(expected))
@@ -86,20 +90,32 @@ def test_small_micro_batch_writes_only_its_own_rows(spark, odd_dir, scratch):
     updates = msg.flatten_messages(msg.accepted_messages(messages), NOW)
     one_id = updates.orderBy("id").first()["id"]
     store = StoredPosts(BatchLog(spark, scratch))
-    store.advance(0, updates, table(spark, odd_dir, "post_store"), NOW)
-    store.advance(1, updates.filter(F.col("id") == one_id), None, NOW)
+    store.create(table(spark, odd_dir, "post_store"), NOW)
+    store.advance(0, updates, NOW)
+    store.advance(1, updates.filter(F.col("id") == one_id), NOW)
     tag = store.log.latest_tag()
-    assert [r["id"] for r in spark.read.parquet(store.log.path("changed", tag)).collect()] == [one_id]
+    assert [r["id"] for r in spark.read.parquet(store.log.path("updates", tag)).collect()] == [one_id]
     assert not os.path.exists(store.log.path("posts", tag))
 
 
+def test_created_tables_stay(spark, odd_dir, scratch):
+    store = StoredPosts(BatchLog(spark, scratch))
+    store.create(None, NOW)
+    assert store.posts().count() == 0 and store.view("summaries").count() == 0
+    store.create(table(spark, odd_dir, "post_store"), NOW)
+    assert store.posts().count() == 0
+
+
 def test_redelivery_filter_across_batches(spark, odd_dir, scratch):
     messages = table(spark, odd_dir, "post_messages").select("msg_offset", "msg_key", "value")
     parts = _split(messages, "msg_offset", os.path.join(scratch, "parts"), 4)
-    stream = read_message_stream(spark, os.path.join(scratch, "parts") + "/*", messages.schema,
+    for i in (2, 3, 0, 1):
+        _land(spark, parts[i], os.path.join(scratch, "landing"), f"f{i}")
+        time.sleep(0.02)
+    stream = read_message_stream(spark, os.path.join(scratch, "landing") + "/*", messages.schema,
                                  max_files_per_trigger=1)
     _, log = jobs.drop_redeliveries_stream(stream, os.path.join(scratch, "dedup"), DRAIN)
-    kept = log.read_all("kept")
+    kept = jobs.read_kept(log)
     first = messages.filter(F.col("value").isNotNull()).groupBy("value").agg(
         F.min("msg_offset").alias("msg_offset"))
     expected = (messages.join(first.select("msg_offset"), "msg_offset", "left_semi")
@@ -153,53 +169,93 @@ def test_batch_counts_and_metrics_per_micro_batch(spark, odd_dir, scratch):
     summed = per_batch.groupBy("grouping", "key").agg(F.sum("post_count").alias("post_count"))
     assert _same(summed, report_counts(jobs.enrich_messages(messages)))
     metrics = os.path.join(scratch, "metrics")
-    jobs.enrich_post_stream(stream(), os.path.join(scratch, "enrich"), DRAIN,
-                            metrics_dir=metrics)
+    jobs.enrich_post_stream(stream(), Topics.folder(os.path.join(scratch, "topics")),
+                            os.path.join(scratch, "enrich"), DRAIN, metrics_dir=metrics)
     rows = spark.read.parquet(metrics).collect()
     assert sorted(r["batch_id"] for r in rows) == ["0", "1", "2"]
     assert sum(r["records_processed"] for r in rows) == messages.count()
     assert all(r["execution_type"] == "streaming" and r["processing_time"] > 0 for r in rows)
 
 
-def test_ensure_tables_is_idempotent(spark, scratch):
-    from postlytics.sources.tables import ensure_tables
-    paths = ensure_tables(spark, scratch)
-    spark.read.parquet(paths["post_store"]).limit(0).write.mode("overwrite").parquet(
-        os.path.join(scratch, "copy"))
-    again = ensure_tables(spark, scratch)
-    assert paths == again
-    assert spark.read.parquet(paths["run_metrics"]).count() == 0
-    assert "processed_at" in spark.read.parquet(paths["post_store"]).columns
-
-
-def test_enrich_restart_neither_loses_nor_repeats(spark, odd_dir, scratch):
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_enrich_restart_neither_loses_nor_repeats(spark, odd_dir, scratch, format):
     messages = table(spark, odd_dir, "post_messages")
     parts = _split(messages, "msg_offset", os.path.join(scratch, "parts"), 3)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    root = os.path.join(scratch, "enrich")
+    topics = Topics.folder(os.path.join(scratch, "topics"), format)
 
     def run():
         stream = read_message_stream(spark, landing + "/*", messages.schema,
                                      max_files_per_trigger=1)
-        return jobs.enrich_post_stream(stream, root, DRAIN)[1]
+        jobs.enrich_post_stream(stream, topics, os.path.join(scratch, "enrich"), DRAIN)
+
+    def published():
+        return decode_enriched(topics.read(spark, jobs.ENRICHED)).select(*jobs.ENRICHED_COLUMNS)
     for i in (0, 1):
         _land(spark, parts[i], landing, f"f{i}")
     run()
     _land(spark, parts[2], landing, "f2")
     run()
-    log = run()  # nothing new: no micro-batch, nothing repeated
-    published = decode_enriched(spark.read.parquet(log.path("enriched_messages")))
-    assert _same(published, jobs.enrich_messages(messages))
+    run()  # nothing new: no micro-batch, nothing repeated
+    assert _same(published(), jobs.enrich_messages(messages))
     corrupt = msg.quarantine_messages(messages).filter(F.col("reason") == "corrupt")
-    assert _same(log.read_all("quarantine"), corrupt)
+    assert _same(decode_rejected(topics.read(spark, jobs.QUARANTINED)), corrupt)
     # A file left by an attempt that stopped before its micro-batch completed stays out of sight.
-    stopped = os.path.join(scratch, "stopped")
-    spark.read.parquet(log.path("enriched_messages")).coalesce(1).write.parquet(stopped)
-    left = next(f for f in os.listdir(stopped) if f.endswith(".parquet"))
-    shutil.copy(os.path.join(stopped, left), log.path("enriched_messages"))
-    again = decode_enriched(spark.read.parquet(log.path("enriched_messages")))
-    assert _same(again, jobs.enrich_messages(messages))
+    part = os.path.join(scratch, "topics", f"topic={jobs.ENRICHED}")
+    file = next(f for f in os.listdir(part) if f.endswith(format))
+    shutil.copy(os.path.join(part, file), os.path.join(part, f"left-{file}"))
+    assert _same(published(), jobs.enrich_messages(messages))
+    # The topic reads as a stream, too.
+    query = (topics.read_stream(spark, jobs.ENRICHED).writeStream.format("memory")
+             .queryName(f"back_{format}").option("checkpointLocation", os.path.join(scratch, "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    back = decode_enriched(spark.table(f"back_{format}")).select(*jobs.ENRICHED_COLUMNS)
+    assert _same(back, jobs.enrich_messages(messages))
+
+
+def test_whole_system_from_nothing_with_a_stop(spark, odd_dir, scratch):
+    messages, metrics = (table(spark, odd_dir, name) for name in ("post_messages", "run_metrics"))
+    base, root = os.path.join(scratch, "tables"), os.path.join(scratch, "system")
+    half = messages.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    # The later half of the topic comes first, and the system stops after it.
+    messages.filter(F.col("msg_offset") > half).write.parquet(f"{base}/post_messages.parquet/part=1")
+    metrics.limit(5).write.parquet(f"{base}/run_metrics.parquet/part=1")
+    source = {"post_messages": messages.schema, "run_metrics": metrics.schema}
+
+    def stream(spark, base_dir, name, schema=None):
+        return read_message_stream(spark, f"{base_dir}/{name}.parquet/*", source[name])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stream_jobs, "_stream", stream)
+        stream_jobs.fill_empty_store(spark, base, root=root)
+        messages.filter(F.col("msg_offset") <= half).write.parquet(f"{base}/post_messages.parquet/part=2")
+        metrics.write.parquet(f"{base}/run_metrics.parquet/part=2")
+        found = stream_jobs.fill_empty_store(spark, base, root=root).cache()
+        again = stream_jobs.fill_empty_store(spark, base, root=root)
+        assert _same(found, again)
+    expected = upsert_posts(table(spark, odd_dir, "post_store").limit(0),
+                            msg.flatten_messages(msg.accepted_messages(messages), NOW), NOW)
+    posts = found.filter("table_name = 'posts'").select(
+        F.col("row_key").alias("id"), F.col("label").alias("sentiment"), F.col("amount").alias("retweet_count"))
+    assert _same(posts, expected.select("id", "sentiment", "retweet_count"))
+    sums = {r[0]: r[1] for r in found.groupBy("table_name").agg(F.sum("amount")).collect()}
+    assert {sums[f"{kind}_summary"] for kind in ("month", "language", "sentiment")} == {expected.count()}
+    runs = found.filter("table_name = 'runs'").orderBy(F.col("row_key").cast("int")).collect()
+    assert [int(r.row_key) for r in runs] == list(range(1, len(runs) + 1))
+    # Each start that found new posts reported on them.
+    assert [r.label for r in runs[-2:]] == ["batch", "batch"] and runs[-1].amount == expected.count()
+    assert len(runs) - 2 == metrics.select("run_id", "batch_id").distinct().count()
+
+
+def test_batch_runs_and_streamed_runs_share_a_log(spark, odd_dir, scratch):
+    stream = read_message_stream(spark, os.path.join(odd_dir, "{run_metrics.parquet}"),
+                                 table(spark, odd_dir, "run_metrics").schema)
+    batch_jobs.batch_report(spark, odd_dir, run_log_dir=scratch)
+    _, log = jobs.store_run_metrics_stream(stream, scratch, DRAIN)
+    kinds = jobs.read_run_log(log).orderBy("id").collect()
+    assert kinds[-1].execution_type == "batch" and len(kinds) > 1
+    assert kinds[-1].records_processed == table(spark, odd_dir, "post_store").count()
 
 
 @pytest.mark.parametrize("n", [3, 20, 400])
@@ -215,21 +271,6 @@ def test_live_feed_incremental_matches_recompute(spark, sf001_dir, scratch, n):
     assert _same(log.read_latest("feed"), expected)
 
 
-def test_enriched_messages_read_back(spark, odd_dir, scratch):
-    messages = table(spark, odd_dir, "post_messages")
-    _, log = jobs.enrich_post_stream(
-        read_message_stream(spark, os.path.join(odd_dir, "{post_messages.parquet}"),
-                            messages.schema), os.path.join(scratch, "enrich"), DRAIN)
-    stream = read_enriched_stream(spark, log.path("enriched_messages"))
-    q = (stream.writeStream.format("memory").queryName("enriched_back")
-         .option("checkpointLocation", os.path.join(scratch, "ck"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    back = spark.table("enriched_back")
-    expected = jobs.enrich_messages(messages).select(*back.columns)
-    assert _same(back, expected)
-
-
 def test_dashboard_panels_agree_with_their_tables(spark, odd_dir):
     panels = stream_jobs.live_dashboard(spark, odd_dir)
     base, changes = table(spark, odd_dir, "post_store"), table(spark, odd_dir, "post_changes")
