@@ -80,9 +80,9 @@ def stream_change_summaries(spark, base_dir, trigger=DRAIN, root=None):
     """Month, language and label counts kept current by the change-event stream."""
     root = root or new_run_dir(spark, "change-summaries")
     base = table(spark, base_dir, "post_store")
-    _, log = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
-                                          base, root, 20, trigger, with_summaries=True)
-    return log.read_latest("summaries")
+    _, live = jobs.live_posts_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES), base, root,
+                                     trigger=trigger)
+    return live.summaries()
 
 
 def quarantine_messages(spark, base_dir, trigger=DRAIN, root=None):
@@ -142,9 +142,9 @@ def live_recent_feed(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):
     """The recent-post list after the whole change stream."""
     root = root or new_run_dir(spark, "recent-feed")
     base = table(spark, base_dir, "post_store")
-    _, log = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
-                                          base, root, n, trigger)
-    return log.read_latest("feed")
+    _, live = jobs.live_posts_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES), base, root, n,
+                                     trigger)
+    return live.feed()
 
 
 def live_dashboard(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):
@@ -152,12 +152,11 @@ def live_dashboard(spark, base_dir, n: int = 20, trigger=DRAIN, root=None):
     with every micro-batch."""
     root = root or new_run_dir(spark, "dashboard")
     base = table(spark, base_dir, "post_store")
-    _, posts = jobs.live_recent_feed_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES),
-                                            base, f"{root}/posts", n, trigger, with_summaries=True)
+    _, live = jobs.live_posts_stream(_stream(spark, base_dir, "post_changes", POST_CHANGES), base,
+                                     f"{root}/posts", n, trigger)
     _, runs = jobs.store_run_metrics_stream(_stream(spark, base_dir, "run_metrics", RUN_METRICS),
                                             f"{root}/runs", trigger)
-    return dashboard_panels(posts.read_latest("summaries"), jobs.read_run_log(runs),
-                            posts.read_latest("feed"))
+    return dashboard_panels(live.summaries(), jobs.read_run_log(runs), live.feed())
 
 
 # Reference SQL (DuckDB dialect): the final state each streaming job reaches. The store

@@ -1,14 +1,18 @@
-"""State of the live recent-post list, kept by id bucket.
+"""The live list of recent posts and the live counts, advanced by the posts that change.
 
-The per-id change summary (see :mod:`postlytics.operators.changes`) is stored partitioned by
-a hash bucket of the id. A micro-batch merges its own summary into the buckets its ids fall
-in and rewrites only those, and a manifest names the attempt holding each bucket.
+Spark's streaming state folds the change events of each post into one summary (see
+:func:`postlytics.operators.changes.summarize_changes`), and a micro-batch receives the summaries of the posts
+that it touches. Their effect on the counts is the difference between these posts before and after, so no
+micro-batch counts the table anew. The list is advanced from the list before; it is derived from all summaries
+and the post table only where posts from below may move up, as after deletes.
 
-The list itself is advanced from the previous list: ids untouched by the micro-batch keep
-their place, touched ids that are present and were inserted by an event are re-ranked, and
-the result is exact whenever its last entry still ranks at or above the previous list's
-last entry (no id outside the old list can then rank higher). Otherwise the list is
-recomputed from the whole state and the base table.
+Layout below the job folder (attempts and commits as in :class:`BatchLog`)::
+
+    base/tag=<attempt>/         what counts need of the post table, sorted by id; in the first version
+    folded/tag=<attempt>/       the summaries of all changed posts, in some versions
+    changes/tag=<attempt>/      the summaries of touched posts
+    summaries/tag=<attempt>/    month, language and label counts
+    feed/tag=<attempt>/         the list, with its ranking key
 """
 
 from __future__ import annotations
@@ -17,97 +21,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators import changes as ch
-from postlytics.session import ensure_checkpoint_dir
+from postlytics.operators.summaries import SUMMARY_KINDS, summary_counts
+from postlytics.schemas import POST_CHANGES
 from postlytics.streaming.commit import BatchLog
+from postlytics.streaming.store import BEFORE_THE_STREAM, COMPACT_EVERY, rows_of_ids, write_by_id
+
+KEYS = list(SUMMARY_KINDS)
+
+
+class LivePosts:
+    """The list of the ``n`` most recently inserted posts of ``base``, and counts of all its posts."""
+
+    def __init__(self, log: BatchLog, base: DataFrame, n: int, compact_every: int = COMPACT_EVERY):
+        self.log, self.spark, self.base, self.n = log, log.spark, base, n
+        self.compact_every = compact_every
+
+    def feed(self) -> DataFrame:
+        return self.log.read_latest("feed").drop("inserted_seq")
+
+    def summaries(self) -> DataFrame:
+        return self.log.read_latest("summaries")
+
+    def create(self) -> None:
+        """Commit list and counts as they are before the first change, unless the job has some already."""
+        log = self.log
+        if log.latest_tag() is not None:
+            return
+        tag = log.begin(BEFORE_THE_STREAM)
+        write_by_id(self.base.select("id", *KEYS), log.path("base", tag))
+        nothing = ch.summarize_changes(self.spark.createDataFrame([], POST_CHANGES))
+        log.write_table(tag, "folded", nothing.withColumn("version", F.lit(BEFORE_THE_STREAM).cast("bigint")))
+        log.write_table(tag, "summaries", summary_counts(self.base))
+        log.write_table(tag, "feed", ch.recent_feed_keyed(
+            self.base.withColumn("inserted_seq", F.lit(None).cast("bigint")), self.n))
+        log.commit(BEFORE_THE_STREAM, tag)
+
+    def _folded(self, tags: list[str]) -> DataFrame:
+        """The latest summary of every post that has changed."""
+        rows = self.spark.read.parquet(self.log.path("folded", tags[0]),
+                                       *[self.log.path("changes", tag) for tag in tags[1:]])
+        columns = [c for c in rows.columns if c != "id"]
+        return rows.groupBy("id").agg(F.max_by(F.struct(*columns), "version").alias("row")).select("id", "row.*")
+
+    def advance(self, batch_id: int, touched: DataFrame) -> None:
+        """Apply one micro-batch of summaries and commit its list and counts together."""
+        log, tag, tags = self.log, self.log.begin(batch_id), self.log.tags_from_whole()
+        touched = log.write_table(tag, "changes", touched.withColumn("version", F.lit(batch_id).cast("bigint")))
+        ids = touched.select("id")
+        stored = rows_of_ids(log.read_all("base"), ids)
+        before = ch.apply_change_summary(stored, self._folded(tags).join(ids, "id", "left_semi"), KEYS)
+        after = ch.apply_change_summary(stored, touched, KEYS)
+        counts = (self.summaries().unionByName(summary_counts(after))
+                  .unionByName(summary_counts(before).withColumn("post_count", -F.col("post_count")))
+                  .groupBy("summary_kind", "summary_key").agg(F.sum("post_count").alias("post_count")))
+        log.write_table(tag, "summaries", counts.filter("post_count <> 0"))
+        log.write_table(tag, "feed", self._next_feed(touched, [*tags, tag]))
+        compact = len(tags) > self.compact_every
+        if compact:
+            log.write_table(tag, "folded", self._folded([*tags, tag]))
+        log.commit(batch_id, tag, whole=compact)
 
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-class BucketedChangeState:
-    def __init__(self, log: BatchLog, buckets: int | None = None):
-        self.log, self.spark, self.buckets = log, log.spark, buckets
-
-    def manifest(self) -> DataFrame | None:
-        tag = self.log.latest_tag()
-        return None if tag is None else self.spark.read.parquet(self.log.path("state_manifest",
-                                                                              tag))
-
-    def rows(self, manifest: DataFrame, buckets: DataFrame | None = None) -> DataFrame | None:
-        live = manifest if buckets is None else manifest.join(F.broadcast(buckets), "_pb",
-                                                              "left_semi")
-        # One holder per bucket: bounded by the bucket count.
-        holders = [r[0] for r in live.select("holder").distinct().collect()]
-        if not holders:
-            return None
-        df = (self.spark.read.option("basePath", self.log.path("state"))
-              .parquet(*[self.log.path("state", h) for h in holders]))
-        keep = F.broadcast(live.select(F.col("holder").alias("tag"), "_pb"))
-        return df.join(keep, ["tag", "_pb"], "left_semi").drop("tag")
-
-    def advance(self, batch_id: int, events: DataFrame, base: DataFrame, n: int,
-                extra=None) -> None:
-        """Merge one micro-batch of change events, write the touched buckets, the manifest
-        and the list (plus ``extra(manifest)`` tables), then commit."""
-        log, tag = self.log, self.log.begin(batch_id)
-        ensure_checkpoint_dir(self.spark)
-        manifest = self.manifest()
-        if manifest is None and not self.buckets:
-            rows = base.count()
-            self.buckets = max(1, -(-rows // ROWS_PER_BUCKET))
-        elif manifest is not None:
-            self.buckets = manifest.select("_buckets").first()[0]
-        delta = ch.summarize_changes(events).withColumn("_pb", _bucket(self.buckets))
-        delta = delta.checkpoint(eager=True)
-        touched = delta.select("_pb").distinct()
-        old = None if manifest is None else self.rows(manifest, touched)
-        merged = delta.drop("_pb") if old is None else ch.merge_change_summaries(
-            old.drop("_pb"), delta.drop("_pb"))
-        (merged.withColumn("_pb", _bucket(self.buckets)).repartition("_pb")
-         .write.partitionBy("_pb").parquet(log.path("state", tag)))
-        if manifest is None:
-            new_manifest = touched
-        else:
-            new_manifest = manifest.select("_pb").unionByName(touched).distinct()
-        holder = F.col("holder")
-        if manifest is not None:
-            new_manifest = (new_manifest.join(manifest.select("_pb", "holder"), "_pb", "left")
-                            .join(touched.withColumn("_t", F.lit(True)), "_pb", "left")
-                            .select("_pb", F.when(F.col("_t"), F.lit(tag)).otherwise(holder)
-                                    .alias("holder")))
-        else:
-            new_manifest = new_manifest.withColumn("holder", F.lit(tag))
-        new_manifest = log.write_table(tag, "state_manifest",
-                                       new_manifest.withColumn("_buckets",
-                                                               F.lit(self.buckets)).coalesce(1))
-        feed = self._next_feed(new_manifest, delta, base, n)
-        feed = log.write_table(tag, "feed_state", feed)
-        log.write_table(tag, "feed", feed.drop("inserted_seq"))
-        for name, df in (extra(new_manifest) if extra else {}).items():
-            log.write_table(tag, name, df)
-        log.commit(batch_id, tag)
-
-    def _next_feed(self, manifest: DataFrame, delta: DataFrame, base: DataFrame,
-                   n: int) -> DataFrame:
-        prev_tag = self.log.latest_tag()
-        if prev_tag is not None:
-            prev = self.spark.read.parquet(self.log.path("feed_state", prev_tag)).drop("rank")
-            keys = [r["inserted_seq"] for r in prev.select("inserted_seq").collect()]  # <= n
-            if len(keys) == n and all(k is not None for k in keys):
-                ids = delta.select("id")
-                touched = self.rows(manifest, delta.select("_pb").distinct())
-                fresh = (touched.join(ids, "id", "left_semi")
-                         .filter(F.col("decided.op") == "INSERT")
-                         .select(*[F.col(f"latest.{c}").alias(c) if c != "id" else F.col("id")
-                                   for c in ch.FEED_COLUMNS], "inserted_seq"))
-                kept = prev.join(ids, "id", "left_anti")
-                cand = ch.recent_feed_keyed(kept.unionByName(fresh), n).persist()
-                got = [r["inserted_seq"] for r in cand.select("inserted_seq").collect()]
-                if len(got) == n and all(k is not None for k in got) and min(got) >= min(keys):
-                    return cand
-                cand.unpersist()
-        state = self.rows(manifest).drop("_pb")
-        return ch.recent_feed_keyed_from_changes(base, state, n)
+    def _next_feed(self, touched: DataFrame, tags: list[str]) -> DataFrame:
+        previous = self.log.read_latest("feed").drop("rank")
+        fresh = touched.filter(F.col("decided.op") == "INSERT").select(
+            "id", *[F.col(f"latest.{c}") for c in ch.FEED_COLUMNS if c != "id"], "inserted_seq")
+        kept = previous.join(touched.select("id"), "id", "left_anti")
+        listed = ch.recent_feed_keyed(kept.unionByName(fresh), self.n).persist()
+        old, new = ([row[0] for row in rows.select("inserted_seq").collect()] for rows in (previous, listed))
+        # Posts outside the old list rank below all of it, so they stay out of a full list that ends no lower.
+        if len(old) == len(new) == self.n and None not in old + new and min(new) >= min(old):
+            return listed
+        listed.unpersist()
+        return ch.recent_feed_keyed_from_changes(self.base, self._folded(tags), self.n)

@@ -18,12 +18,11 @@ from postlytics.operators import changes as ch
 from postlytics.operators import messages as msg
 from postlytics.operators.runs import LOG_COLUMNS, LOG_ORDER, run_log_rows
 from postlytics.operators.sequence import assign_sequence
-from postlytics.operators.summaries import summary_counts
 from postlytics.schemas import REJECTED_MESSAGE_JSON, RUN_METRICS
 from postlytics.sources.messages import decode_enriched
 from postlytics.sources.topics import Topics
 from postlytics.streaming.commit import EVERY_TEN_SECONDS, BatchLog, run_stream
-from postlytics.streaming.feed import BucketedChangeState
+from postlytics.streaming.feed import LivePosts
 from postlytics.streaming.progress import MetricsPublisher
 from postlytics.streaming.store import COMPACT_EVERY, StoredPosts
 
@@ -242,30 +241,17 @@ def read_run_log(log: BatchLog) -> DataFrame:
 
 # -- live list of recent posts ----------------------------------------------------------
 
-def live_recent_feed_stream(changes: DataFrame, base: DataFrame, root: str, n: int = 20,
-                            trigger: dict | None = None, wait: bool = True,
-                            with_summaries: bool = False, buckets: int | None = None):
-    """Keep the ``n`` most recently inserted posts (and, ``with_summaries``, the month,
-    language and label counts) current while change events stream in.
-
-    The per-id change summary is kept by id bucket and only the buckets a micro-batch
-    touches are merged and rewritten; the list is advanced from the previous list and
-    recomputed from the state and the base table only when that cannot be exact (see
-    :mod:`postlytics.streaming.feed`).
+def live_posts_stream(changes: DataFrame, base: DataFrame, root: str, n: int = 20,
+                      trigger: dict | None = None, wait: bool = True, compact_every: int = COMPACT_EVERY):
+    """Keep the ``n`` most recently inserted posts and the month, language and label counts current while
+    change events on the table ``base`` stream in. Returns the query and the :class:`LivePosts` to read from.
     """
-    spark = changes.sparkSession
-    log = BatchLog(spark, root)
-    state = BucketedChangeState(log, buckets)
+    log = BatchLog(changes.sparkSession, root)
+    live = LivePosts(log, base, n, compact_every)
+    live.create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        extra = None
-        if with_summaries:
-            def extra(manifest):
-                current = ch.apply_change_summary(base, state.rows(manifest).drop("_pb"))
-                return {"summaries": summary_counts(current)}
-        state.advance(batch_id, batch, base, n, extra)
-
-    return run_stream(changes, handle, _checkpoint(root), trigger, wait), log
+        if not log.is_committed(batch_id):
+            live.advance(batch_id, batch)
 
+    return run_stream(ch.summarize_changes(changes), handle, _checkpoint(root), trigger, wait, "update"), live

@@ -78,6 +78,23 @@ def _counted(first: str, last: str, first_at: str, last_at: str, with_tags: bool
                      F.col(last_at).alias("at")).alias("latest")]
 
 
+def write_by_id(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows sorted by id and with Bloom filters of the ids, so that looking up a few reads a few row
+    groups."""
+    (rows.repartitionByRange("id").sortWithinPartitions("id").write
+     .option("parquet.bloom.filter.enabled#id", "true").parquet(path))
+    return rows.sparkSession.read.parquet(path)
+
+
+def rows_of_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of a table written by :func:`write_by_id`. Few ids are named to the Parquet reader, which skips the
+    row groups without them."""
+    few = ids.limit(PUSHED_VALUES + 1).collect()
+    if len(few) <= PUSHED_VALUES:
+        table = table.filter(F.col("id").isin([row["id"] for row in few]))
+    return table.join(ids, "id", "left_semi")
+
+
 class StoredPosts:
     """Read and advance the post table of one store job."""
 
@@ -113,8 +130,8 @@ class StoredPosts:
         if self.log.latest_tag() is not None:
             return
         tag = self.log.begin(BEFORE_THE_STREAM)
-        posts = self._write_posts(tag, with_places(
-            self.spark.createDataFrame([], POST_STORE) if initial is None else initial))
+        posts = write_by_id(with_places(
+            self.spark.createDataFrame([], POST_STORE) if initial is None else initial), self.log.path("posts", tag))
         rows = posts.select(F.struct(*_counted("", "", "first_at", "last_at", "hashtags" in views))
                             .alias("current"), F.lit(1).alias("n"))
         self._write_counts(tag, rows, now, views, whole=True)
@@ -122,13 +139,6 @@ class StoredPosts:
             self.log.write_table(tag, name, table)
         self.log.commit(BEFORE_THE_STREAM, tag)
 
-    def _write_posts(self, tag: str, posts: DataFrame) -> DataFrame:
-        """Sorted by id and with Bloom filters of the ids, so that looking up a few reads a few row groups."""
-        path = self.log.path("posts", tag)
-        (posts.repartitionByRange("id").sortWithinPartitions("id").write
-         .option("parquet.bloom.filter.enabled#id", "true").parquet(path))
-        return self.spark.read.parquet(path)
-
     def _write_counts(self, tag: str, rows: DataFrame, now: dt.datetime, views: tuple[str, ...],
                       whole: bool) -> None:
         """Add signed ``rows`` to the counts. A view starts anew from ``rows`` where nothing is committed."""
@@ -146,11 +156,7 @@ class StoredPosts:
 
     def _rows_before(self, updates: DataFrame, tags: list[str], with_tags: bool) -> DataFrame:
         """``replaced``: what counts need of the stored rows of updated ids."""
-        whole = self._read("posts", tags[:1])
-        ids = updates.select("id").limit(PUSHED_VALUES + 1).collect()
-        if len(ids) <= PUSHED_VALUES:
-            whole = whole.filter(F.col("id").isin([row["id"] for row in ids]))
-        stored = whole.join(updates.select("id"), "id").select(
+        stored = rows_of_ids(self._read("posts", tags[:1]), updates.select("id")).select(
             "id", *_counted("", "", "first_at", "last_at", with_tags))
         if tags[1:]:
             stored = stored.unionByName(self._read("updates", tags[1:]).join(updates.select("id"), "id").select(
@@ -179,7 +185,7 @@ class StoredPosts:
                 .otherwise(F.col("update.latest")).alias("latest"))).drop("update")))
         compact = len(tags) > self.compact_every
         if compact:
-            self._write_posts(tag, self._merged([*tags, tag]))
+            write_by_id(self._merged([*tags, tag]), log.path("posts", tag))
         self._write_counts(tag, written.select("current", F.lit(1).alias("n")).unionByName(
             written.filter(before.isNotNull()).select(before.alias("current"), F.lit(-1).alias("n"))),
             now, views, compact)

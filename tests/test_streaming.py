@@ -23,7 +23,8 @@ from postlytics.sources.messages import decode_enriched, decode_rejected, read_m
 from postlytics.sources.topics import Topics
 from postlytics.streaming import jobs
 from postlytics.streaming.commit import BatchLog
-from postlytics.streaming.store import StoredPosts
+from postlytics.session import apply_recommended_conf
+from postlytics.streaming.store import StoredPosts, rows_of_ids, write_by_id
 
 NOW = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
 DRAIN = {"availableNow": True}
@@ -133,17 +134,6 @@ def test_run_log_stream_skips_redeliveries(spark, odd_dir, scratch):
     assert _same(jobs.read_run_log(log), run_log(metrics))
 
 
-def test_live_feed_stream_equals_batch(spark, odd_dir, scratch):
-    base = table(spark, odd_dir, "post_store")
-    changes = table(spark, odd_dir, "post_changes")
-    parts = _split(changes, "change_seq", os.path.join(scratch, "parts"), 3)
-    stream = read_message_stream(spark, os.path.join(scratch, "parts") + "/*", changes.schema,
-                                 max_files_per_trigger=1)
-    _, log = jobs.live_recent_feed_stream(stream, base, os.path.join(scratch, "feed"), 20, DRAIN)
-    expected = ch.recent_feed(ch.apply_change_summary(base, ch.summarize_changes(changes)), 20)
-    assert len(parts) == 3 and _same(log.read_latest("feed"), expected)
-
-
 def test_uncommitted_attempt_is_invisible(spark, scratch):
     log = BatchLog(spark, os.path.join(scratch, "t"))
     df = spark.createDataFrame([(1,)], "x int")
@@ -258,17 +248,34 @@ def test_batch_runs_and_streamed_runs_share_a_log(spark, odd_dir, scratch):
     assert kinds[-1].records_processed == table(spark, odd_dir, "post_store").count()
 
 
-@pytest.mark.parametrize("n", [3, 20, 400])
-def test_live_feed_incremental_matches_recompute(spark, sf001_dir, scratch, n):
-    base = table(spark, sf001_dir, "post_store")
-    changes = table(spark, sf001_dir, "post_changes")
-    _split(changes, "change_seq", os.path.join(scratch, "parts"), 5)
-    stream = read_message_stream(spark, os.path.join(scratch, "parts") + "/*", changes.schema,
-                                 max_files_per_trigger=1)
-    _, log = jobs.live_recent_feed_stream(stream, base, os.path.join(scratch, "feed"), n, DRAIN,
-                                          buckets=3)
-    expected = ch.recent_feed(ch.apply_change_summary(base, ch.summarize_changes(changes)), n)
-    assert _same(log.read_latest("feed"), expected)
+@pytest.mark.parametrize("n,order,compact_every", [(3, (0, 1, 2), 50), (400, (2, 0, 1), 1)])
+def test_live_posts_equal_batch(spark, odd_dir, scratch, n, order, compact_every):
+    base, changes = table(spark, odd_dir, "post_store"), table(spark, odd_dir, "post_changes")
+    parts = _split(changes, "change_seq", os.path.join(scratch, "parts"), 3)
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "live")
+    os.makedirs(landing)
+
+    def run():
+        stream = read_message_stream(spark, landing + "/*", changes.schema, max_files_per_trigger=1)
+        return jobs.live_posts_stream(stream, base, root, n, DRAIN, compact_every=compact_every)[1]
+    for i in order[:2]:
+        _land(spark, parts[i], landing, f"f{i}")
+        time.sleep(0.02)
+    run()
+    _land(spark, parts[order[2]], landing, "last")
+    live = run()
+    expected = ch.apply_change_summary(base, ch.summarize_changes(changes))
+    assert _same(live.feed(), ch.recent_feed(expected, n))
+    assert _same(live.summaries(), summary_counts(expected))
+
+
+def test_few_ids_reach_the_parquet_reader(spark, scratch, capsys):
+    apply_recommended_conf(spark)
+    rows = spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"), F.lit(1).alias("n"))
+    found = rows_of_ids(write_by_id(rows, os.path.join(scratch, "rows")), rows.limit(2).select("id"))
+    assert found.count() == 2
+    found.explain("formatted")
+    assert "In(id, [" in capsys.readouterr().out
 
 
 def test_dashboard_panels_agree_with_their_tables(spark, odd_dir):
