@@ -17,7 +17,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from postlytics.llm.stored import stored
 from postlytics.llm.words import SEPARATOR, pieces, split_words
@@ -118,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     Learns from about ``max_rows`` good, as many bad and as many unlabelled documents, each taken by a
     hash of the id, or from all if there are fewer; weights restore the shares of good and bad ones.
     Contradictory labels of an id count as 0. A third of the good and a third of the bad ones is kept apart to
-    calibrate the views; of fewer than three, all serve both ends. Returns None if good or bad documents are
+    calibrate the views; of very few, all serve both ends. Returns None if good or bad documents are
     lacking.
     """
     # Only these columns, so that none of the others can clash with the label and its weight.
@@ -147,13 +146,14 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     labelled = views(docs.join(F.broadcast(chosen), "_id"), "label", "weight")
     pool = (views(docs.filter(place("_id") <= max_rows / max(n_pool, 1))).join(known, "_id", "left_anti")
             .withColumns({"label": F.lit(None).cast(known.schema["label"].dataType), "weight": F.lit(1.0)}))
-    # The sample is bounded, so each label's part of it fits one task.
-    of_label = Window.partitionBy("label")
-    third = F.row_number().over(of_label.orderBy(F.xxhash64("_id", F.lit("fold")), "_id")) % 3 == 0
-    few = F.count("*").over(of_label) < 3
-    rows = stored(labelled.withColumns({"apart": third | few, "learns": ~third | few})
-                  .unionByName(pool.withColumns({"apart": F.lit(False), "learns": F.lit(True)})),
-                  "quality_sample")
+    third = F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(3)) == 0
+    rows = stored(labelled.unionByName(pool).withColumn("third", third), "quality_sample")
+    # Where one label has no document on one side, all of that label serve both.
+    sides = {(r["label"], r["third"]) for r in rows.select("label", "third").distinct().collect()}
+    few = F.coalesce(F.col("label").isin([x for x in (0, 1) if len({s for s in sides if s[0] == x}) < 2]),
+                     F.lit(False))
+    rows = rows.withColumns({"apart": F.col("label").isNotNull() & (F.col("third") | few),
+                             "learns": F.col("label").isNull() | ~F.col("third") | few})
     learning = rows.filter("learns").withColumns(
         {"text_label": F.col("label"), "metadata_label": F.col("label")})
     for step in range(rounds):
