@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.operators.upsert import size_bytes
 from postlytics.session import ensure_checkpoint_dir
 
 # Payload carried by change events and kept by the folded table.
@@ -26,19 +27,23 @@ def change_feed(before: DataFrame, after: DataFrame, key: str = "id",
                 ) -> DataFrame:
     """INSERT, UPDATE and DELETE events turning ``before`` into ``after`` (both keyed by
     ``key``). UPDATE when any column differs, null equal to null. Emitted values are the
-    after values (null for DELETE)."""
+    after values (null for DELETE).
+
+    The snapshots are compared by 128-bit hashes of their rows; only changed ids then fetch their values, so
+    no text of an unchanged row is shuffled.
+    """
     cols = [c for c in after.columns if c != key]
-    b = before.select(key, F.struct(*cols).alias("_b"), F.lit(True).alias("_in_b"))
-    a = after.select(key, F.struct(*cols).alias("_a"), F.lit(True).alias("_in_a"))
-    j = b.join(a, key, "full_outer")
-    differs = F.lit(False)
-    for c in cols:
-        differs = differs | ~F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
-    op = (F.when(F.col("_in_b").isNull(), F.lit("INSERT"))
-          .when(F.col("_in_a").isNull(), F.lit("DELETE"))
-          .when(differs, F.lit("UPDATE")))
-    return (j.withColumn("op", op).filter(F.col("op").isNotNull())
-            .select("op", key, *[F.col(f"_a.{c}").alias(c) for c in emit]))
+
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        # Hashes pass over nulls, so where these are counts, too.
+        values = [*cols, *[F.col(c).isNull() for c in cols]]
+        halves = [F.xxhash64(F.lit(seed), *values).alias(f"half{seed}") for seed in (1, 2)]
+        return rows.select(key, F.struct(*halves).alias(name))
+    old, new = F.col("old"), F.col("new")
+    op = F.when(old.isNull(), "INSERT").when(new.isNull(), "DELETE").when(old != new, "UPDATE")
+    changed = (hashed(before, "old").join(hashed(after, "new"), key, "full_outer")
+               .select(op.alias("op"), key).filter(F.col("op").isNotNull()))
+    return changed.join(after.select(key, *emit), key, "left").select("op", key, *emit)
 
 
 def summarize_changes(changes: DataFrame, payload: list[str] = PAYLOAD) -> DataFrame:
@@ -64,9 +69,8 @@ def merge_change_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
         F.max("inserted_seq").alias("inserted_seq"))
 
 
-# Change summaries up to this many bytes (text plus a fixed allowance per id) are broadcast.
+# Change summaries up to this many bytes are broadcast.
 BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_ALLOWANCE = 256
 
 
 def _present_rows(joined: DataFrame, in_base: Column, payload: list[str]) -> DataFrame:
@@ -97,9 +101,9 @@ def apply_change_summary(base: DataFrame, summary: DataFrame,
     """
     b = base.select("id", *payload)
     if broadcast_bytes is not None:
-        row = summary.agg(F.count(F.lit(1)), F.sum(F.octet_length("latest.text"))).first()
-        size = int(row[0] or 0) * _ROW_ALLOWANCE + int(row[1] or 0)
-        if size <= broadcast_bytes:
+        strings = [F.col("id"), *[F.col("latest")[f.name] for f in summary.schema["latest"].dataType
+                                  if f.dataType.typeName() == "string"]]
+        if size_bytes(summary, strings) <= broadcast_bytes:
             # One pass over the table for its own rows, and one over its ids to tell the new ones.
             rows = _present_rows(b.join(F.broadcast(summary), "id", "left"), F.lit(True), payload)
             known = b.select("id").join(F.broadcast(summary.select("id")), "id", "left_semi")

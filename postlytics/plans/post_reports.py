@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS
 from postlytics.operators import language, posts as po, views
+from postlytics.operators.spans import hourly_summaries, report_spans
 from postlytics.operators.summaries import refresh_summaries, summary_counts
 from postlytics.session import new_run_dir
 from postlytics.streaming.commit import BatchLog
-from postlytics.plans.common import STORE_NOW, table
+from postlytics.plans.common import STORE_NOW, UTC, table
 
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,6 +229,23 @@ def user_hashtags(spark, base_dir, k: int = 5):
     return po.user_hashtags(_texts(spark, base_dir), k)
 
 
+# Spans of the usual report: everything, one quarter, and the last day and a half.
+SPANS = [(dt.datetime(2022, 7, 1, tzinfo=UTC), dt.datetime(2024, 7, 1, tzinfo=UTC)),
+         (dt.datetime(2023, 1, 1, tzinfo=UTC), dt.datetime(2023, 4, 1, tzinfo=UTC)),
+         (dt.datetime(2024, 6, 28, 18, tzinfo=UTC), dt.datetime(2024, 6, 30, 6, tzinfo=UTC))]
+
+
+def report_any_span(spark, base_dir, spans=tuple(SPANS), summaries_dir: str | None = None):
+    """Posts, authors, top hashtags and top users of each span, from hourly summaries.
+
+    The summaries are written to ``summaries_dir`` (a fresh folder unless given), where later reports can read
+    them with :func:`postlytics.operators.spans.report_spans`.
+    """
+    out = summaries_dir or new_run_dir(spark, "hourly-summaries")
+    hourly_summaries(_posts(spark, base_dir)).write.parquet(out)
+    return report_spans(spark.read.parquet(out), list(spans))
+
+
 def detect_language(spark, base_dir):
     """Predicted language of every post with text; prints the held-out accuracy."""
     predicted, accuracy = language.detect_language(_texts(spark, base_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import posts as po
 from postlytics.operators.runs import approx_processing_time_quantiles, distinct_runs
 from postlytics.plans.common import table
+from postlytics.plans.post_reports import SPANS, report_any_span
 
 
 def _within_rank(values, got, q):
@@ -64,3 +66,26 @@ def test_heavy_hitters(spark, sf001_dir):
     for tag, c in got.items():
         assert exact[tag] >= 0.0005 * total
         assert abs(c - exact[tag]) <= 0.0005 * total
+
+
+def test_spans_from_hourly_summaries(spark, sf001_dir):
+    posts = table(spark, sf001_dir, "post_store").filter("created_at is not null").cache()
+    empty = (dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2000, 1, 2, tzinfo=dt.timezone.utc))
+    found = collections.defaultdict(dict)
+    rows = report_any_span(spark, sf001_dir, (*SPANS, empty)).collect()
+    for r in rows:
+        found[r.span_start.replace(tzinfo=None), r.kind][r.name] = r.amount
+    assert len(rows) == sum(map(len, found.values()))
+    for start, end in (*SPANS, empty):
+        part = posts.filter(F.col("created_at").between(start, end) & (F.col("created_at") < F.lit(end)))
+        key = start.replace(tzinfo=None)
+        assert found[key, "posts"] == {None: part.count()}
+        authors = part.select("user_id").dropna().distinct().count()
+        assert abs(found[key, "authors"][None] - authors) <= 0.05 * authors
+        tags = {r["hashtag"]: r["count"] for r in po.count_by_hashtag(part).collect()}
+        users = {r["username"]: r["count"] for r in part.dropna(subset="username").groupBy("username").count().collect()}
+        for kind, exact in (("hashtag", tags), ("user", users)):
+            total, got = sum(exact.values()), found[key, kind]
+            assert {name for name, n in exact.items() if n >= 0.001 * total} <= set(got)
+            assert all(exact[name] >= 0.0005 * total for name in got)
+            assert all(abs(exact[name] - n) <= 0.0005 * total for name, n in got.items())
