@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.json import decode_post_json, is_json_object, string_array
+from postlytics.functions.text import sentiment_label, sentiment_score
 from postlytics.functions.times import month_of, parse_post_time
+from postlytics.schemas import CHANGE_JSON
 
 DECODED_FIELDS = ["id", "text", "created_at", "month", "user_id", "username",
                   "followers_count", "friends_count", "verified", "lang",
@@ -162,3 +164,36 @@ def late_arrivals_by_month(messages: DataFrame, late_after_seconds: int = 3600)
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(delay > late_after_seconds, 1)).alias("late_messages"),
                  F.max(delay).alias("max_delay_seconds")))
+
+
+def change_events(updates: DataFrame, touched: DataFrame) -> DataFrame:
+    """One change event for each flat update of a micro-batch, numbered by its offset.
+
+    ``touched`` holds, for each updated id, ``first`` and the counted columns ``current`` and ``replaced`` (null
+    for a new post) as the post store writes them. The first message of a new post inserts it, all others update
+    it. The event shows the post as its message leaves it.
+    """
+    posts = touched.select("id", F.col("current.fixed").alias("kept"), F.when(
+        F.col("replaced").isNull(), F.col("first.at")).alias("inserted_at"))
+    label = sentiment_label("text")
+    return updates.select("id", "msg_offset", "text", "retweet_count", "like_count").join(posts, "id").select(
+        F.col("msg_offset").alias("change_seq"),
+        F.when(F.col("msg_offset") == F.col("inserted_at"), "INSERT").otherwise("UPDATE").alias("op"),
+        "id", "text", *[F.col(f"kept.{c}") for c in ("created_at", "month", "user_id", "username", "lang")],
+        "retweet_count", "like_count", label.alias("sentiment"),
+        sentiment_score(label).alias("sentiment_score"))
+
+
+# Keeps every digit of a time.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def encode_changes(events: DataFrame) -> DataFrame:
+    """Change events as JSON messages keyed by post id."""
+    return events.select(F.col("id").alias("key"), F.to_json(F.struct("*"), _EXACT_TIMES).alias("value"))
+
+
+def decode_changes(messages: DataFrame) -> DataFrame:
+    """Events of :func:`encode_changes`, each once however often it was delivered."""
+    event = F.from_json("value", CHANGE_JSON, _EXACT_TIMES)
+    return messages.select(F.inline(F.array(event))).dropDuplicates(["change_seq"])

@@ -6,6 +6,7 @@ Each reads its table as a file stream, runs the streaming job to the end of what
 
 from __future__ import annotations
 
+from postlytics.operators.messages import decode_changes
 from postlytics.operators.summaries import dashboard_panels, stored_tables
 from postlytics.plans.batch_jobs import report_posts
 from postlytics.plans.common import STORE_NOW, table
@@ -113,6 +114,15 @@ def store_post_stream(spark, base_dir, trigger=DRAIN, root=None):
     return _store(spark, base_dir, (), trigger, root).posts()
 
 
+def stream_post_changes(spark, base_dir, trigger=DRAIN, root=None, topics=None):
+    """Every change that the message stream makes to the stored table, as published while it is stored."""
+    root = root or new_run_dir(spark, "post-changes")
+    topics = topics or Topics.folder(f"{root}/topics")
+    jobs.store_post_stream(_stream(spark, base_dir, "post_messages"), table(spark, base_dir, "post_store"),
+                           f"{root}/posts", STORE_NOW, trigger=trigger, changes_to=topics)
+    return decode_changes(topics.read(spark, jobs.CHANGED))
+
+
 def stream_summary_counts(spark, base_dir, trigger=DRAIN, root=None):
     """Month, language and label counts kept with the stored table."""
     return _store(spark, base_dir, (), trigger, root).view("summaries")

@@ -93,6 +93,9 @@ POST_CHANGES = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# A change event as the store stream publishes it.
+CHANGE_JSON = T.StructType([f for f in POST_CHANGES.fields if f.name != "committed_at"])
+
 # CSV export cells, one row per record.
 CSV_RECORD = T.StructType([
     T.StructField("file_name", T.StringType()),

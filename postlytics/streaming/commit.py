@@ -97,6 +97,11 @@ class BatchLog:
             df.write.parquet(self.path(name, tag))
         self.commit(None, tag)
 
+    def read_version(self, version: int, table: str) -> DataFrame:
+        """A table of one committed version."""
+        tag = self._commits().filter(F.col("v") == version).first()["tag"]
+        return self.spark.read.parquet(self.path(table, tag))
+
     def read_latest(self, table: str) -> DataFrame | None:
         tag = self.latest_tag()
         return None if tag is None else self.spark.read.parquet(self.path(table, tag))

@@ -33,7 +33,7 @@ def _checkpoint(root: str) -> str:
 
 # -- stateless: enrich and quarantine ---------------------------------------------------
 
-ENRICHED, QUARANTINED = "enriched_posts", "quarantined_posts"
+ENRICHED, QUARANTINED, CHANGED = "enriched_posts", "quarantined_posts", "changed_posts"
 
 
 def label_decoded(decoded: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def read_kept(log: BatchLog) -> DataFrame:
 def store_post_stream(messages: DataFrame, initial_posts: DataFrame | None, root: str,
                       now: dt.datetime, views: tuple[str, ...] = (),
                       compact_every: int = COMPACT_EVERY, trigger: dict | None = None,
-                      wait: bool = True, enriched: bool = False):
+                      wait: bool = True, enriched: bool = False, changes_to: Topics | None = None):
     """Upsert every accepted message into the keyed post table.
 
     Per micro-batch: accepted messages are flattened, reduced per id and merged with the stored rows of their
@@ -175,24 +175,34 @@ def store_post_stream(messages: DataFrame, initial_posts: DataFrame | None, root
     derived ``views`` ('hourly', 'hashtags', 'users') and the quarantined messages are committed together (see
     :mod:`postlytics.streaming.store`). ``initial_posts`` is the table before the first micro-batch; without it
     the job creates an empty one. ``messages`` are raw ones, or with ``enriched`` those that the enrichment
-    publishes. Returns the query and the :class:`StoredPosts` to read the results from.
+    publishes. With ``changes_to``, every change of the table is published to the topic ``CHANGED``, after the
+    post is stored; a micro-batch that is run again after a stop publishes its events again, with the same
+    numbers. Returns the query and the :class:`StoredPosts` to read the results from.
     """
     spark = messages.sparkSession
     log = BatchLog(spark, root)
     store = StoredPosts(log, compact_every)
     store.create(initial_posts, now, views, {"quarantine": spark.createDataFrame([], REJECTED_MESSAGE_JSON)})
+    if changes_to:
+        changes_to.create(spark)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
+    def advance(batch: DataFrame, batch_id: int) -> None:
         decoded = (decode_enriched(batch).withColumn("corrupt", F.lit(False)) if enriched
                    else msg.decode_messages(batch, keep=("msg_offset", "value")))
         decoded = msg.reject_reason(decoded).persist()
         updates = msg.flatten_messages(decoded.filter("reason is null"), now)
         store.advance(batch_id, updates, now, "msg_offset", views, extra={
-            "quarantine": decoded.filter("reason is not null").select(*REJECTED_MESSAGE_JSON.names)})
+            "quarantine": decoded.filter("reason is not null").select(*REJECTED_MESSAGE_JSON.names)},
+            derived={"events": lambda touched: msg.change_events(updates, touched)} if changes_to else None)
         decoded.unpersist()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not log.is_committed(batch_id):
+            advance(batch, batch_id)
+        if changes_to:
+            events = msg.encode_changes(log.read_version(batch_id, "events"))
+            changes_to.write(events.withColumn("topic", F.lit(CHANGED)))
+
     return run_stream(messages, handle, _checkpoint(root), trigger, wait), store
 
 

@@ -166,9 +166,10 @@ class StoredPosts:
             F.max_by("latest", "latest.at").alias("latest")).alias("replaced"))
 
     def advance(self, batch_id: int, updates: DataFrame, now: dt.datetime, order_col: str = "msg_offset",
-                views: tuple[str, ...] = (), extra: dict[str, DataFrame] | None = None) -> None:
+                views: tuple[str, ...] = (), extra: dict[str, DataFrame] | None = None,
+                derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
         """Apply one micro-batch of flat updates and commit its rows, counts and ``extra`` tables
-        together."""
+        together, and tables ``derived`` from the rows written for touched ids."""
         log, tag = self.log, self.log.begin(batch_id)
         tags, with_tags = log.tags_from_whole(), "hashtags" in views
         # Written before they are joined, so that the planner knows their size.
@@ -189,6 +190,6 @@ class StoredPosts:
         self._write_counts(tag, written.select("current", F.lit(1).alias("n")).unionByName(
             written.filter(before.isNotNull()).select(before.alias("current"), F.lit(-1).alias("n"))),
             now, views, compact)
-        for name, table in (extra or {}).items():
+        for name, table in ((extra or {}) | {k: f(written) for k, f in (derived or {}).items()}).items():
             log.write_table(tag, name, table)
         log.commit(batch_id, tag, whole=compact)

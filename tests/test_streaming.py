@@ -238,6 +238,24 @@ def test_whole_system_from_nothing_with_a_stop(spark, odd_dir, scratch):
     assert len(runs) - 2 == metrics.select("run_id", "batch_id").distinct().count()
 
 
+def test_published_changes_lead_to_the_stored_table(spark, odd_dir, scratch):
+    messages, stored = table(spark, odd_dir, "post_messages"), table(spark, odd_dir, "post_store")
+    _split(messages, "msg_offset", os.path.join(scratch, "parts"), 2)
+    topics = Topics.folder(os.path.join(scratch, "topics"))
+    stream = read_message_stream(spark, os.path.join(scratch, "parts") + "/*", messages.schema,
+                                 max_files_per_trigger=1)
+    _, store = jobs.store_post_stream(stream, stored, os.path.join(scratch, "store"), NOW, trigger=DRAIN,
+                                      changes_to=topics)
+    published = topics.read(spark, jobs.CHANGED)
+    # Delivered twice, as after a stop between storing and publishing.
+    events = msg.decode_changes(published.union(published)).cache()
+    assert events.count() == msg.accepted_messages(messages).count()
+    new = store.posts().join(stored.select("id"), "id", "left_anti").count()
+    assert new and events.filter("op = 'INSERT'").count() == new
+    followed = ch.apply_changes(stored, events)
+    assert _same(followed, store.posts().select(*followed.columns))
+
+
 def test_batch_runs_and_streamed_runs_share_a_log(spark, odd_dir, scratch):
     stream = read_message_stream(spark, os.path.join(odd_dir, "{run_metrics.parquet}"),
                                  table(spark, odd_dir, "run_metrics").schema)
