@@ -1,18 +1,19 @@
-"""Language-model scores of whole texts: exact word counts and an interpolated model of contexts.
+"""Language-model scores of whole texts: exact word counts and a hashed maximum-entropy model.
 
-A word's probability is looked up in three contexts: the word before the last (a skip context), the last
-word, and both together. Each context's own share of the word is mixed with the estimate so far, the first
-being the word's smoothed share of all words:
+Every word has a code of 16 bits of its hash, the first four of which are its class. The model gives
 
-    P(word | context) = strength * n(context, word) / n(context) + (1 - strength) * P(word | shorter)
+    P(word | context) = P(class | context) * P(code | class, context) * P(word | code)
 
-A strength belongs to a kind of context and to how often the context was seen (by powers of two). Strengths
-are fitted to the training texts by expectation maximisation. A training token is never evidence for
-itself: its own occurrence is taken off the counts of its contexts.
+The class comes from a softmax over features of the skipped word (the one before the last), the last word and
+both together. The code in its class comes from a softmax over features of the last word with the code, then
+of both words with the code. A word's share of its code follows from the exact counts, so that the model
+covers any word.
 
-Words and contexts are counted over the whole corpus without a vocabulary in any one place, and each has
-counts of its own, however many there are. Documents are laid out in blocks; each block sends its words and
-contexts, by ranges of their hashes, to where they are summed, and the sums return to the blocks.
+Examples go to their features: all examples of a last word are sent to one share of the corpus, where its
+weights live and are trained, so neither weights nor gradients travel and the number of features grows with
+the corpus. A last word too frequent for one share is spread by the word before it; a frequent pair is spread
+by blocks of documents, each part learning from as many examples as a share holds. Only sums for each document
+return. A skipped word's weights belong to the share in which they were trained.
 """
 
 from __future__ import annotations
@@ -31,34 +32,36 @@ from postlytics.llm.words import mix, pieces, split_words
 
 # Words of a block of documents; a longer document forms a block of its own.
 BLOCK_WORDS = 1_500_000
-# Tokens whose words and contexts are summed in one place, on average.
-SHARE_TOKENS = 3_000_000
+# Tokens whose words are counted in one place, and examples that are learned in one place, on average.
+COUNTED_TOKENS, SHARE_TOKENS = 3_000_000, 1_000_000
+# Contexts with more examples than this are spread over shares.
+CONTEXT_TOKENS = SHARE_TOKENS // 4
 SMOOTHING = 0.1
-# Kinds of contexts, and classes of how often one was seen: 0, 1, 2-3, 4-7 and so on.
-KINDS, CLASSES = 3, 64
+CODE_BITS, IN_CLASS_BITS = 16, 12
+CODES, CLASSES = 1 << CODE_BITS, 1 << CODE_BITS - IN_CLASS_BITS
+# Size of a gradient step for classes, and what damps it where a feature was seldom seen.
+RATE, DAMPING = 0.8, 0.5
+# What the regulariser takes off the count of a feature, and the training steps for codes.
+DISCOUNT, STEPS = 0.6, 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = int(mix(np.array([0xE0D], np.uint64))[0])
 _BEGIN = np.uint64(0xB09)
-# A key of a context with a word holds the context's hash above these bits and the word's within them. The
-# last bit is 0; it is 1 in the key of a word alone.
-_WORD_BITS = 22
-_CONTEXT, _LOW = np.uint64(_WORD_BITS), np.uint64((1 << _WORD_BITS) - 1)
 
 _BLOCK = (T.StructType().add("block", T.LongType()).add("ids", T.ArrayType(T.LongType()))
           .add("held_out", T.ArrayType(T.BooleanType())).add("sizes", T.ArrayType(T.LongType()))
           .add("n_tokens", T.LongType()).add("tokens", T.BinaryType())
           .add("words", T.ArrayType(T.LongType())))
-_ASKED = (T.StructType().add("share", T.LongType()).add("block", T.LongType()).add("n", T.LongType())
-          .add("n_contexts", T.LongType()).add("steps", T.BinaryType()).add("lengths", T.BinaryType())
-          .add("low", T.BinaryType()).add("seen", T.BinaryType()))
-_SUMMED = (T.StructType().add("block", T.LongType()).add("share", T.LongType()).add("n", T.LongType())
-           .add("n_contexts", T.LongType()).add("n_words", T.LongType())
-           .add("seen", T.BinaryType()).add("of", T.BinaryType()))
-_EVIDENCE = (T.StructType().add("ids", T.ArrayType(T.LongType()))
-             .add("held_out", T.ArrayType(T.BooleanType())).add("sizes", T.ArrayType(T.LongType()))
-             .add("n_words", T.LongType()).add("n_train", T.LongType()).add("count", T.BinaryType())
-             .add("seen", T.BinaryType()).add("of", T.BinaryType()))
+_WORDS = (T.StructType().add("share", T.LongType()).add("block", T.LongType()).add("n", T.LongType())
+          .add("steps", T.BinaryType()).add("seen", T.BinaryType()))
+# What returns to a block: counts of a range of its words, or sums for some of its documents.
+_RETURNED = (T.StructType().add("block", T.LongType()).add("share", T.LongType()).add("n", T.LongType())
+             .add("counts", T.BinaryType()).add("docs", T.BinaryType()).add("sums", T.BinaryType()))
+_COUNTED = (T.StructType(_RETURNED.fields[:4]).add("code_tokens", T.ArrayType(T.LongType()))
+            .add("code_words", T.ArrayType(T.LongType())))
+_EXAMPLES = (T.StructType().add("share", T.LongType()).add("block", T.LongType()).add("n", T.LongType())
+             .add("n_docs", T.LongType()).add("docs", T.BinaryType()).add("sizes", T.BinaryType())
+             .add("before", T.BinaryType()).add("skipped", T.BinaryType()).add("code", T.BinaryType()))
 _SCORES = (T.StructType().add("id", T.LongType()).add("held_out", T.BooleanType())
            .add("n_tokens", T.LongType()).add("n_known", T.LongType()).add("train_tokens", T.LongType())
            .add("base_score", T.DoubleType()).add("score", T.DoubleType()))
@@ -86,6 +89,15 @@ def _unpacked(packed: pa.Scalar, n: int) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
+def _joined(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all rows of a packed column, one row after the other."""
+    return np.concatenate([_unpacked(x, n) for x, n in zip(column, sizes)])
+
+
+def _split(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, np.cumsum(sizes)[:-1])
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
         for i in range(len(batch)):
@@ -124,17 +136,15 @@ def _laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Keys of each token with its contexts, a row for each kind, the shortest context first."""
-    starts = np.cumsum(sizes) - sizes
-    before, skipped = np.empty_like(words), np.empty_like(words)
-    before[1:], skipped[2:] = words[:-1], words[:-2]
-    before[starts] = _BEGIN
-    skipped[starts] = _BEGIN
-    skipped[starts[sizes > 1] + 1] = _BEGIN
-    before, skipped = mix(before + _STEP), mix(skipped + np.uint64(7))
-    contexts = np.stack((skipped, before, mix(before ^ skipped * _STEP)))
-    return contexts & ~_LOW | words & (_LOW - np.uint64(1))
+class _Block:
+    """The tokens of a block, its words in ascending order of their hashes, and which tokens are learned."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.number = row["block"].as_py()
+        self.tokens = _unpacked(row["tokens"], row["n_tokens"].as_py()).astype(np.int64)
+        self.sizes = row["sizes"].values.to_numpy()
+        self.words = row["words"].values.to_numpy().view(np.uint64)
+        self.held_out = row["held_out"].values.to_numpy(zero_copy_only=False)
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,187 +155,224 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(ordered)))
 
 
-class _Block:
-    """The tokens of a block, and the keys of its words and contexts in ascending order."""
-
-    def __init__(self, row: dict[str, pa.Scalar]):
-        self.tokens = _unpacked(row["tokens"], row["n_tokens"].as_py()).astype(np.int64)
-        self.sizes = row["sizes"].values.to_numpy()
-        held_out = row["held_out"].values.to_numpy(zero_copy_only=False)
-        self.learn = np.repeat(~held_out, self.sizes)
-        words = row["words"].values.to_numpy().view(np.uint64)
-        self.n_words = len(words)
-        keys = np.concatenate((words | np.uint64(1), _keys(words[self.tokens], self.sizes).ravel()))
-        self.order = np.argsort(keys)
-        keys = keys[self.order]
-        self.first, self.lengths = _runs(keys)
-        self.keys = keys[self.first]
-
-    def seen(self) -> np.ndarray:
-        """How often each key occurs in training texts of the block."""
-        n = np.concatenate((np.bincount(self.tokens[self.learn], minlength=self.n_words),
-                            np.tile(self.learn, KINDS)))
-        return np.add.reduceat(n[self.order], self.first)
-
-    def spread(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bring a value for each key to the tokens: those of words, and those of contexts by kind."""
-        back = np.empty(len(self.order), np.int64)
-        back[self.order] = np.repeat(values.astype(np.int64), self.lengths)
-        return back[:self.n_words][self.tokens], back[self.n_words:].reshape(KINDS, -1)
-
-
-def _summed(part: pa.Table) -> pa.Table:
-    """Sum one range of keys over all blocks; each block gets the sums of the keys it sent."""
+def _counted(part: pa.Table) -> pa.Table:
+    """Count one range of words over all blocks; each block gets the counts of the words it sent. The first
+    row also holds, for each code, the tokens and the distinct words of this range."""
     sizes = part["n"].to_numpy()
-    n_contexts = part["n_contexts"].to_numpy()
-    lengths_of = np.concatenate([_unpacked(x, n) for x, n in zip(part["lengths"], n_contexts)])
-    lengths_of = lengths_of.astype(np.int64)
-    keys = np.repeat(np.concatenate([np.cumsum(_unpacked(x, n), dtype=np.uint64)
-                                     for x, n in zip(part["steps"], n_contexts)]), lengths_of) << _CONTEXT
-    keys |= np.concatenate([_unpacked(x, n) for x, n in zip(part["low"], sizes)])
-    seen = np.concatenate([_unpacked(x, n) for x, n in zip(part["seen"], sizes)]).astype(np.int64)
+    words = np.concatenate([np.cumsum(_unpacked(x, n), dtype=np.uint64) for x, n in zip(part["steps"], sizes)])
+    seen = _joined(part["seen"], sizes).astype(np.int64)
     # Blocks come in ascending order, which a stable sort merges.
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first, lengths = _runs(keys)
-    keys, total = keys[first], np.add.reduceat(seen[order], first)
-    alone = (keys & np.uint64(1)).astype(bool)
-    of_first, of_lengths = _runs(keys >> _CONTEXT)
-    of = np.repeat(np.add.reduceat(np.where(alone, 0, total), of_first), of_lengths)
-    back = np.empty((2, len(order)), np.int64)
-    back[0, order], back[1, order] = np.repeat(total, lengths), np.repeat(of, lengths)
-    # The sum of a context itself returns once, with the first of its words.
-    results = (back[0], sizes), (back[1][np.cumsum(lengths_of) - lengths_of], n_contexts)
-    n_words = np.zeros(len(sizes), np.int64)
-    n_words[0] = np.count_nonzero(alone & (total > 0))
-    return pa.table([part["block"], part["share"], part["n"], part["n_contexts"], pa.array(n_words),
-                     *(pa.array([_packed(x[end - n:end]) for end, n in zip(np.cumsum(each), each)],
-                                pa.binary()) for x, each in results)], names=_SUMMED.names)
-
-
-def _evidence(row: pa.Table, sums: pa.Table) -> pa.Table:
-    """Counts of each token of a block: of its word, with each context, and of each context."""
-    row = {name: row[name][0] for name in row.column_names}
-    block, sums = _Block(row), sums.sort_by("share")
-    seen, of = (np.concatenate([_unpacked(x, n) for x, n in zip(sums[name], sums[size].to_pylist())])
-                for name, size in (("seen", "n"), ("of", "n_contexts")))
-    count, seen = block.spread(seen)
-    _, of = block.spread(np.repeat(of, _runs(block.keys >> _CONTEXT)[1]))
-    seen, of = seen - block.learn, of - block.learn
-    # Where a context never had the word, only the class of its own count matters.
-    of = np.where(seen > 0, of, np.ldexp(0.5, np.frexp(of)[1]).astype(np.int64))
+    order = np.argsort(words, kind="stable")
+    first, lengths = _runs(words[order])
+    total = np.add.reduceat(seen[order], first)
+    back = np.empty_like(seen)
+    back[order] = np.repeat(total, lengths)
+    codes = (words[order][first] % np.uint64(CODES)).astype(np.int64)
+    of_codes = [np.bincount(codes, total, CODES), np.bincount(codes, total > 0, CODES)]
+    return pa.table([part["block"], part["share"], part["n"],
+                     pa.array([_packed(x) for x in _split(back, sizes)], pa.binary()),
+                     *(pa.array([x.astype(np.int64), *[None] * (len(sizes) - 1)], pa.list_(pa.int64()))
+                       for x in of_codes)], names=_COUNTED.names)
+
+
+def _times(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs."""
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def _shares(last: np.ndarray, before: np.ndarray, skipped: np.ndarray, block: _Block, n_blocks: int,
+            shares: int) -> np.ndarray:
+    """The share of each example: that of its last word, unless the word is too frequent for one."""
+    limit = CONTEXT_TOKENS / n_blocks
+    keys = before.copy()
+    hot = np.flatnonzero(np.bincount(last)[last] > limit)
+    pairs = mix(before[hot] ^ skipped[hot] * _STEP)
+    # Blocks agree on the parts of a pair, since these are powers of two.
+    parts = np.exp2(np.ceil(np.log2(np.maximum(_times(pairs) / limit, 1)))).astype(np.uint64)
+    keys[hot] = mix(pairs + mix(np.array([block.number], np.uint64)) % parts)
+    return ((keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+
+
+def _examples(block: _Block, n_blocks: int, shares: int) -> Iterator[pa.RecordBatch]:
+    """The examples of a block, one row for each share: hashes of the two words before a token, and its code."""
+    words = block.words[block.tokens]
+    starts = np.cumsum(block.sizes) - block.sizes
+    last, before, skipped = np.empty_like(block.tokens), np.empty_like(words), np.empty_like(words)
+    last[1:], before[1:], skipped[2:] = block.tokens[:-1] + 1, words[:-1], words[:-2]
+    last[starts], before[starts], skipped[starts] = 0, _BEGIN, _BEGIN
+    skipped[starts[block.sizes > 1] + 1] = _BEGIN
+    before, skipped = mix(before + _STEP), mix(skipped + np.uint64(7))
+    share = _shares(last, before, skipped, block, n_blocks, shares)
+    order = np.argsort(share.astype(np.uint16) if shares <= 1 << 16 else share, kind="stable")
+    doc = np.repeat(np.arange(len(block.sizes)), block.sizes)[order]
+    columns = ((before & np.uint64(0xFFFFFF))[order], (skipped & np.uint64(0xFFFF))[order],
+               (words % np.uint64(CODES))[order])
+    for at, n in zip(*_runs(share[order])):
+        first, sizes = _runs(doc[at:at + n])
+        docs = doc[at:at + n][first]
+        # The lowest bit says whether the document is held out.
+        steps = np.diff(docs, prepend=0) * 2 + block.held_out[docs]
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
+            int(share[order[at]]), block.number, int(n), len(docs), _packed(steps), _packed(sizes),
+            *(_packed(x[at:at + n]) for x in columns))], names=_EXAMPLES.names)
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Chances of each row. Biases are log-probabilities and weights are bounded, so no shift is needed."""
+    chances = np.exp(scores)
+    chances /= chances.sum(1, keepdims=True)
+    return chances
+
+
+def _class_chances(features: list[np.ndarray], classes: np.ndarray, learn: np.ndarray, bias: np.ndarray
+                   ) -> np.ndarray:
+    """Train the softmax over classes, one gradient step for each kind of feature, and return the chance of
+    each example's class. A step is scaled by how often the feature met the class, and was expected to."""
+    scores = np.repeat(bias.astype(np.float32)[None], len(classes), axis=0)
+    for feature in features:
+        order = np.argsort(feature)
+        first, lengths = _runs(feature[order])
+        chances = _softmax(scores)
+        chances *= learn[:, None]
+        expected = np.add.reduceat(chances[order], first, axis=0)
+        del chances
+        row = np.empty(len(order), np.int64)
+        row[order] = np.repeat(np.arange(len(first)), lengths)
+        met = np.bincount(row * CLASSES + classes, learn, len(first) * CLASSES).astype(np.float32)
+        met = met.reshape(-1, CLASSES)
+        weights = met - expected
+        weights *= 2 * RATE
+        weights /= met + expected + 2 * DAMPING
+        scores += weights[row]
+    return _softmax(scores)[np.arange(len(classes)), classes]
+
+
+def _code_chances(contexts: np.ndarray, codes: np.ndarray, learn: np.ndarray, chances: np.ndarray
+                  ) -> np.ndarray:
+    """Train features of a context with a code, on top of the ``chances`` of codes in their class so far.
+
+    Only pairs that occur have a weight; all other codes keep their chance relative to each other, so the sum
+    over a class needs no more than those pairs. A step moves a weight by the logarithm of its observed count,
+    less the regulariser's discount, over its expected one, which is 0 where the gradient is.
+    """
+    keys = contexts << np.uint64(CODE_BITS) | codes
+    order = np.argsort(keys)
+    first, lengths = _runs(keys[order])
+    of_first, of_lengths = _runs(keys[order][first] >> np.uint64(IN_CLASS_BITS))
+    met = np.add.reduceat(learn[order], first)
+    before = chances[order[first]]
+    wanted = np.maximum(met - DISCOUNT, 0) / np.maximum(
+        np.repeat(np.add.reduceat(met, of_first), of_lengths), 1)
+    scale = np.ones(len(first))
+    for step in range(STEPS + 1):
+        found = before * scale
+        found /= np.repeat(np.maximum(1 + np.add.reduceat(found - before, of_first), 1e-12), of_lengths)
+        if step < STEPS:
+            scale *= np.where(met > 0, wanted / found, 1)
+    result = np.empty(len(order))
+    result[order] = np.repeat(found, lengths)
+    return result
+
+
+def _learned(part: pa.Table, code_totals: np.ndarray) -> pa.Table:
+    """Train the weights of one share. Each block gets sums for its documents: log10 of the chances of all
+    codes, each over the smoothed count of the code."""
+    sizes, n_docs = part["n"].to_numpy(), part["n_docs"].to_numpy()
+    before, skipped, codes = (_joined(part[x], sizes) for x in ("before", "skipped", "code"))
+    docs, of_docs = (_joined(part[x], n_docs).astype(np.int64) for x in ("docs", "sizes"))
+    learn = np.repeat((docs & 1) == 0, of_docs).astype(np.float32)
+    both = mix(before << np.uint64(16) | skipped) >> np.uint64(CODE_BITS)
+    of_classes = code_totals.reshape(CLASSES, -1).sum(1)
+    classes = (codes >> np.uint64(IN_CLASS_BITS)).astype(np.int64)
+    totals = code_totals[codes.astype(np.int64)]
+    chances = totals / of_classes[classes]
+    for contexts in (before, both):
+        chances = _code_chances(contexts, codes, learn, chances)
+    chances *= _class_chances([skipped, before, both], classes, learn,
+                              np.log(of_classes / of_classes.sum()))
+    sums = np.add.reduceat(np.log10(np.maximum(chances, 1e-300) / totals), np.cumsum(of_docs) - of_docs)
+    none = pa.nulls(len(sizes), pa.binary())
     return pa.table([
-        _as_row(row["ids"].values), _as_row(row["held_out"].values), _as_row(row["sizes"].values),
-        pa.array([sum(sums["n_words"].to_pylist())]), pa.array([int(block.learn.sum())]),
-        pa.array([_packed(count)]), pa.array([_packed(seen.ravel())]),
-        pa.array([_packed(of.ravel())])], names=_EVIDENCE.names)
+        part["block"], part["share"], part["n_docs"], none,
+        pa.array([_packed(x >> 1) for x in _split(docs, n_docs)], pa.binary()),
+        pa.array([x.astype(np.float32).tobytes() for x in _split(sums, n_docs)], pa.binary())],
+        names=_RETURNED.names)
 
 
-def _shares(row: dict[str, pa.Scalar], n_train: int, n_words: int
-            ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each token: how often its word was seen, the word's smoothed share of all words, and for each
-    kind of context the word's share in it and the class of how often it was seen."""
-    n = int(np.sum(row["sizes"].values.to_numpy()))
-    count = _unpacked(row["count"], n).astype(np.int64)
-    seen, of = (_unpacked(row[name], KINDS * n).reshape(KINDS, n).astype(float) for name in ("seen", "of"))
-    return (count, (count + SMOOTHING) / (n_train + SMOOTHING * (n_words + 1)),
-            seen / np.maximum(of, 1), np.frexp(of)[1])
-
+def _scored(row: pa.Table, returned: pa.Table, n_train: int, n_words: int) -> pa.Table:
+    """Scores of the documents of a block from the counts of its words and the sums of all shares."""
+    row = {name: row[name][0] for name in row.column_names}
+    tokens = _unpacked(row["tokens"], row["n_tokens"].as_py()).astype(np.int64)
+    sizes = row["sizes"].values.to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    returned = returned.sort_by("share")
+    counted = returned.filter(returned["counts"].is_valid())
+    counts = _joined(counted["counts"], counted["n"].to_numpy())
+    score = np.add.reduceat(np.log10(counts + SMOOTHING)[tokens], starts)
+    learned = returned.filter(returned["sums"].is_valid())
+    for n, docs, sums in zip(*(learned[x] for x in ("n", "docs", "sums"))):
+        score[np.cumsum(_unpacked(docs, n.as_py()).astype(np.int64))] += np.frombuffer(sums.as_buffer(), np.float32)
+    base = np.log10((counts + SMOOTHING) / (n_train + SMOOTHING * (n_words + 1)))
+    return pa.table([
+        row["ids"].values, row["held_out"].values, pa.array(sizes),
+        pa.array(np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64)),
+        pa.array(np.full(len(sizes), n_train)), pa.array(np.add.reduceat(base[tokens], starts)),
+        pa.array(score)], names=_SCORES.names)
 
-def _fitted(evidence: DataFrame, n_train: int, n_words: int, rounds: int) -> np.ndarray:
-    """Strength of each kind of context by the class of how often it was seen."""
-    strengths = np.full((KINDS, CLASSES), 0.5)
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, KINDS, CLASSES))
-        for row in _rows(batches):
-            _, chance, shares, classes = _shares(row, n_train, n_words)
-            learn = np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False),
-                              row["sizes"].values.to_numpy())
-            parts = []
-            for kind in range(KINDS):
-                strength = strengths[kind][classes[kind]]
-                own = strength * shares[kind]
-                chance = own + (1 - strength) * chance
-                parts.append(own / chance)
-            # What a longer context explains is no evidence for or against a shorter one.
-            left = learn.astype(float)
-            for kind in reversed(range(KINDS)):
-                sums[0, kind] += np.bincount(classes[kind], left * parts[kind], CLASSES)
-                sums[1, kind] += np.bincount(classes[kind], left, CLASSES)
-                left *= 1 - parts[kind]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(KINDS * CLASSES)), pa.array(sums[0].ravel()), pa.array(sums[1].ravel())],
-            names=["place", "explained", "met"])
-
-    columns = evidence.select("held_out", "sizes", "count", "seen", "of")
-    for _ in range(rounds):
-        total = (columns.mapInArrow(expect, "place long, explained double, met double").groupBy("place")
-                 .agg(F.sum("explained").alias("explained"), F.sum("met").alias("met")).toArrow())
-        explained, met = np.zeros(KINDS * CLASSES), np.zeros(KINDS * CLASSES)
-        explained[total["place"].to_numpy()] = total["explained"].to_numpy()
-        met[total["place"].to_numpy()] = total["met"].to_numpy()
-        strengths = (explained / np.maximum(met, 1e-9)).reshape(KINDS, CLASSES)
-    # A context never seen says nothing.
-    strengths[:, 0] = 0
-    return strengths
-
-
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id",
-                rounds: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Score all texts with a model learned from those that are not ``held_out``.
 
     A token is a word (A-Z read as a-z) or the end of a text; null counts as empty. Returns ``id`` (a long),
     ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10 probability from the smoothed counts of single words) and ``score`` (log10
-    probability from the model, whose strengths are fitted in ``rounds`` passes). Repeated rows count as
-    often as they occur. Without training texts, both scores are those of words never seen.
+    probability from the model). Repeated rows count as often as they occur. Without training texts, both
+    scores are those of words never seen. Texts that were learned score higher than unseen ones.
     """
     blocks = stored(docs.select(F.col(id).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text))
                     .mapInArrow(_laid_out, _BLOCK), "blocks")
-    n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    shares = n_tokens // SHARE_TOKENS + 1
-    # Borders of the shares never part the words of one context.
-    n_contexts = 1 << 64 - _WORD_BITS
-    borders = np.array([(i * n_contexts // shares) << _WORD_BITS for i in range(shares)], np.uint64)
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    ranges, shares = n_tokens // COUNTED_TOKENS + 1, n_tokens // SHARE_TOKENS + 1
+    borders = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = _Block(row)
-            seen = block.seen()
-            cuts = np.append(np.searchsorted(block.keys, borders), len(block.keys))
+            learn = np.repeat(~block.held_out, block.sizes)
+            seen = np.bincount(block.tokens[learn], minlength=len(block.words))
+            cuts = np.append(np.searchsorted(block.words, borders), len(block.words))
             for share in np.flatnonzero(np.diff(cuts)).tolist():
                 at = slice(cuts[share], cuts[share + 1])
-                keys = block.keys[at]
-                contexts = keys >> _CONTEXT
-                first, lengths = _runs(contexts)
-                steps = np.diff(contexts[first], prepend=np.uint64(0))
+                steps = np.diff(block.words[at], prepend=np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x]) for x in (
-                        share, row["block"].as_py(), len(keys), len(first), _packed(steps),
-                        _packed(lengths), _packed(keys & _LOW), _packed(seen[at]))], names=_ASKED.names)
-
-    sums = blocks.mapInArrow(ask, _ASKED).groupBy("share").applyInArrow(_summed, _SUMMED)
-    evidence = stored(blocks.groupBy("block").cogroup(sums.groupBy("block"))
-                      .applyInArrow(_evidence, _EVIDENCE), "evidence")
-    n_train, n_words = evidence.agg(F.coalesce(F.sum("n_train"), F.lit(0)),
-                                    F.coalesce(F.sum("n_words"), F.lit(0))).first()
-    strengths = _fitted(evidence, n_train, n_words, rounds)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                    [pa.array([x]) for x in (share, block.number, len(steps), _packed(steps),
+                                             _packed(seen[at]))], names=_WORDS.names)
+
+    def send_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            count, base, shares, classes = _shares(row, n_train, n_words)
-            chance = base
-            for kind in range(KINDS):
-                strength = strengths[kind][classes[kind]]
-                chance = strength * shares[kind] + (1 - strength) * chance
-            sizes = row["sizes"].values.to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            yield pa.RecordBatch.from_arrays([
-                row["ids"].values, row["held_out"].values, pa.array(sizes),
-                pa.array(np.add.reduceat(count > 0, starts, dtype=np.int64)),
-                pa.array(np.full(len(sizes), n_train)),
-                pa.array(np.add.reduceat(np.log10(base), starts)),
-                pa.array(np.add.reduceat(np.log10(chance), starts))], names=_SCORES.names)
-
-    return evidence.mapInArrow(score, _SCORES).withColumnRenamed("id", id)
+            yield from _examples(_Block(row), n_blocks, shares)
+
+    counts = stored(blocks.mapInArrow(send_words, _WORDS).groupBy("share").applyInArrow(_counted, _COUNTED),
+                    "word_counts")
+    # One row for each of the 65,536 codes.
+    by_code = (counts.select(F.posexplode(F.arrays_zip("code_tokens", "code_words")).alias("code", "x"))
+               .groupBy("code").agg(F.sum("x.code_tokens").alias("tokens"), F.sum("x.code_words").alias("words"))
+               .toArrow().sort_by("code"))
+    of_codes = np.zeros((2, CODES), np.int64)
+    of_codes[:, by_code["code"].to_numpy()] = by_code["tokens"].to_numpy(), by_code["words"].to_numpy()
+    n_train, n_words = (int(x) for x in of_codes.sum(1))
+    code_totals = of_codes[0] + SMOOTHING * (of_codes[1] + 1)
+
+    def learn(part: pa.Table) -> pa.Table:
+        return _learned(part, code_totals)
+
+    def score(row: pa.Table, returned: pa.Table) -> pa.Table:
+        return _scored(row, returned, n_train, n_words)
+
+    sums = blocks.mapInArrow(send_examples, _EXAMPLES).groupBy("share").applyInArrow(learn, _RETURNED)
+    none = F.lit(None).cast("binary")
+    returned = sums.unionByName(counts.select("block", "share", "n", "counts", none.alias("docs"),
+                                              none.alias("sums")))
+    return (blocks.drop("words").groupBy("block").cogroup(returned.groupBy("block"))
+            .applyInArrow(score, _SCORES).withColumnRenamed("id", id))
