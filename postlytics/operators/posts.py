@@ -247,6 +247,28 @@ def user_hashtags(posts: DataFrame, k: int = 5) -> DataFrame:
     return top.select("username", F.col("rank").cast("int"), "hashtag", "mentions")
 
 
+def related_hashtags(posts: DataFrame, k: int = 5) -> DataFrame:
+    """For each tag, the ``k`` tags most similar to it: posts with both over posts with at least one.
+
+    A tag repeated within a post counts once. Only tags that share a post are paired, so the pairs grow with
+    the posts, and they are counted before they are shuffled.
+    """
+    tags = posts.select(F.array_distinct(extract_hashtags("text")).alias("tags"))
+    single = _count(tags.select(F.explode("tags").alias("hashtag")), "hashtag", name="posts")
+    # Each pair is counted once, in the order of its tags.
+    pairs = (tags.filter(F.size("tags") > 1).select(F.explode("tags").alias("a"), "tags")
+             .select("a", F.explode(F.filter("tags", lambda tag: tag > F.col("a"))).alias("b")))
+    common = (_count(pairs, "a", "b", name="common_posts")
+              .join(single.select(F.col("hashtag").alias("a"), F.col("posts").alias("posts_a")), "a")
+              .join(single.select(F.col("hashtag").alias("b"), F.col("posts").alias("posts_b")), "b"))
+    similarity = F.col("common_posts") / (F.col("posts_a") + F.col("posts_b") - F.col("common_posts"))
+    both_ways = F.array(*(F.struct(F.col(x).alias("hashtag"), F.col(y).alias("related"))
+                          for x, y in (("a", "b"), ("b", "a"))))
+    related = common.select(F.inline(both_ways), "common_posts", similarity.alias("similarity"))
+    top = top_per_group(related, ["hashtag"], [F.desc("similarity"), F.asc("related")], k)
+    return top.select("hashtag", F.col("rank").cast("int"), "related", "common_posts", "similarity")
+
+
 def trending_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     """Per calendar month (UTC), the ``k`` tags whose mentions rose most against the month before.
 

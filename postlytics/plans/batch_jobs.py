@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import sentiment_label
-from postlytics.plans.common import RESET_CUTOFF, table
+from postlytics.operators.erasure import erase_authors, post_sources
+from postlytics.operators.summaries import refresh_summaries
+from postlytics.plans.common import RESET_CUTOFF, STORE_NOW, table
+from postlytics.plans.message_reports import DECODED_MESSAGES_SQL
 from postlytics.schemas import RUN_METRICS
-from postlytics.session import new_run_dir, state_root
+from postlytics.session import ensure_checkpoint_dir, new_run_dir, state_root
 from postlytics.streaming.commit import BatchLog
 from postlytics.streaming.jobs import append_run, create_run_log
 
@@ -100,6 +103,32 @@ def reset_tables(spark: SparkSession, base_dir: str, cutoff: dt.datetime = RESET
                                   F.col("emitted_at").alias("stamp"))))
 
 
+# Authors who asked for their posts to be erased: user ids with usernames.
+ERASED_AUTHORS = {"user_1": "pulse_wire", "user_5": "quietfox"}
+
+
+def erase_authors_job(spark: SparkSession, base_dir: str, authors: dict[str, str] = ERASED_AUTHORS,
+                      now: dt.datetime = STORE_NOW, out_dir: str | None = None) -> DataFrame:
+    """Erase everything that ``authors`` posted, on their request.
+
+    The post table, its earlier snapshot, its change events, the raw topic and the CSV records are written
+    without the erased rows, together with fresh summaries, in one commit; returns one row per erased row.
+    The new version stands in a folder of its own (``out_dir``), which must hold no earlier one: once readers
+    use it, delete the old tables and any quarantine of the raw topic, since both still hold the rows.
+    """
+    ensure_checkpoint_dir(spark)
+    names = ("post_store", "post_store_prev", "post_changes", "post_messages", "csv_posts")
+    log = BatchLog(spark, out_dir or new_run_dir(spark, "erasure"))
+    if log.latest_tag() is not None:
+        raise ValueError(f"{log.root} holds earlier versions, which would keep the erased rows")
+    found = erase_authors(post_sources(*(table(spark, base_dir, name) for name in names), authors))
+    tag = log.begin(0)
+    kept = {name: log.write_table(tag, name, rows) for name, rows in found.kept.items()}
+    log.write_table(tag, "post_summaries", refresh_summaries(kept["post_store"], now))
+    log.commit(0, tag)
+    return found.erased
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 BATCH_REPORT_SQL = """
 WITH l AS (
@@ -123,3 +152,24 @@ WHERE last_updated IS NULL OR last_updated <= TIMESTAMPTZ '2004-10-03 00:00:00+0
 UNION ALL
 SELECT 'run_metrics', run_id || ':' || batch_id, emitted_at FROM run_metrics
 WHERE emitted_at IS NULL OR emitted_at <= TIMESTAMPTZ '2004-10-03 00:00:00+00'"""
+
+
+# Decoded fields of messages come from the message jobs' SQL.
+ERASE_AUTHORS_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+all_rows AS (
+  SELECT 'post_store' AS table_name, id AS row_key, id AS post_id, user_id AS author, false AS mentions
+  FROM post_store
+  UNION ALL SELECT 'post_store_prev', id, id, user_id, false FROM post_store_prev
+  UNION ALL SELECT 'post_changes', CAST(change_seq AS VARCHAR), id, user_id, false
+  FROM post_changes WHERE op <> 'DELETE'
+  UNION ALL SELECT 'post_messages', CAST(m.msg_offset AS VARCHAR), coalesce(d.id, m.msg_key), d.user_id,
+                   d.corrupt AND (contains(m.value, '"user_1"') OR contains(m.value, '"user_5"'))
+  FROM post_messages m JOIN decoded d ON d.msg_offset = m.msg_offset
+  UNION ALL SELECT 'csv_posts', file_name || ':' || CAST(line_no AS VARCHAR), tweet_id,
+                   CASE username WHEN 'pulse_wire' THEN 'user_1' WHEN 'quietfox' THEN 'user_5'
+                                 ELSE 'other ' || username END, false FROM csv_posts),
+own AS (SELECT * FROM all_rows WHERE coalesce(author IN ('user_1', 'user_5'), false) OR coalesce(mentions, false))
+SELECT table_name, row_key FROM own
+UNION SELECT table_name, row_key FROM all_rows
+WHERE author IS NULL AND post_id IN (SELECT post_id FROM own WHERE post_id IS NOT NULL)"""

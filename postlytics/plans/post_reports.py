@@ -229,6 +229,11 @@ def user_hashtags(spark, base_dir, k: int = 5):
     return po.user_hashtags(_texts(spark, base_dir), k)
 
 
+def related_hashtags(spark, base_dir, k: int = 5):
+    """The ``k`` tags that most often share each tag's posts, to find the topics and campaigns around it."""
+    return po.related_hashtags(_texts(spark, base_dir), k)
+
+
 # Spans of the usual report: everything, one quarter, and the last day and a half.
 SPANS = [(dt.datetime(2022, 7, 1, tzinfo=UTC), dt.datetime(2024, 7, 1, tzinfo=UTC)),
          (dt.datetime(2023, 1, 1, tzinfo=UTC), dt.datetime(2023, 4, 1, tzinfo=UTC)),
@@ -383,6 +388,16 @@ SELECT * FROM (
         WHERE username IS NOT NULL)
   GROUP BY username, hashtag)
 WHERE rank <= 5"""
+RELATED_HASHTAGS_SQL = f"""
+WITH tags AS (SELECT DISTINCT id, unnest({TAGS_SQL}) AS hashtag FROM post_store),
+counts AS (SELECT hashtag, count(*) AS posts FROM tags GROUP BY hashtag),
+common AS (SELECT a.hashtag, b.hashtag AS related, count(*) AS common_posts
+           FROM tags a JOIN tags b ON a.id = b.id AND a.hashtag <> b.hashtag GROUP BY 1, 2),
+scored AS (SELECT c.*, c.common_posts / (x.posts + y.posts - c.common_posts) AS similarity
+            FROM common c JOIN counts x ON x.hashtag = c.hashtag JOIN counts y ON y.hashtag = c.related)
+SELECT hashtag, CAST(rank AS INTEGER) AS rank, related, common_posts, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY similarity DESC, related) AS rank FROM scored)
+WHERE rank <= 5"""
 RELABEL_POSTS_SQL = f"""
 SELECT p.id, p.sentiment AS old_sentiment, l.sentiment, l.sentiment_score
 FROM post_store p JOIN ({LABEL_SENTIMENT_SQL}) l ON p.id = l.id
