@@ -33,8 +33,8 @@ LONGEST_SEED = 4
 # Bytes of benchmark text that are searched for in one pass over the documents; bounds what is
 # broadcast.
 PASS_BYTES = 32 << 20
-# Windows that are compared at a time.
-WINDOWS = 4096
+# Windows that are compared at a time, and those laid out at a time (more only where one run is in more items).
+WINDOWS, LAID_OUT = 4096, 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -132,21 +132,30 @@ def edit_distance(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray,
 
 
 def _windows(words: Words, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Text, first word and item of every window that an unchanged run points to."""
-    found = []
-    for length, (runs, item, offset) in items.seeds.items():
+    """Text, first word and item of every window that an unchanged run points to, in blocks.
+
+    Runs that many items share are laid out a part at a time, so a common phrase takes time, not memory. A
+    window may come again in a later part.
+    """
+    hits, passed = [], 0
+    for length, (runs, item, _) in items.seeds.items():
         seen, at = word_runs(words, length)
         low = np.searchsorted(runs, seen)
         hit = np.flatnonzero(runs[np.minimum(low, len(runs) - 1)] == seen) if len(runs) else low[:0]
-        low = low[hit]
-        many = np.searchsorted(runs, seen[hit], "right") - low
+        many = np.searchsorted(runs, seen[hit], "right") - low[hit]
+        hits.append(np.stack((at[hit], low[hit] + passed, many)))
+        passed += len(item)
+    hits = np.concatenate(hits, axis=1)
+    hits = hits[:, np.argsort(hits[0], kind="stable")]
+    items_of, offsets = (np.concatenate([seed[i] for seed in items.seeds.values()]) for i in (1, 2))
+    part_of = (np.cumsum(hits[2]) - hits[2]) // LAID_OUT
+    for at, low, many in np.split(hits, np.flatnonzero(np.diff(part_of)) + 1, axis=1):
         entry = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        found.append((np.repeat(at[hit], many), offset[entry], item[entry]))
-    at, offset, item = (np.concatenate(x) for x in zip(*found))
-    text = np.searchsorted(words.of, at, "right") - 1
-    window = np.unique(np.stack((text, at - offset, item)), axis=1)
-    for start in range(0, window.shape[1], WINDOWS):
-        yield tuple(window[:, start:start + WINDOWS])
+        at = np.repeat(at, many)
+        text = np.searchsorted(words.of, at, "right") - 1
+        window = np.unique(np.stack((text, at - offsets[entry], items_of[entry])), axis=1)
+        for start in range(0, window.shape[1], WINDOWS):
+            yield tuple(window[:, start:start + WINDOWS])
 
 
 def _cut(words: Words, text: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:

@@ -80,15 +80,17 @@ class LanguageModel(NamedTuple):
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 5000,
-          smoothing: float = 0.5) -> LanguageModel:
+          smoothing: float = 0.5, most_languages: int = 400) -> LanguageModel:
     """Learn from rows with a text and a language.
 
     Reads about ``per_language`` texts of each language, taken by a hash of the text, or all if
-    there are fewer; that and the number of languages bound the model and the work to train it.
+    there are fewer. Where more than ``most_languages`` values are declared, the rarest are taken for mistakes
+    and not learned. Both bound the model (128 KB for each language) and the work to train it.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = {r["lang"]: r["n"] for r in
-              labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+              labelled.groupBy("lang").agg(F.count("*").alias("n"))
+              .orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
