@@ -99,6 +99,21 @@ def test_small_micro_batch_writes_only_its_own_rows(spark, odd_dir, scratch):
     assert not os.path.exists(store.log.path("posts", tag))
 
 
+@pytest.mark.parametrize("job", ["store_post_stream"])
+def test_micro_batch_is_read_from_its_files(spark, odd_dir, scratch, monkeypatch, job):
+    """No task reads whole files of decoded messages from a cache."""
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+    before, commit, during = cached(), BatchLog.commit, []
+
+    def look_and_commit(log, *args, **kwargs):
+        during.append(cached() - before)
+        commit(log, *args, **kwargs)
+    monkeypatch.setattr(BatchLog, "commit", look_and_commit)
+    getattr(stream_jobs, job)(spark, odd_dir, root=os.path.join(scratch, "job"))
+    assert len(during) >= 2 and not any(during)
+
+
 def test_created_tables_stay(spark, odd_dir, scratch):
     store = StoredPosts(BatchLog(spark, scratch))
     store.create(None, NOW)
