@@ -99,7 +99,8 @@ def test_small_micro_batch_writes_only_its_own_rows(spark, odd_dir, scratch):
     assert not os.path.exists(store.log.path("posts", tag))
 
 
-@pytest.mark.parametrize("job", ["store_post_stream"])
+@pytest.mark.parametrize("job", [
+    "store_post_stream", "stream_hashtag_counts"])
 def test_micro_batch_is_read_from_its_files(spark, odd_dir, scratch, monkeypatch, job):
     """No task reads whole files of decoded messages from a cache."""
     def cached():
