@@ -101,7 +101,7 @@ def test_small_micro_batch_writes_only_its_own_rows(spark, odd_dir, scratch):
 
 @pytest.mark.parametrize("job", [
     "store_post_stream", "stream_hashtag_counts", "stream_hourly_volume", "stream_post_changes",
-    "stream_summary_counts", "stream_user_activity"])
+    "stream_summary_counts", "stream_user_activity", "fill_empty_store"])
 def test_micro_batch_is_read_from_its_files(spark, odd_dir, scratch, monkeypatch, job):
     """No task reads whole files of decoded messages from a cache."""
     def cached():
