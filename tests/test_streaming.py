@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 import time
@@ -116,6 +117,21 @@ def test_micro_batch_is_read_from_its_files(spark, odd_dir, scratch, monkeypatch
     assert len(during) >= 2 and not any(during)
 
 
+@pytest.mark.parametrize("job", ["stream_hashtag_counts"])
+def test_larger_micro_batch_has_more_parts(spark, odd_dir, scratch, job):
+    """What one task reads of a shuffle stays as it is, also in a session that asks for few parts."""
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    try:
+        for size in sizes:
+            spark.conf.set(size, "16k")
+        getattr(stream_jobs, job)(spark, odd_dir, root=os.path.join(scratch, "job"))
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    parts = glob.glob(os.path.join(scratch, "job", "**", "reduced", "tag=b0-*", "part-*.parquet"), recursive=True)
+    assert len(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_created_tables_stay(spark, odd_dir, scratch):
     store = StoredPosts(BatchLog(spark, scratch))
     store.create(None, NOW)
