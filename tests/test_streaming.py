@@ -119,7 +119,7 @@ def test_micro_batch_is_read_from_its_files(spark, odd_dir, scratch, monkeypatch
 
 @pytest.mark.parametrize("job", [
     "stream_hashtag_counts", "stream_hourly_volume", "stream_post_changes", "stream_summary_counts",
-    "stream_user_activity"])
+    "stream_user_activity", "fill_empty_store"])
 def test_larger_micro_batch_has_more_parts(spark, odd_dir, scratch, job):
     """What one task reads of a shuffle stays as it is, also in a session that asks for few parts."""
     sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
